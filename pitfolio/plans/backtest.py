@@ -174,3 +174,12 @@ def sector_momentum_returns(panel: Panel, n_prices: int = 3, n_ratios: int = 1,
     return backtest_returns(panel, weights.select("buy_date", "permno", "weight"), buys).select(
         "date", "ret", "wealth", "drawdown"
     )
+
+
+def sector_momentum_rule(elig: DataFrame, prices_seen: DataFrame, ratios_seen: DataFrame) -> DataFrame:
+    """Allocation rule: sector momentum leaders to the greedy depth, from the snapshot alone."""
+    from pitfolio.operators.selection import depth_sharpe, depth_weights, greedy_depth, rank_in_cluster
+
+    ranked = rank_in_cluster(elig, "sic2")
+    depths = greedy_depth(depth_sharpe(ranked, prices_seen))
+    return depth_weights(ranked, depths, "sic2")

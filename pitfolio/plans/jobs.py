@@ -1,18 +1,549 @@
 """Named jobs over a folder of raw tables: each takes ``(spark, data_dir)``.
 
-These are the entry points a scheduler or notebook calls.  Each builds the
-clean panel from the raw files in ``data_dir`` and returns a lazy DataFrame;
-nothing is collected except the one null profile of the ratio file.
+These are the entry points a scheduler or notebook calls.  Each reads the
+raw files in ``data_dir`` (``raw_prices``, ``raw_ratios``, ``target_weights``,
+``trials``), builds the clean panel and returns a DataFrame.  Jobs that must
+store a table write it under the session's shared table store (see
+:func:`pitfolio.sources.store.workspace`) and return what they read back.
+Defaults follow the workflow's standard settings: cutoff ``'2023'``,
+missing-value limit 20,000, a 3-month lookback for selection studies.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitfolio.operators import analytics, cleaning, metrics, timeseries, weights
+from pitfolio.operators.calendar import holding_periods
+from pitfolio.operators.pit import complete_history, lookback_join, snapshot_prices
+from pitfolio.operators.portfolio import equal_weights, market_returns as market_mean
+from pitfolio.operators.selection import (
+    depth_sharpe,
+    greedy_depth,
+    portfolio_sharpe as selection_sharpe,
+    rank_in_cluster,
+    return_covariance as pair_covariance,
+    top_n_per_cluster as top_n,
+)
 from pitfolio.plans import backtest
-from pitfolio.plans.panel import load_panel
+from pitfolio.plans.panel import Panel, load_panel
+from pitfolio.sources.store import read_store, table_path, write_store
 
+# Lookback and frequency of the selection studies (momentum, ranks, depth).
+STUDY_N_PRICES = 3
+STUDY_N_RATIOS = 1
+STUDY_FREQUENCY = 1
+
+
+def _stored(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    path = table_path(spark, name)
+    write_store(df, path, partition_by)
+    return read_store(spark, path)
+
+
+# ---------------------------------------------------------------- ingest and cleaning
+
+def scan_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw return file exactly as delivered, read with its declared schema."""
+    return load_panel(spark, data_dir).raw_prices
+
+
+def month_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw date text of every return row and its month-end date (null when invalid)."""
+    raw = load_panel(spark, data_dir).raw_prices
+    return raw.select("permno", F.col("date").alias("date_text"), cleaning.month_end("date").alias("date"))
+
+
+def parse_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw return text of every row and its numeric value (null for codes and junk)."""
+    raw = load_panel(spark, data_dir).raw_prices
+    return raw.select("permno", F.col("ret").alias("ret_text"), cleaning.parse_return("ret").alias("ret"))
+
+
+def sparse_column_profile(spark: SparkSession, data_dir: str, max_na: int = cleaning.DEFAULT_MAX_NA) -> DataFrame:
+    """Nulls per ratio column over valid-date rows, and whether the column is kept under ``max_na``."""
+    prof = cleaning.ratio_null_counts(load_panel(spark, data_dir).raw_ratios)
+    return prof.select("column", "nulls", "rows", (F.col("nulls") <= max_na).alias("kept"))
+
+
+def complete_ratio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the ratio rows with a value in every kept column (repeats kept, no cutoff)."""
+    panel = load_panel(spark, data_dir)
+    return cleaning.complete_ratio_rows(panel.raw_ratios, panel.kept).select("permno", "date")
+
+
+def time_cutoff(spark: SparkSession, data_dir: str, max_time: str = "2017") -> DataFrame:
+    """Clean prices up to a training cutoff (``'2017'`` keeps December 2016 and before)."""
+    prices = cleaning.clean_prices(load_panel(spark, data_dir).raw_prices, None)
+    return cleaning.time_cutoff(prices, max_time).select("permno", "date", "ret")
+
+
+def first_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's earliest non-null sector code in the return file."""
+    return cleaning.first_sector(load_panel(spark, data_dir).raw_prices)
+
+
+def attach_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratio keys with the asset's sector; assets never priced drop out."""
+    panel = load_panel(spark, data_dir)
+    unique = cleaning.unique_ratio_rows(cleaning.complete_ratio_rows(panel.raw_ratios, panel.kept), panel.kept)
+    return cleaning.attach_sector(unique, cleaning.first_sector(panel.raw_prices)).select("permno", "date", "sic2")
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asset-months delivered more than once, with row, version and return counts."""
+    return cleaning.duplicate_key_report(load_panel(spark, data_dir).raw_prices)
+
+
+def _quarantine(panel: Panel) -> DataFrame:
+    return cleaning.price_quarantine(panel.raw_prices).unionByName(
+        cleaning.ratio_quarantine(panel.raw_ratios, panel.kept)
+    )
+
+
+def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows refused by cleaning with source and reason, written to the quarantine table."""
+    return _stored(_quarantine(load_panel(spark, data_dir)), spark, "quarantine")
+
+
+def panel_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean prices partitioned by year (replacing the earlier copy) and read them back."""
+    prices = cleaning.clean_prices(load_panel(spark, data_dir).raw_prices, None)
+    stored = _stored(prices.select("permno", "date", "ret", F.year("date").alias("year")), spark, "panel_prices", ["year"])
+    return stored.select("permno", "date", "ret", F.col("year").cast("int"))
+
+
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: rows, late rows, worst load lag in days and restated asset-months."""
+    return cleaning.late_row_report(load_panel(spark, data_dir).raw_prices)
+
+
+def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the clean prices table; returns the stored rows."""
+    panel = load_panel(spark, data_dir)
+    return _stored(panel.prices, spark, "clean_prices")
+
+
+def clean_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the clean ratios table (columns fixed by the null profile); returns the stored rows."""
+    panel = load_panel(spark, data_dir)
+    return _stored(panel.ratios, spark, "clean_ratios").select(*panel.ratios.columns)
+
+
+def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole cleaning job: store clean prices, clean ratios (by year) and the quarantine; report each table."""
+    panel = load_panel(spark, data_dir)
+    prices = _stored(panel.prices, spark, "clean_prices")
+    ratios = _stored(panel.ratios.withColumn("year", F.year("date")), spark, "clean_ratios_by_year", ["year"])
+    quarantine = _stored(_quarantine(panel), spark, "quarantine")
+    q = quarantine.groupBy("source").agg(F.count(F.lit(1)).alias("quarantined"))
+
+    def summary(df: DataFrame, table: str, source: str, features: int) -> DataFrame:
+        s = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("permno").alias("assets"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        ).select(F.lit(table).alias("table"), "*", F.lit(features).alias("feature_columns"), F.lit(source).alias("source"))
+        return s
+
+    both = summary(prices, "prices", "raw_prices", 0).unionByName(summary(ratios, "ratios", "raw_ratios", len(panel.kept)))
+    out = both.join(q, "source", "left")
+    return out.select(
+        "table", "rows", "assets", "first_date", "last_date", F.col("feature_columns").cast("int"),
+        F.coalesce("quarantined", F.lit(0).cast("long")).alias("quarantined"),
+    )
+
+
+def price_merge_audit(spark: SparkSession, data_dir: str, cut: str = "2010-01-01 00:00:00") -> DataFrame:
+    """Merge the raw rows loaded from ``cut`` on into the table built before it; audit each touched key."""
+    raw = load_panel(spark, data_dir).raw_prices
+    at = F.lit(cut).cast("timestamp_ntz")
+    existing = cleaning.clean_prices(raw.filter(F.col("loaded_at") < at), None)
+    batch = raw.filter(F.col("loaded_at") >= at)
+    merged = _stored(cleaning.merge_price_rows(existing, batch), spark, "merged_prices")
+    keys = cleaning.parse_price_rows(batch).filter(F.col("date").isNotNull()).select("permno", "date").distinct()
+    old = existing.select("permno", "date", F.col("ret").alias("old_ret"), F.lit(True).alias("had"))
+    new = merged.select("permno", "date", F.col("ret").alias("new_ret"), F.col("loaded_at").alias("new_loaded_at"))
+    out = keys.join(old, ["permno", "date"], "left").join(new, ["permno", "date"], "left")
+    action = F.when(F.col("had").isNull(), "insert").otherwise("update")
+    changed = F.when(F.col("had").isNull(), F.lit(False)).otherwise(~F.col("old_ret").eqNullSafe(F.col("new_ret")))
+    return out.select("permno", "date", action.alias("action"), "old_ret", "new_ret", "new_loaded_at", changed.alias("ret_changed"))
+
+
+# ---------------------------------------------------------------- calendar and point in time
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct clean ratio dates with their 0-based positions."""
+    return load_panel(spark, data_dir).calendar.select("date", "idx")
+
+
+def rebalance_dates(spark: SparkSession, data_dir: str, n_prices: int = 9, n_ratios: int = 1, frequency: int = 7) -> DataFrame:
+    """Rebalance dates of one setting (by default the tuned 9-month lookback, every 7 months)."""
+    return backtest.schedule(load_panel(spark, data_dir), n_prices, n_ratios, frequency).select("buy_date", "idx")
+
+
+def holding_periods_job(spark: SparkSession, data_dir: str, n_prices: int = 9, n_ratios: int = 1, frequency: int = 7) -> DataFrame:
+    """Each rebalance date with the next one as its sell date; the last rebalance is dropped."""
+    buys = backtest.schedule(load_panel(spark, data_dir), n_prices, n_ratios, frequency)
+    return holding_periods(buys).select("buy_date", "sell_date")
+
+
+def _study(panel: Panel, n_prices: int = STUDY_N_PRICES, n_ratios: int = STUDY_N_RATIOS, frequency: int = STUDY_FREQUENCY):
+    buys = backtest.schedule(panel, n_prices, n_ratios, frequency)
+    return buys, backtest.date_map(panel, buys, n_prices), backtest.date_map(panel, buys, n_ratios)
+
+
+def lookback_join_job(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
+    """Clean price rows on the ``n`` calendar dates before each rebalance date."""
+    panel = load_panel(spark, data_dir)
+    _, pmap, _ = _study(panel, n)
+    return lookback_join(panel.prices, pmap).select("buy_date", "permno", "date", "ret")
+
+
+def complete_history_job(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
+    """Assets with a price row on every lookback date of each rebalance date."""
+    panel = load_panel(spark, data_dir)
+    _, pmap, _ = _study(panel, n)
+    return complete_history(lookback_join(panel.prices, pmap)).select("buy_date", "permno", "rows")
+
+
+def match_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets with complete price and ratio history at each rebalance date."""
+    panel = load_panel(spark, data_dir)
+    buys, _, _ = _study(panel)
+    return backtest.eligible(panel, buys, STUDY_N_PRICES, STUDY_N_RATIOS).select("buy_date", "permno")
+
+
+def point_in_time_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price rows (with the latest ratio date and sector) a strategy may see at each rebalance date."""
+    panel = load_panel(spark, data_dir)
+    buys, pmap, rmap = _study(panel)
+    elig = backtest.universe(panel.prices, panel.ratios, pmap, rmap)
+    return snapshot_prices(panel.prices, pmap, elig).select("buy_date", "permno", "date", "ret", "ratio_date", "sic2")
+
+
+def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean returns as a wide table: one row per date, one column per asset."""
+    return analytics.return_matrix(load_panel(spark, data_dir).prices)
+
+
+def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: assets with returns, with ratios, and with both."""
+    panel = load_panel(spark, data_dir)
+    return analytics.panel_coverage(panel.prices, panel.ratios)
+
+
+def asset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's history span and the months missing inside it."""
+    return analytics.asset_gaps(load_panel(spark, data_dir).prices)
+
+
+# ---------------------------------------------------------------- backtests and reports
 
 def equal_weight_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold every eligible asset equally, rebalanced monthly: ``date, ret, wealth, drawdown``."""
     return backtest.equal_weight_returns(load_panel(spark, data_dir))
+
+
+def equal_weight_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight ``1/N`` on every eligible asset at each monthly rebalance."""
+    panel = load_panel(spark, data_dir)
+    buys = backtest.schedule(panel, 1, 1, 1)
+    return equal_weights(backtest.eligible(panel, buys, 1, 1))
+
+
+def market_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market benchmark: mean of all non-null returns per month."""
+    return market_mean(load_panel(spark, data_dir).prices).select("date", "market_ret", "assets")
+
+
+def baseline_series(panel: Panel) -> DataFrame:
+    """``series, date, ret`` for the baseline strategy ('strategy') and the market ('market')."""
+    strat = backtest.equal_weight_returns(panel).select(F.lit("strategy").alias("series"), "date", "ret")
+    market = market_mean(panel.prices).select(F.lit("market").alias("series"), "date", F.col("market_ret").alias("ret"))
+    return strat.unionByName(market)
+
+
+def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of one unit for the baseline strategy and the market."""
+    return timeseries.cumulative_returns(baseline_series(load_panel(spark, data_dir)))
+
+
+def rolling_sharpe(spark: SparkSession, data_dir: str, window: int = 12) -> DataFrame:
+    """Rolling ``window``-month Sharpe ratio of the baseline strategy and the market."""
+    return timeseries.rolling_sharpe(baseline_series(load_panel(spark, data_dir)), window)
+
+
+def drawdown_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawdown from the running peak of wealth for the baseline strategy and the market."""
+    series = baseline_series(load_panel(spark, data_dir))
+    return timeseries.drawdown_curves(timeseries.cumulative_returns(series))
+
+
+def return_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation, Sharpe, skew and kurtosis of the baseline strategy and the market (3 places)."""
+    return metrics.return_metrics(baseline_series(load_panel(spark, data_dir)))
+
+
+def _beta(panel: Panel) -> DataFrame:
+    strat = backtest.equal_weight_returns(panel).select("date", "ret")
+    return metrics.market_beta(strat, market_mean(panel.prices))
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta of the baseline strategy to the market."""
+    return _beta(load_panel(spark, data_dir)).select(F.lit("strategy").alias("series"), "dates", "beta")
+
+
+def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strategy beside market: metrics, beta, final wealth, worst drawdown and position counts."""
+    panel = load_panel(spark, data_dir)
+    series = baseline_series(panel)
+    m = metrics.return_metrics(series)
+    wealth = timeseries.cumulative_returns(series)
+    dd = timeseries.drawdown_curves(wealth).groupBy("series").agg(F.min("drawdown").alias("max_drawdown"))
+    final = wealth.groupBy("series").agg(F.max_by("wealth", "date").alias("final_wealth"))
+    beta = _beta(panel).select(F.lit("strategy").alias("series"), "beta")
+    pos = backtest.equal_weight_positions(panel).agg(
+        F.min("positions").alias("min_positions"), F.max("positions").alias("max_positions")
+    ).select(F.lit("strategy").alias("series"), "*")
+    out = m.join(beta, "series", "left").join(final, "series", "left").join(dd, "series", "left").join(pos, "series", "left")
+    return out.select(
+        "series", "months", "mean", "std", "sharpe", "skew", "kurtosis", "beta",
+        "final_wealth", "max_drawdown", "min_positions", "max_positions",
+    )
+
+
+def benchmark_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-everything backtest against the plain market mean, per month and in wealth."""
+    from pyspark.sql import Window
+
+    panel = load_panel(spark, data_dir)
+    strat = backtest.equal_weight_returns(panel).select("date", F.col("ret").alias("strategy_ret"), F.col("wealth").alias("strategy_wealth"))
+    market = market_mean(panel.prices).select("date", "market_ret")
+    j = strat.join(market, "date", "left")
+    w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = j.withColumn("market_wealth", F.product(F.col("market_ret") + 1).over(w))
+    return j.select(
+        "date", "strategy_ret", "market_ret", (F.col("strategy_ret") - F.col("market_ret")).alias("diff"),
+        "strategy_wealth", "market_wealth", (F.col("strategy_wealth") - F.col("market_wealth")).alias("wealth_gap"),
+    )
+
+
+def asset_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst peak-to-trough loss and final growth of every asset."""
+    return analytics.asset_drawdowns(load_panel(spark, data_dir).prices)
+
+
+def sector_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of sector momentum (3-month lookback, monthly): ``date, ret, wealth, drawdown``."""
+    return backtest.sector_momentum_returns(load_panel(spark, data_dir), STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+
+
+def apply_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an allocation rule (sector momentum here) on every rebalance date's snapshot at once."""
+    panel = load_panel(spark, data_dir)
+    w, _ = backtest.rolling_backtest(panel, backtest.sector_momentum_rule, STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+    return w
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply a rule (sector momentum) at every rebalance date and compound its returns."""
+    panel = load_panel(spark, data_dir)
+    _, rets = backtest.rolling_backtest(panel, backtest.sector_momentum_rule, STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+    return rets.select("date", "ret", "wealth", "drawdown")
+
+
+# ---------------------------------------------------------------- selection studies
+
+def _momentum_plan(panel: Panel) -> dict[str, DataFrame]:
+    buys = backtest.schedule(panel, STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+    return backtest.momentum_plan(panel, buys, STUDY_N_PRICES, STUDY_N_RATIOS)
+
+
+def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross lookback return of every eligible asset at each rebalance date."""
+    plan = _momentum_plan(load_panel(spark, data_dir))
+    return plan["elig"].select("buy_date", "permno", "momentum", F.col("rows").alias("months"), "priced")
+
+
+def top_n_per_cluster(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The ``n`` highest-momentum assets of each sector at each rebalance date."""
+    plan = _momentum_plan(load_panel(spark, data_dir))
+    return top_n(plan["ranked"], n).select("buy_date", "sic2", "permno", "momentum", F.col("rank").cast("int"))
+
+
+def return_covariance(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Pairwise lookback covariance among each sector's ``n`` leaders."""
+    plan = _momentum_plan(load_panel(spark, data_dir))
+    return pair_covariance(top_n(plan["ranked"], n), plan["lookback"])
+
+
+def portfolio_sharpe(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Lookback Sharpe ratio of the equal-weight portfolio of each sector's ``n`` leaders."""
+    plan = _momentum_plan(load_panel(spark, data_dir))
+    return selection_sharpe(plan["ranked"], plan["lookback"], n)
+
+
+def greedy_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leaders per sector to hold: deepen while the lookback Sharpe strictly rises."""
+    plan = _momentum_plan(load_panel(spark, data_dir))
+    return plan["depths"].select("buy_date", F.col("depth").cast("int"), "assets", "sharpe")
+
+
+def sector_momentum_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal weights on the sector leaders down to the greedy depth."""
+    plan = _momentum_plan(load_panel(spark, data_dir))
+    return plan["weights"].select("buy_date", "permno", "sic2", "weight")
+
+
+def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten momentum groups per monthly rebalance and each group's return over the next month."""
+    from pyspark.sql import Window
+
+    panel = load_panel(spark, data_dir)
+    buys = backtest.schedule(panel, STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+    elig = backtest.eligible(panel, buys, STUDY_N_PRICES, STUDY_N_RATIOS)
+    periods = holding_periods(buys).select("buy_date", "sell_date")
+    w = Window.partitionBy("buy_date").orderBy(F.round("momentum", 10), "permno")
+    tiles = elig.join(periods, "buy_date").withColumn("decile", F.ntile(10).over(w))
+    nxt = panel.prices.select("permno", F.col("date").alias("sell_date"), F.col("ret").alias("next_ret"))
+    tiles = tiles.join(nxt, ["permno", "sell_date"], "left")
+    return tiles.groupBy("buy_date", "decile").agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.avg("momentum").alias("mean_momentum"),
+        F.avg("next_ret").alias("mean_ret"),
+    ).select("buy_date", F.col("decile").cast("int"), "assets", "mean_momentum", "mean_ret")
+
+
+def long_short_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top minus bottom momentum decile return per month, and its compounded growth."""
+    from pyspark.sql import Window
+
+    d = momentum_deciles(spark, data_dir)
+    hi = d.filter(F.col("decile") == 10).select("buy_date", F.col("mean_ret").alias("hi"))
+    lo = d.filter(F.col("decile") == 1).select("buy_date", F.col("mean_ret").alias("lo"))
+    s = hi.join(lo, "buy_date").filter(F.col("hi").isNotNull() & F.col("lo").isNotNull())
+    s = s.select("buy_date", (F.col("hi") - F.col("lo")).alias("spread"))
+    w = Window.orderBy("buy_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return s.withColumn("wealth", F.product(F.col("spread") + 1).over(w))
+
+
+# ---------------------------------------------------------------- panel analytics
+
+def sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight monthly return of every sector with its asset counts."""
+    panel = load_panel(spark, data_dir)
+    return analytics.sector_returns(panel.prices, cleaning.first_sector(panel.raw_prices))
+
+
+def sector_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return statistics by sector and year, with sector subtotals and a grand total."""
+    panel = load_panel(spark, data_dir)
+    return analytics.sector_year_rollup(panel.prices, cleaning.first_sector(panel.raw_prices))
+
+
+def ratio_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept ratio standardised across assets within each month."""
+    panel = load_panel(spark, data_dir)
+    return analytics.ratio_zscores(panel.ratios, panel.kept)
+
+
+def rolling_asset_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's market beta over a trailing 36-month window."""
+    panel = load_panel(spark, data_dir)
+    return analytics.rolling_asset_beta(panel.prices, market_mean(panel.prices))
+
+
+def asset_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-asset count, mean, deviation, extremes and annualised Sharpe."""
+    return analytics.asset_return_stats(load_panel(spark, data_dir).prices)
+
+
+def ratio_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-sectional correlation of each ratio with next month's return, per month."""
+    panel = load_panel(spark, data_dir)
+    return analytics.ratio_return_correlation(panel.prices, panel.ratios, panel.kept)
+
+
+def asof_ratio_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return row with the asset's latest earlier ratio row and its staleness."""
+    panel = load_panel(spark, data_dir)
+    return analytics.asof_ratio_join(panel.prices, panel.ratios)
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate cross-sectional return quantiles per month."""
+    return analytics.approx_return_quantiles(load_panel(spark, data_dir).prices)
+
+
+def approx_distinct_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct priced assets per sector and year."""
+    panel = load_panel(spark, data_dir)
+    return analytics.approx_distinct_assets(panel.prices, cleaning.first_sector(panel.raw_prices))
+
+
+# ---------------------------------------------------------------- user strategies
+
+def holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User target weights expanded into position-months with returns."""
+    panel = load_panel(spark, data_dir)
+    return weights.holding_returns(panel.target_weights, panel.prices, panel.price_dates)
+
+
+def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly return of each user strategy from its target weights."""
+    panel = load_panel(spark, data_dir)
+    return weights.strategy_returns(panel.target_weights, panel.prices, panel.price_dates)
+
+
+def holdings_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions, longs and shorts per strategy and rebalance date."""
+    return weights.holdings_count(load_panel(spark, data_dir).target_weights)
+
+
+def weight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of user target weights per strategy and date."""
+    panel = load_panel(spark, data_dir)
+    return weights.weight_validation(panel.target_weights, panel.prices)
+
+
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading needed at each rebalance of each user strategy."""
+    return weights.portfolio_turnover(load_panel(spark, data_dir).target_weights)
+
+
+def _user_series(panel: Panel) -> DataFrame:
+    rets = weights.strategy_returns(panel.target_weights, panel.prices, panel.price_dates)
+    return rets.select(F.col("strategy").alias("series"), "date", "ret")
+
+
+def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All user strategies and the market on common, unrounded metrics."""
+    panel = load_panel(spark, data_dir)
+    market = market_mean(panel.prices)
+    series = _user_series(panel).unionByName(
+        market.select(F.lit("market").alias("series"), "date", F.col("market_ret").alias("ret"))
+    )
+    m = metrics.moments(series).select("series", "months", "mean", "std", "sharpe")
+    beta = metrics.market_beta(_user_series(panel), market, keys=["series"], places=None).select("series", "beta")
+    wealth = timeseries.cumulative_returns(series)
+    dd = timeseries.drawdown_curves(wealth).groupBy("series").agg(F.min("drawdown").alias("max_drawdown"))
+    final = series.groupBy("series").agg(F.product(F.col("ret") + 1).alias("final_wealth"))
+    out = m.join(beta, "series", "left").join(dd, "series", "left").join(final, "series", "left")
+    beta_col = F.when(F.col("series") != "market", F.col("beta"))
+    return out.select("series", "months", "mean", "std", "sharpe", beta_col.alias("beta"), "max_drawdown", "final_wealth")
+
+
+def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-year compounded returns of the baseline, the market and each user strategy, plus totals."""
+    panel = load_panel(spark, data_dir)
+    series = baseline_series(panel).unionByName(_user_series(panel)).withColumn("year", F.year("date"))
+    agg = series.rollup("series", "year").agg(
+        F.grouping_id().alias("gid"),
+        (F.coalesce(F.product(F.col("ret") + 1), F.lit(1.0)) - 1).alias("ret"),
+        F.count("ret").alias("months"),
+    )
+    return agg.filter(F.col("gid") < 3).select("series", F.col("year").cast("int"), "ret", "months")
