@@ -15,17 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitfolio.operators import analytics, cleaning, metrics, timeseries, weights
-from pitfolio.operators.calendar import holding_periods
-from pitfolio.operators.pit import complete_history, lookback_join, snapshot_prices
+from pitfolio.operators import calendar as cal
+from pitfolio.operators import pit
 from pitfolio.operators.portfolio import equal_weights, market_returns as market_mean
-from pitfolio.operators.selection import (
-    depth_sharpe,
-    greedy_depth,
-    portfolio_sharpe as selection_sharpe,
-    rank_in_cluster,
-    return_covariance as pair_covariance,
-    top_n_per_cluster as top_n,
-)
+from pitfolio.operators import selection
 from pitfolio.plans import backtest
 from pitfolio.plans.panel import Panel, load_panel
 from pitfolio.sources.store import read_store, table_path, write_store
@@ -184,10 +177,10 @@ def rebalance_dates(spark: SparkSession, data_dir: str, n_prices: int = 9, n_rat
     return backtest.schedule(load_panel(spark, data_dir), n_prices, n_ratios, frequency).select("buy_date", "idx")
 
 
-def holding_periods_job(spark: SparkSession, data_dir: str, n_prices: int = 9, n_ratios: int = 1, frequency: int = 7) -> DataFrame:
+def holding_periods(spark: SparkSession, data_dir: str, n_prices: int = 9, n_ratios: int = 1, frequency: int = 7) -> DataFrame:
     """Each rebalance date with the next one as its sell date; the last rebalance is dropped."""
     buys = backtest.schedule(load_panel(spark, data_dir), n_prices, n_ratios, frequency)
-    return holding_periods(buys).select("buy_date", "sell_date")
+    return cal.holding_periods(buys).select("buy_date", "sell_date")
 
 
 def _study(panel: Panel, n_prices: int = STUDY_N_PRICES, n_ratios: int = STUDY_N_RATIOS, frequency: int = STUDY_FREQUENCY):
@@ -195,18 +188,18 @@ def _study(panel: Panel, n_prices: int = STUDY_N_PRICES, n_ratios: int = STUDY_N
     return buys, backtest.date_map(panel, buys, n_prices), backtest.date_map(panel, buys, n_ratios)
 
 
-def lookback_join_job(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
+def lookback_join(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
     """Clean price rows on the ``n`` calendar dates before each rebalance date."""
     panel = load_panel(spark, data_dir)
     _, pmap, _ = _study(panel, n)
-    return lookback_join(panel.prices, pmap).select("buy_date", "permno", "date", "ret")
+    return pit.lookback_join(panel.prices, pmap).select("buy_date", "permno", "date", "ret")
 
 
-def complete_history_job(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
+def complete_history(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
     """Assets with a price row on every lookback date of each rebalance date."""
     panel = load_panel(spark, data_dir)
     _, pmap, _ = _study(panel, n)
-    return complete_history(lookback_join(panel.prices, pmap)).select("buy_date", "permno", "rows")
+    return pit.complete_history(pit.lookback_join(panel.prices, pmap)).select("buy_date", "permno", "rows")
 
 
 def match_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +214,7 @@ def point_in_time_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = load_panel(spark, data_dir)
     buys, pmap, rmap = _study(panel)
     elig = backtest.universe(panel.prices, panel.ratios, pmap, rmap)
-    return snapshot_prices(panel.prices, pmap, elig).select("buy_date", "permno", "date", "ret", "ratio_date", "sic2")
+    return pit.snapshot_prices(panel.prices, pmap, elig).select("buy_date", "permno", "date", "ret", "ratio_date", "sic2")
 
 
 def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,22 +365,22 @@ def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_n_per_cluster(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The ``n`` highest-momentum assets of each sector at each rebalance date."""
     plan = _momentum_plan(load_panel(spark, data_dir))
-    return top_n(plan["ranked"], n).select("buy_date", "sic2", "permno", "momentum", F.col("rank").cast("int"))
+    return selection.top_n_per_cluster(plan["ranked"], n).select("buy_date", "sic2", "permno", "momentum", F.col("rank").cast("int"))
 
 
 def return_covariance(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Pairwise lookback covariance among each sector's ``n`` leaders."""
     plan = _momentum_plan(load_panel(spark, data_dir))
-    return pair_covariance(top_n(plan["ranked"], n), plan["lookback"])
+    return selection.return_covariance(selection.top_n_per_cluster(plan["ranked"], n), plan["lookback"])
 
 
 def portfolio_sharpe(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Lookback Sharpe ratio of the equal-weight portfolio of each sector's ``n`` leaders."""
     plan = _momentum_plan(load_panel(spark, data_dir))
-    return selection_sharpe(plan["ranked"], plan["lookback"], n)
+    return selection.portfolio_sharpe(plan["ranked"], plan["lookback"], n)
 
 
-def greedy_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leaders per sector to hold: deepen while the lookback Sharpe strictly rises."""
     plan = _momentum_plan(load_panel(spark, data_dir))
     return plan["depths"].select("buy_date", F.col("depth").cast("int"), "assets", "sharpe")
@@ -406,7 +399,7 @@ def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = load_panel(spark, data_dir)
     buys = backtest.schedule(panel, STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
     elig = backtest.eligible(panel, buys, STUDY_N_PRICES, STUDY_N_RATIOS)
-    periods = holding_periods(buys).select("buy_date", "sell_date")
+    periods = cal.holding_periods(buys).select("buy_date", "sell_date")
     w = Window.partitionBy("buy_date").orderBy(F.round("momentum", 10), "permno")
     tiles = elig.join(periods, "buy_date").withColumn("decile", F.ntile(10).over(w))
     nxt = panel.prices.select("permno", F.col("date").alias("sell_date"), F.col("ret").alias("next_ret"))
