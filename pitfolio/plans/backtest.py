@@ -139,12 +139,13 @@ def momentum_plan(
     n_ratios: int | str = 1,
     keys: Sequence[str] = (),
     key_bound: int = 1,
-    clusters: DataFrame | None = None,
+    clusters: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Momentum leaders per cluster to the greedy depth, for every buy date (and key) at once.
 
     By default sectors (``sic2`` on the ratio date) are the clusters;
-    ``clusters`` (``keys..., buy_date, permno, cluster``) replaces them.
+    ``clusters(elig)`` may instead return ``keys..., buy_date, permno, cluster``
+    for the eligible assets (assets it leaves out are not selected).
     Returns the intermediate tables by name: ``elig``, ``lookback``,
     ``ranked``, ``sharpes``, ``depths`` and ``weights``.
     """
@@ -158,7 +159,8 @@ def momentum_plan(
     elig = match_universe(complete_history(lookback, keys), complete_ratio_history(ratio_lb, keys), keys)
     cluster = "sic2"
     if clusters is not None:
-        elig = elig.join(clusters.select(*keys, "buy_date", "permno", "cluster"), [*keys, "buy_date", "permno"])
+        labels = clusters(elig).select(*keys, "buy_date", "permno", "cluster")
+        elig = elig.join(labels, [*keys, "buy_date", "permno"])
         cluster = "cluster"
     ranked = rank_in_cluster(elig, cluster, keys).persist(StorageLevel.MEMORY_AND_DISK)
     sharpes = depth_sharpe(ranked, lookback, keys)
@@ -183,3 +185,46 @@ def sector_momentum_rule(elig: DataFrame, prices_seen: DataFrame, ratios_seen: D
     ranked = rank_in_cluster(elig, "sic2")
     depths = greedy_depth(depth_sharpe(ranked, prices_seen))
     return depth_weights(ranked, depths, "sic2")
+
+
+def ratio_points(panel: Panel, elig: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Unit-length ratio vectors of the eligible assets on each buy date's ratio date."""
+    from pitfolio.operators.features import normalize_features
+
+    feats = normalize_features(panel.ratios, panel.kept).withColumnRenamed("date", "ratio_date")
+    return elig.select(*keys, "buy_date", "permno", "ratio_date").join(feats, ["permno", "ratio_date"])
+
+
+def kmeans_clusters(panel: Panel, variance: float | str, k: int | str, keys: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """Cluster rule: normalise, reduce by PCA to the variance share, then k-means, per buy date."""
+    from pitfolio.operators.features import kmeans, pca_fit, pca_scores
+
+    def rule(elig: DataFrame) -> DataFrame:
+        k_keys = [*keys, "buy_date"]
+        dims = len(panel.kept) + 1
+        pts = ratio_points(panel, elig, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        fit = pca_fit(pts, dims, k_keys)
+        scored = pca_scores(pts, fit, variance, k_keys).filter(F.col("scores").isNotNull())
+        if isinstance(k, str):
+            scored = scored.join(elig.select(*k_keys, k).distinct(), k_keys)
+        return kmeans(scored.withColumnRenamed("scores", "x"), k, dims, k_keys)
+
+    return rule
+
+
+def cluster_momentum_plan(
+    panel: Panel, n_prices: int = 3, frequency: int = 1, variance: float = 0.9, k: int = 15
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Cluster momentum for one setting: ``(buys, plan tables)`` with clusters from per-date k-means."""
+    buys = schedule(panel, n_prices, 1, frequency)
+    return buys, momentum_plan(panel, buys, n_prices, 1, clusters=kmeans_clusters(panel, variance, k))
+
+
+def cluster_momentum_returns(
+    panel: Panel, n_prices: int = 3, frequency: int = 1, variance: float = 0.9, k: int = 15
+) -> DataFrame:
+    """Backtest of cluster momentum: ``date, ret, wealth, drawdown``."""
+    buys, plan = cluster_momentum_plan(panel, n_prices, frequency, variance, k)
+    return backtest_returns(panel, plan["weights"].select("buy_date", "permno", "weight"), buys).select(
+        "date", "ret", "wealth", "drawdown"
+    )

@@ -540,3 +540,52 @@ def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("ret").alias("months"),
     )
     return agg.filter(F.col("gid") < 3).select("series", F.col("year").cast("int"), "ret", "months")
+
+
+# ---------------------------------------------------------------- clustering
+
+# Settings of the first cluster momentum run: 3-month lookback, monthly, 90 % variance, 15 clusters.
+CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K = 3, 1, 0.9, 15
+
+
+def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean ratio row's feature vector (kept ratios, then sector) scaled to unit length."""
+    from pitfolio.operators.features import normalize_features as normalize
+
+    panel = load_panel(spark, data_dir)
+    return normalize(panel.ratios, panel.kept)
+
+
+def pca_by_date(spark: SparkSession, data_dir: str, variance: float = CLUSTER_V) -> DataFrame:
+    """Per rebalance date: assets, feature length, components kept for the variance share, share kept."""
+    from pitfolio.operators.features import components_kept, pca_fit, variance_kept
+
+    panel = load_panel(spark, data_dir)
+    buys = backtest.schedule(panel, CLUSTER_N, 1, CLUSTER_F)
+    elig = backtest.eligible(panel, buys, CLUSTER_N, 1)
+    dims = len(panel.kept) + 1
+    fit = pca_fit(backtest.ratio_points(panel, elig), dims, ["buy_date"])
+    m = components_kept(variance)
+    return fit.select(
+        "buy_date", "assets", F.lit(dims).alias("dims"), m.alias("components"),
+        F.when(m.isNotNull(), variance_kept(m)).alias("variance_kept"),
+    )
+
+
+def kmeans_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rebalance date: k-means cluster of every eligible asset on its reduced ratio vector."""
+    panel = load_panel(spark, data_dir)
+    buys = backtest.schedule(panel, CLUSTER_N, 1, CLUSTER_F)
+    elig = backtest.eligible(panel, buys, CLUSTER_N, 1)
+    return backtest.kmeans_clusters(panel, CLUSTER_V, CLUSTER_K)(elig)
+
+
+def cluster_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the cluster momentum strategy: k-means clusters, momentum leaders to the greedy depth."""
+    _, plan = backtest.cluster_momentum_plan(load_panel(spark, data_dir), CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K)
+    return plan["weights"].select("buy_date", "permno", "cluster", "weight")
+
+
+def cluster_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of the cluster momentum strategy: ``date, ret, wealth, drawdown``."""
+    return backtest.cluster_momentum_returns(load_panel(spark, data_dir), CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K)
