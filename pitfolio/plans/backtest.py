@@ -195,8 +195,18 @@ def ratio_points(panel: Panel, elig: DataFrame, keys: Sequence[str] = ()) -> Dat
     return elig.select(*keys, "buy_date", "permno", "ratio_date").join(feats, ["permno", "ratio_date"])
 
 
-def kmeans_clusters(panel: Panel, variance: float | str, k: int | str, keys: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
-    """Cluster rule: normalise, reduce by PCA to the variance share, then k-means, per buy date."""
+def kmeans_clusters(
+    panel: Panel,
+    variance: float | str,
+    k: int | str,
+    keys: Sequence[str] = (),
+    params: DataFrame | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """Cluster rule: normalise, reduce by PCA to the variance share, then k-means, per buy date.
+
+    ``variance`` and ``k`` are numbers, or names of columns of ``params``
+    (one row per ``keys`` value, e.g. per trial).
+    """
     from pitfolio.operators.features import kmeans, pca_fit, pca_scores
 
     def rule(elig: DataFrame) -> DataFrame:
@@ -204,9 +214,11 @@ def kmeans_clusters(panel: Panel, variance: float | str, k: int | str, keys: Seq
         dims = len(panel.kept) + 1
         pts = ratio_points(panel, elig, keys).persist(StorageLevel.MEMORY_AND_DISK)
         fit = pca_fit(pts, dims, k_keys)
+        if isinstance(variance, str):
+            fit = fit.join(params.select(*keys, variance), list(keys))
         scored = pca_scores(pts, fit, variance, k_keys).filter(F.col("scores").isNotNull())
         if isinstance(k, str):
-            scored = scored.join(elig.select(*k_keys, k).distinct(), k_keys)
+            scored = scored.join(params.select(*keys, k), list(keys))
         return kmeans(scored.withColumnRenamed("scores", "x"), k, dims, k_keys)
 
     return rule

@@ -589,3 +589,37 @@ def cluster_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the cluster momentum strategy: ``date, ret, wealth, drawdown``."""
     return backtest.cluster_momentum_returns(load_panel(spark, data_dir), CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K)
+
+
+# ---------------------------------------------------------------- parameter search
+
+def sector_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every trial's lookback and frequency for sector momentum, all trials in one plan."""
+    from pitfolio.plans import tuning
+
+    panel = load_panel(spark, data_dir)
+    return tuning.sector_parameter_sweep(panel, panel.trials)
+
+
+def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning trial of the sector momentum search."""
+    from pitfolio.plans import tuning
+
+    panel = load_panel(spark, data_dir)
+    return tuning.best_trial(tuning.sector_parameter_sweep(panel, panel.trials), panel.trials)
+
+
+def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune sector momentum before 2017, then evaluate the winner on train, test and full periods."""
+    from pitfolio.plans import tuning
+
+    panel = load_panel(spark, data_dir)
+    return tuning.holdout_validation(panel, panel.trials, "2017")
+
+
+def cluster_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every trial of lookback, frequency, variance share and cluster count for cluster momentum."""
+    from pitfolio.plans import tuning
+
+    panel = load_panel(spark, data_dir)
+    return tuning.cluster_parameter_sweep(panel, panel.trials)
