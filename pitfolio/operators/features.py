@@ -172,12 +172,35 @@ def _assign(points: DataFrame, centroids: DataFrame, keys: list[str]) -> DataFra
 KMEANS_TASK_MAX_POINTS = 100_000
 
 
-def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float):
+def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float, reduce_dims: int | None = None):
     """Stream key-sorted points and solve each key's k-means when its rows are complete.
 
-    Helpers are nested so that the whole function ships to Python workers by value.
+    With ``reduce_dims``, each key's ``features`` are first reduced by PCA to
+    the share in column ``v`` (as :func:`pca_fit` and :func:`pca_scores`
+    do), and keys whose PCA is undefined produce no rows.  Helpers are nested
+    so that the whole function ships to Python workers by value.
     """
 
+    def _reduce(x: np.ndarray, v: float):
+        n, d = x.shape
+        if n < 2:
+            return None
+        mean = x.sum(axis=0) / n
+        cov = (x.T @ x - n * np.outer(mean, mean)) / (n - 1)
+        w, vec = np.linalg.eigh(cov)
+        order = np.argsort(w)[::-1]
+        w = np.clip(w[order], 0.0, None)
+        vec = vec[:, order]
+        pivot = np.argmax(np.abs(vec), axis=0)
+        vec = vec * np.sign(vec[pivot, np.arange(d)])
+        total = w.sum()
+        if total <= 0:
+            return None
+        m = min(int((np.cumsum(w) / total <= v).sum()) + 1, d)
+        out = np.zeros((n, d))
+        out[:, :m] = (x - mean) @ vec[:, :m]
+        return out
+
     def _lloyd_numpy(ids: np.ndarray, x: np.ndarray, k: int, max_iter: int, tol: float) -> np.ndarray:
         """Labels of one key's points under the same rules as the distributed iterations."""
         n = len(ids)
@@ -205,10 +228,17 @@ def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float):
     def solve(batches):
         buf: list[pd.DataFrame] = []
         cur = None
+        done: set = set()
 
         def flush():
             g = pd.concat(buf, ignore_index=True)
-            lab = _lloyd_numpy(g["permno"].to_numpy(), np.vstack(g["x"].to_numpy()), int(g["k"].iloc[0]), max_iter, tol)
+            if reduce_dims is not None:
+                x = _reduce(np.vstack(g["features"].to_numpy()), float(g["v"].iloc[0]))
+                if x is None:
+                    return g[keys + ["permno"]].iloc[0:0].assign(cluster=np.array([], dtype=np.int32))
+            else:
+                x = np.vstack(g["x"].to_numpy())
+            lab = _lloyd_numpy(g["permno"].to_numpy(), x, int(g["k"].iloc[0]), max_iter, tol)
             out = g[keys + ["permno"]].copy()
             out["cluster"] = lab
             return out
@@ -223,6 +253,9 @@ def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float):
                 if cur is not None and key != cur:
                     yield flush()
                     buf = []
+                    done.add(cur)
+                if key in done:
+                    raise RuntimeError("points must arrive sorted by key")
                 cur = key
                 buf.append(pdf.iloc[a:b])
         if buf:
@@ -299,3 +332,46 @@ def _kmeans_distributed(pts: DataFrame, dims: int, keys: list[str], max_iter: in
         "cluster", (F.row_number().over(Window.partitionBy(*keys).orderBy("first_id")) - 1).cast("int")
     )
     return final.join(label, [*keys, "cid"]).select(*keys, "permno", "cluster")
+
+
+def reduce_and_cluster(
+    points: DataFrame,
+    variance: float | str,
+    k: int | str,
+    dims: int,
+    keys: Sequence[str] = ("buy_date",),
+    max_iter: int = 20,
+    tol: float = 1e-12,
+) -> DataFrame:
+    """PCA to a variance share, then k-means, per key: ``keys..., permno, cluster``.
+
+    ``points`` has ``keys..., permno, features``; ``variance`` and ``k`` are
+    numbers or columns of ``points``.  Keys with at most
+    :data:`KMEANS_TASK_MAX_POINTS` points are reduced and clustered whole
+    inside one task (NumPy on a key-sorted stream); larger keys use
+    :func:`pca_fit`, :func:`pca_scores` and distributed k-means.  Both
+    follow the same rules, so they agree up to floating-point rounding.
+    Keys with fewer than two points or no variance get no clusters.
+    """
+    keys = list(keys)
+    vc = F.lit(float(variance)) if not isinstance(variance, str) else F.col(variance)
+    kc = F.lit(k) if isinstance(k, int) else F.col(k)
+    pts = points.select(*keys, "permno", "features", vc.cast("double").alias("v"), kc.alias("k")).checkpoint()
+    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    small = pts.join(sizes.filter(F.col("n") <= KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
+    key_fields = [f for f in pts.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [T.StructField("permno", T.LongType()), T.StructField("cluster", T.IntegerType())])
+    labels = (
+        small.repartition(*keys)
+        .sortWithinPartitions(*keys, "permno")
+        .mapInPandas(_solve_sorted_groups(keys, max_iter, tol, reduce_dims=dims), schema)
+    )
+    if largest > KMEANS_TASK_MAX_POINTS:
+        large = pts.join(sizes.filter(F.col("n") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
+        params = large.select(*keys, "v", "k").distinct()
+        fit = pca_fit(large, dims, keys).join(params, keys)
+        scored = pca_scores(large, fit, "v", keys).filter(F.col("scores").isNotNull()).join(params, keys)
+        big = scored.select(*keys, "permno", F.col("scores").alias("x"), "k")
+        labels = labels.unionByName(_kmeans_distributed(big, dims, keys, max_iter, tol))
+    return labels

@@ -207,19 +207,16 @@ def kmeans_clusters(
     ``variance`` and ``k`` are numbers, or names of columns of ``params``
     (one row per ``keys`` value, e.g. per trial).
     """
-    from pitfolio.operators.features import kmeans, pca_fit, pca_scores
+    from pitfolio.operators.features import reduce_and_cluster
 
     def rule(elig: DataFrame) -> DataFrame:
         k_keys = [*keys, "buy_date"]
-        dims = len(panel.kept) + 1
-        pts = ratio_points(panel, elig, keys).persist(StorageLevel.MEMORY_AND_DISK)
-        fit = pca_fit(pts, dims, k_keys)
-        if isinstance(variance, str):
-            fit = fit.join(params.select(*keys, variance), list(keys))
-        scored = pca_scores(pts, fit, variance, k_keys).filter(F.col("scores").isNotNull())
-        if isinstance(k, str):
-            scored = scored.join(params.select(*keys, k), list(keys))
-        return kmeans(scored.withColumnRenamed("scores", "x"), k, dims, k_keys)
+        pts = ratio_points(panel, elig, keys)
+        v_arg, k_arg = variance, k
+        if isinstance(variance, str) or isinstance(k, str):
+            cols = [c for c in (variance, k) if isinstance(c, str)]
+            pts = pts.join(params.select(*keys, *cols), list(keys))
+        return reduce_and_cluster(pts, v_arg, k_arg, len(panel.kept) + 1, k_keys)
 
     return rule
 

@@ -12,9 +12,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "pitfolio") -> SparkSession:
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int | None = None,
+    app: str = "pitfolio",
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
     """A ``local[cores]`` session with AQE, UTC time, Arrow and no web UI.
 
+    ``conf`` adds or overrides settings (for example an event log folder).
     A checkpoint folder is created only when the session has none.
     """
     builder = (
@@ -30,6 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):

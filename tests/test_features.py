@@ -59,3 +59,16 @@ def test_kmeans_caps_k_and_numbers_by_least_id(spark):
     pts = _points(spark, {datetime.date(2020, 1, 31): np.array([[0.0], [5.0]])}).withColumnRenamed("features", "x")
     got = {r.permno: r.cluster for r in fe.kmeans(pts, 15, 1).collect()}
     assert got == {1000: 0, 1001: 1}
+
+
+def test_reduce_and_cluster_paths_agree(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    groups = {}
+    for m in (1, 2, 3):
+        centres = rng.normal(scale=5, size=(4, 6))
+        groups[datetime.date(2021, m, 28)] = np.vstack([c + rng.normal(scale=0.5, size=(12, 6)) for c in centres])
+    pts = _points(spark, groups).checkpoint()
+    task = {(r.buy_date, r.permno): r.cluster for r in fe.reduce_and_cluster(pts, 0.8, 4, 6).collect()}
+    monkeypatch.setattr(fe, "KMEANS_TASK_MAX_POINTS", 0)
+    dist = {(r.buy_date, r.permno): r.cluster for r in fe.reduce_and_cluster(pts, 0.8, 4, 6).collect()}
+    assert len(task) == 144 and task == dist
