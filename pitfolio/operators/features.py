@@ -292,9 +292,9 @@ def kmeans(
     keys = list(keys)
     kc = F.lit(k) if isinstance(k, int) else F.col(k)
     pts = points.select(*keys, "permno", "x", kc.alias("k")).checkpoint()
-    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    small_keys = sizes.filter(F.col("n") <= KMEANS_TASK_MAX_POINTS).select(*keys)
+    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("key_points")).checkpoint()
+    largest = sizes.agg(F.max("key_points")).first()[0] or 0
+    small_keys = sizes.filter(F.col("key_points") <= KMEANS_TASK_MAX_POINTS).select(*keys)
     small = pts.join(small_keys, keys, "left_semi")
     key_fields = [f for f in pts.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("permno", T.LongType()), T.StructField("cluster", T.IntegerType())])
@@ -304,7 +304,7 @@ def kmeans(
         .mapInPandas(_solve_sorted_groups(keys, max_iter, tol), schema)
     )
     if largest > KMEANS_TASK_MAX_POINTS:
-        large = pts.join(sizes.filter(F.col("n") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
+        large = pts.join(sizes.filter(F.col("key_points") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
         labels = labels.unionByName(_kmeans_distributed(large, dims, keys, max_iter, tol))
     return labels
 
@@ -313,8 +313,10 @@ def _kmeans_distributed(pts: DataFrame, dims: int, keys: list[str], max_iter: in
     """Lloyd iterations over all keys at once (one join and one aggregate per iteration)."""
     w = Window.partitionBy(*keys).orderBy(F.round(F.col("x")[0], 10), "permno")
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    seeded = pts.withColumn("rn", F.row_number().over(w) - 1).withColumn("n", n)
-    seeded = seeded.withColumn("cid", F.floor((F.col("rn") * F.least(F.col("k"), F.col("n"))) / F.col("n")).cast("int"))
+    seeded = pts.withColumn("rn", F.row_number().over(w) - 1).withColumn("key_points", n)
+    seeded = seeded.withColumn(
+        "cid", F.floor((F.col("rn") * F.least(F.col("k"), F.col("key_points"))) / F.col("key_points")).cast("int")
+    )
     cents = _centroids(seeded, keys, dims).checkpoint()
     pts = pts.select(*keys, "permno", "x")
     for _ in range(max_iter):
@@ -357,9 +359,9 @@ def reduce_and_cluster(
     vc = F.lit(float(variance)) if not isinstance(variance, str) else F.col(variance)
     kc = F.lit(k) if isinstance(k, int) else F.col(k)
     pts = points.select(*keys, "permno", "features", vc.cast("double").alias("v"), kc.alias("k")).checkpoint()
-    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    small = pts.join(sizes.filter(F.col("n") <= KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
+    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("key_points")).checkpoint()
+    largest = sizes.agg(F.max("key_points")).first()[0] or 0
+    small = pts.join(sizes.filter(F.col("key_points") <= KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
     key_fields = [f for f in pts.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("permno", T.LongType()), T.StructField("cluster", T.IntegerType())])
     labels = (
@@ -368,7 +370,7 @@ def reduce_and_cluster(
         .mapInPandas(_solve_sorted_groups(keys, max_iter, tol, reduce_dims=dims), schema)
     )
     if largest > KMEANS_TASK_MAX_POINTS:
-        large = pts.join(sizes.filter(F.col("n") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
+        large = pts.join(sizes.filter(F.col("key_points") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
         params = large.select(*keys, "v", "k").distinct()
         fit = pca_fit(large, dims, keys).join(params, keys)
         scored = pca_scores(large, fit, "v", keys).filter(F.col("scores").isNotNull()).join(params, keys)

@@ -30,7 +30,9 @@ def complete_history(lookback: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     Returns ``keys..., buy_date, permno, rows, priced, momentum, mean_ret, mask``
     where ``momentum`` is the gross return ``prod(1 + ret)`` over non-null
     returns (1 when all are null), ``mean_ret`` the mean non-null return and
-    ``mask`` has bit ``lag - 1`` set where the return is non-null.
+    ``mask`` has bit ``lag - 1`` set where the return is non-null; ``rets``
+    holds the lookback returns by lag (at most the lookback depth, so the
+    array is bounded).
     """
     agg = lookback.groupBy(*keys, "buy_date", "permno").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -39,7 +41,9 @@ def complete_history(lookback: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         F.avg("ret").alias("mean_ret"),
         F.sum(F.when(F.col("ret").isNotNull(), F.expr("shiftleft(cast(1 as bigint), lag - 1)"))).alias("mask"),
         F.max("depth").alias("depth"),
+        F.array_sort(F.collect_list(F.struct("lag", "ret"))).alias("lb"),
     )
+    agg = agg.withColumn("rets", F.transform("lb", lambda s: s["ret"])).drop("lb")
     return agg.filter(F.col("rows") == F.col("depth")).drop("depth").withColumn(
         "mask", F.coalesce(F.col("mask"), F.lit(0).cast("long"))
     )

@@ -20,8 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitfolio.functions.stats import safe_div
 
@@ -210,3 +213,136 @@ def momentum_selection(
     ranked = rank_in_cluster(elig, cluster, keys)
     depths = greedy_depth(depth_sharpe(ranked, lookback, keys), keys)
     return depths, depth_weights(ranked, depths, cluster, keys)
+
+
+# Largest number of ranked assets of one buy date whose greedy depth is found
+# inside a single task; larger buy dates use the aggregate plan above.
+GREEDY_TASK_MAX_ASSETS = 100_000
+
+
+def _greedy_sorted_groups(keys: list[str]):
+    """Stream key-sorted ranked assets and walk each key's greedy depth in NumPy.
+
+    Uses the same mask-class sums as :func:`depth_sharpe`, updated one depth
+    at a time, and stops at the first depth that does not improve, so a key
+    costs only the depths actually visited.  Nested so it ships by value.
+    """
+
+    def round10(v):
+        return None if v is None else float(np.floor(v * 1e10 + 0.5) / 1e10)
+
+    def walk(g: pd.DataFrame):
+        ranks = g["rank"].to_numpy()
+        rets = np.array([[np.nan if r is None else r for r in row] for row in g["rets"]], dtype=float)
+        present = ~np.isnan(rets)
+        x = np.where(present, rets, 0.0)
+        counts = present.sum(axis=1)
+        means = np.where(counts > 0, x.sum(axis=1) / np.maximum(counts, 1), np.nan)
+        codes, cls = np.unique(present, axis=0, return_inverse=True)
+        cls = cls.reshape(-1)
+        shared = codes[:, None, :] & codes[None, :, :]
+        c = shared.sum(axis=2).astype(float)
+        top = int(ranks.max())
+        totals = np.zeros((len(codes), rets.shape[1]))
+        seen = np.zeros(len(codes), dtype=bool)
+        state = {"n": 0, "sm": 0.0, "cm": 0, "bad": False}
+
+        def add(d):
+            sel = ranks == d
+            np.add.at(totals, cls[sel], x[sel])
+            seen[cls[sel]] = True
+            state["n"] += int(sel.sum())
+            m = means[sel]
+            state["sm"] += float(np.nansum(m))
+            state["cm"] += int((~np.isnan(m)).sum())
+            state["bad"] = state["bad"] or bool((counts[sel] < 2).any())
+
+        def sharpe():
+            if state["bad"] or state["cm"] == 0:
+                return None
+            idx = np.flatnonzero(seen)
+            cc = c[np.ix_(idx, idx)]
+            if (cc < 2).any():
+                return None
+            t = totals[idx]
+            sh = shared[np.ix_(idx, idx)]
+            sab = np.einsum("at,bt,abt->ab", t, t, sh)
+            sa = np.einsum("at,abt->ab", t, sh)
+            sb = np.einsum("bt,abt->ab", t, sh)
+            q = float(((sab - sa * sb / cc) / (cc - 1)).sum())
+            if not q > 0:
+                return None
+            return (state["sm"] / state["cm"]) / (np.sqrt(q) / state["n"])
+
+        add(1)
+        depth, best, assets = 1, sharpe(), state["n"]
+        while depth < top:
+            add(depth + 1)
+            nxt = sharpe()
+            if best is None or nxt is None or not round10(nxt) > round10(best):
+                break
+            depth, best, assets = depth + 1, nxt, state["n"]
+        return depth, assets, best
+
+    def solve(batches):
+        buf: list[pd.DataFrame] = []
+        cur = None
+        done: set = set()
+
+        def flush():
+            g = pd.concat(buf, ignore_index=True)
+            depth, assets, sh = walk(g)
+            row = {k: g[k].iloc[0] for k in keys}
+            row.update(depth=depth, assets=assets, sharpe=sh)
+            return pd.DataFrame([row], columns=[*keys, "depth", "assets", "sharpe"])
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            kv = list(zip(*[pdf[k] for k in keys]))
+            starts = [0] + [i for i in range(1, len(kv)) if kv[i] != kv[i - 1]] + [len(kv)]
+            for a, b in zip(starts[:-1], starts[1:]):
+                key = kv[a]
+                if cur is not None and key != cur:
+                    yield flush()
+                    buf = []
+                    done.add(cur)
+                if key in done:
+                    raise RuntimeError("ranked assets must arrive sorted by key")
+                cur = key
+                buf.append(pdf.iloc[a:b])
+        if buf:
+            yield flush()
+
+    return solve
+
+
+def greedy_depth_of(ranked: DataFrame, lookback: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Greedy depth per buy date: ``keys..., buy_date, depth, assets, sharpe``.
+
+    Buy dates with at most :data:`GREEDY_TASK_MAX_ASSETS` ranked assets are
+    walked inside one task from the assets' ``rets`` arrays; larger ones use
+    :func:`depth_sharpe` and :func:`greedy_depth`.  Both apply the same rules.
+    One small job finds the largest buy date, so the aggregate plan is only
+    built when some buy date needs it; ``ranked`` should be persisted.
+    """
+    k = [*keys, "buy_date"]
+    sizes = ranked.groupBy(*k).agg(F.count(F.lit(1)).alias("key_assets"))
+    small_keys = sizes.filter(F.col("key_assets") <= GREEDY_TASK_MAX_ASSETS).select(*k)
+    large_keys = sizes.filter(F.col("key_assets") > GREEDY_TASK_MAX_ASSETS).select(*k)
+    small = ranked.select(*k, "permno", "rank", "rets").join(small_keys, k, "left_semi")
+    key_fields = [f for f in ranked.schema.fields if f.name in k]
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("depth", T.IntegerType()),
+            T.StructField("assets", T.LongType()),
+            T.StructField("sharpe", T.DoubleType()),
+        ]
+    )
+    walked = small.repartition(*k).sortWithinPartitions(*k, "rank", "permno").mapInPandas(_greedy_sorted_groups(k), schema)
+    largest = sizes.agg(F.max("key_assets")).first()[0] or 0
+    if largest <= GREEDY_TASK_MAX_ASSETS:
+        return walked
+    big = ranked.join(large_keys, k, "left_semi")
+    return walked.unionByName(greedy_depth(depth_sharpe(big, lookback, keys), keys))

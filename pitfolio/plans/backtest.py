@@ -147,10 +147,10 @@ def momentum_plan(
     ``clusters(elig)`` may instead return ``keys..., buy_date, permno, cluster``
     for the eligible assets (assets it leaves out are not selected).
     Returns the intermediate tables by name: ``elig``, ``lookback``,
-    ``ranked``, ``sharpes``, ``depths`` and ``weights``.
+    ``ranked``, ``depths`` and ``weights``.
     """
     from pitfolio.operators.pit import complete_history, complete_ratio_history, lookback_join, match_universe
-    from pitfolio.operators.selection import depth_sharpe, depth_weights, greedy_depth, rank_in_cluster
+    from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
 
     pmap = date_map(panel, buys, n_prices, keys, key_bound=key_bound)
     rmap = date_map(panel, buys, n_ratios, keys, key_bound=key_bound)
@@ -163,10 +163,9 @@ def momentum_plan(
         elig = elig.join(labels, [*keys, "buy_date", "permno"])
         cluster = "cluster"
     ranked = rank_in_cluster(elig, cluster, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    sharpes = depth_sharpe(ranked, lookback, keys)
-    depths = greedy_depth(sharpes, keys)
+    depths = greedy_depth_of(ranked, lookback, keys)
     weights = depth_weights(ranked, depths, cluster, keys)
-    return {"elig": elig, "lookback": lookback, "ranked": ranked, "sharpes": sharpes, "depths": depths, "weights": weights}
+    return {"elig": elig, "lookback": lookback, "ranked": ranked, "depths": depths, "weights": weights}
 
 
 def sector_momentum_returns(panel: Panel, n_prices: int = 3, n_ratios: int = 1, frequency: int = 1) -> DataFrame:
@@ -180,10 +179,10 @@ def sector_momentum_returns(panel: Panel, n_prices: int = 3, n_ratios: int = 1,
 
 def sector_momentum_rule(elig: DataFrame, prices_seen: DataFrame, ratios_seen: DataFrame) -> DataFrame:
     """Allocation rule: sector momentum leaders to the greedy depth, from the snapshot alone."""
-    from pitfolio.operators.selection import depth_sharpe, depth_weights, greedy_depth, rank_in_cluster
+    from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
 
     ranked = rank_in_cluster(elig, "sic2")
-    depths = greedy_depth(depth_sharpe(ranked, prices_seen))
+    depths = greedy_depth_of(ranked, prices_seen)
     return depth_weights(ranked, depths, "sic2")
 
 

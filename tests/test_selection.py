@@ -86,3 +86,37 @@ def test_momentum_skips_nulls_and_minus_one_gives_zero(spark):
     lb, elig = _lookback(spark, {1: [None, None, None], 2: [-1.0, 0.5, 0.5]})
     m = {r.permno: (r.momentum, r.priced) for r in elig.collect()}
     assert m[1] == (1.0, 0) and m[2][0] == 0.0
+
+
+def test_greedy_walk_in_task_equals_aggregate_plan(spark, monkeypatch):
+    from pitfolio.operators import selection as se
+
+    rnd = random.Random(21)
+    rows = []
+    for b in range(40):
+        buy = datetime.date(2000 + b // 12, b % 12 + 1, 28)
+        for p in range(1, rnd.randint(3, 25)):
+            for lag in (1, 2, 3):
+                r = None if rnd.random() < 0.06 else round(rnd.uniform(-0.1, 0.12), 4)
+                rows.append((buy, p, datetime.date(1999, lag, 28), lag, 3, r))
+    lb = spark.createDataFrame(rows, "buy_date date, permno long, date date, lag int, depth int, ret double")
+    elig = complete_history(lb).withColumn("sic2", (F.col("permno") % 4).cast("int"))
+    ranked = rank_in_cluster(elig).checkpoint()
+    task = {r.buy_date: (r.depth, r.assets, r.sharpe) for r in se.greedy_depth_of(ranked, lb).collect()}
+    monkeypatch.setattr(se, "GREEDY_TASK_MAX_ASSETS", 0)
+    plan = {r.buy_date: (r.depth, r.assets, r.sharpe) for r in se.greedy_depth_of(ranked, lb).collect()}
+    assert task.keys() == plan.keys() and len(task) == 40
+    for key in task:
+        (d1, a1, s1), (d2, a2, s2) = task[key], plan[key]
+        assert (d1, a1) == (d2, a2), key
+        assert (s1 is None) == (s2 is None) and (s1 is None or s1 == pytest.approx(s2, rel=1e-9)), key
+
+
+def test_greedy_walk_fixture(spark):
+    from pitfolio.operators.selection import greedy_depth_of
+
+    rets = {1: [0.20, 0.00, 0.10], 2: [0.00, 0.10, 0.05], 3: [0.09, -0.03, 0.03], 4: [-0.05, 0.07, 0.01]}
+    lb, elig = _lookback(spark, rets)
+    ranked = rank_in_cluster(elig)
+    (row,) = greedy_depth_of(ranked, lb).collect()
+    assert (row.depth, row.assets) == (2, 2) and row.sharpe == pytest.approx(3.0)
