@@ -157,7 +157,11 @@ def late_row_report(raw_prices: DataFrame, late_days: int = 31) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatioProfile:
-    """Null counts of the ratio columns over all valid-date raw rows, before any cutoff."""
+    """Null counts of the ratio columns over all valid-date raw rows, before any cutoff.
+
+    ``months`` is the span of the valid dates in months: an upper bound on
+    the calendar length, used to size calendar-derived tables.
+    """
 
     rows: int
     nulls: dict[str, int]
@@ -194,9 +198,10 @@ def profile_ratios(raw_ratios: DataFrame) -> RatioProfile:
     """Run the one profiling pass that fixes the ratio columns (collects one small row)."""
     dated = dated_ratio_rows(raw_ratios)
     cols = [c for c in dated.columns if c not in ("permno", "date")]
+    span = F.months_between(F.max("date"), F.min("date")).cast("long") + 1
     row = dated.agg(
         F.count(F.lit(1)).alias("__rows"),
-        F.count_distinct("date").alias("__months"),
+        F.coalesce(span, F.lit(0).cast("long")).alias("__months"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in cols],
     ).first()
     return RatioProfile(rows=int(row["__rows"]), nulls={c: int(row[c]) for c in cols}, months=int(row["__months"]))

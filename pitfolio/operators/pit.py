@@ -65,6 +65,43 @@ def match_universe(price_hist: DataFrame, ratio_hist: DataFrame, keys: Sequence[
     return price_hist.join(ratio_hist, [*keys, "buy_date", "permno"], "inner")
 
 
+def eligible_from_lookbacks(price_lb: DataFrame, ratio_lb: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Assets complete on both sides, from one grouped pass over both lookbacks.
+
+    Same result as :func:`match_universe` of :func:`complete_history` and
+    :func:`complete_ratio_history`, with one shuffle instead of two
+    aggregates and a join.
+    """
+    p = price_lb.select(
+        *keys, "buy_date", "permno", "lag", "depth", "ret",
+        F.lit(None).cast("int").alias("sic2"), F.lit(None).cast("date").alias("rdate"), F.lit(True).alias("is_price"),
+    )
+    r = ratio_lb.select(
+        *keys, "buy_date", "permno", "lag", "depth", F.lit(None).cast("double").alias("ret"),
+        F.col("sic2").cast("int").alias("sic2"), F.col("date").alias("rdate"), F.lit(False).alias("is_price"),
+    )
+    isp = F.col("is_price")
+    bit = F.expr("shiftleft(cast(1 as bigint), lag - 1)")
+    agg = p.unionByName(r).groupBy(*keys, "buy_date", "permno").agg(
+        F.count_if(isp).alias("rows"),
+        F.count(F.when(isp, F.col("ret"))).alias("priced"),
+        F.coalesce(F.product(F.when(isp, F.col("ret") + 1)), F.lit(1.0)).alias("momentum"),
+        F.avg(F.when(isp, F.col("ret"))).alias("mean_ret"),
+        F.coalesce(F.sum(F.when(isp & F.col("ret").isNotNull(), bit)), F.lit(0).cast("long")).alias("mask"),
+        F.max(F.when(isp, F.col("depth"))).alias("p_depth"),
+        F.array_sort(F.collect_list(F.when(isp, F.struct("lag", "ret")))).alias("lb"),
+        F.count_if(~isp).alias("ratio_rows"),
+        F.max(F.when(~isp, F.col("depth"))).alias("r_depth"),
+        F.max_by(F.when(~isp, F.col("sic2")), F.when(~isp, F.col("rdate"))).alias("sic2"),
+        F.max(F.when(~isp, F.col("rdate"))).alias("ratio_date"),
+    )
+    ok = (F.col("rows") == F.col("p_depth")) & (F.col("ratio_rows") == F.col("r_depth"))
+    return agg.filter(ok).select(
+        *keys, "buy_date", "permno", "rows", "priced", "momentum", "mean_ret", "mask",
+        F.transform("lb", lambda s: s["ret"]).alias("rets"), "sic2", "ratio_date",
+    )
+
+
 def universe(
     prices: DataFrame,
     ratios: DataFrame,
@@ -74,11 +111,11 @@ def universe(
 ) -> DataFrame:
     """Eligible assets per buy date with their lookback statistics and sector.
 
-    Columns: ``keys..., buy_date, permno, rows, priced, momentum, mask, sic2, ratio_date``.
+    Columns: ``keys..., buy_date, permno, rows, priced, momentum, mean_ret,
+    mask, rets, sic2, ratio_date``.
     """
-    price_hist = complete_history(lookback_join(prices, price_map), keys)
     ratio_lb = ratios.select("permno", "date", "sic2").join(ratio_map, "date")
-    return match_universe(price_hist, complete_ratio_history(ratio_lb, keys), keys)
+    return eligible_from_lookbacks(lookback_join(prices, price_map), ratio_lb, keys)
 
 
 def snapshot_prices(prices: DataFrame, price_map: DataFrame, elig: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -149,14 +149,14 @@ def momentum_plan(
     Returns the intermediate tables by name: ``elig``, ``lookback``,
     ``ranked``, ``depths`` and ``weights``.
     """
-    from pitfolio.operators.pit import complete_history, complete_ratio_history, lookback_join, match_universe
+    from pitfolio.operators.pit import eligible_from_lookbacks, lookback_join
     from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
 
     pmap = date_map(panel, buys, n_prices, keys, key_bound=key_bound)
     rmap = date_map(panel, buys, n_ratios, keys, key_bound=key_bound)
     lookback = lookback_join(panel.prices, pmap).persist(StorageLevel.MEMORY_AND_DISK)
     ratio_lb = panel.ratios.select("permno", "date", "sic2").join(rmap, "date")
-    elig = match_universe(complete_history(lookback, keys), complete_ratio_history(ratio_lb, keys), keys)
+    elig = eligible_from_lookbacks(lookback, ratio_lb, keys)
     cluster = "sic2"
     if clusters is not None:
         labels = clusters(elig).select(*keys, "buy_date", "permno", "cluster")
