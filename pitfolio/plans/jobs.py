@@ -252,9 +252,18 @@ def market_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_mean(load_panel(spark, data_dir).prices).select("date", "market_ret", "assets")
 
 
+def baseline_returns(panel: Panel) -> DataFrame:
+    """The baseline backtest of ``panel``, built once per panel and persisted (reports reuse it)."""
+    if "baseline" not in panel.memo:
+        from pyspark import StorageLevel
+
+        panel.memo["baseline"] = backtest.equal_weight_returns(panel).persist(StorageLevel.MEMORY_AND_DISK)
+    return panel.memo["baseline"]
+
+
 def baseline_series(panel: Panel) -> DataFrame:
     """``series, date, ret`` for the baseline strategy ('strategy') and the market ('market')."""
-    strat = backtest.equal_weight_returns(panel).select(F.lit("strategy").alias("series"), "date", "ret")
+    strat = baseline_returns(panel).select(F.lit("strategy").alias("series"), "date", "ret")
     market = market_mean(panel.prices).select(F.lit("market").alias("series"), "date", F.col("market_ret").alias("ret"))
     return strat.unionByName(market)
 
@@ -281,7 +290,7 @@ def return_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _beta(panel: Panel) -> DataFrame:
-    strat = backtest.equal_weight_returns(panel).select("date", "ret")
+    strat = baseline_returns(panel).select("date", "ret")
     return metrics.market_beta(strat, market_mean(panel.prices))
 
 
@@ -314,7 +323,7 @@ def benchmark_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     panel = load_panel(spark, data_dir)
-    strat = backtest.equal_weight_returns(panel).select("date", F.col("ret").alias("strategy_ret"), F.col("wealth").alias("strategy_wealth"))
+    strat = baseline_returns(panel).select("date", F.col("ret").alias("strategy_ret"), F.col("wealth").alias("strategy_wealth"))
     market = market_mean(panel.prices).select("date", "market_ret")
     j = strat.join(market, "date", "left")
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -32,6 +32,7 @@ class Panel:
     max_time: str | None = cleaning.DEFAULT_MAX_TIME
     max_na: int = cleaning.DEFAULT_MAX_NA
     _profile: cleaning.RatioProfile | None = field(default=None, repr=False)
+    memo: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def raw_prices(self) -> DataFrame:
