@@ -68,12 +68,20 @@ TRIALS_SCHEMA = T.StructType(
 )
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
+# Timestamp text in the vendor's tab-separated files.
+TSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None, null_value: str = ""
+) -> DataFrame:
     """Read one table with a declared schema.
 
     ``fmt`` is ``"parquet"`` or ``"tsv"`` (headed, tab-separated text, the
     vendor's delivery format); by default it follows the file suffix.
     Text is read without trimming or recasing, so values arrive as delivered.
+    In text files ``null_value`` marks a missing value (by default an empty
+    field); a quoted empty field is an empty string.
     """
     if fmt is None:
         fmt = "tsv" if path.rstrip("/").endswith((".csv", ".tsv", ".txt")) else "parquet"
@@ -87,17 +95,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", None)
+            .option("nullValue", null_value)
             .option("emptyValue", "")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .option("timestampNTZFormat", TSV_TIMESTAMP_FORMAT)
             .csv(path)
         )
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def read_raw_prices(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_raw_prices(spark: SparkSession, path: str, fmt: str | None = None, null_value: str = "") -> DataFrame:
     """Raw monthly returns, one row per delivered row (repeats and restatements included)."""
-    return read_table(spark, path, RAW_PRICES_SCHEMA, fmt)
+    return read_table(spark, path, RAW_PRICES_SCHEMA, fmt, null_value)
 
 
 def read_raw_ratios(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
