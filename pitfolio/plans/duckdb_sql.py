@@ -281,6 +281,86 @@ FROM allseries GROUP BY series, year(date)
 UNION ALL
 SELECT series, NULL, coalesce(product(1 + ret), 1) - 1, count(ret) FROM allseries GROUP BY series"""
 
+
+WEIGHT_VALIDATION_SQL = _with() + """
+, raw AS (SELECT strategy, buy_date, count(*) AS rows, count(*) FILTER (WHERE weight IS NULL) AS null_weights
+          FROM target_weights GROUP BY ALL),
+dist AS (SELECT strategy, buy_date, count(*) AS distinct_rows, coalesce(sum(weight), 0) AS weight_sum,
+                count(*) FILTER (WHERE weight < 0) AS negative
+         FROM (SELECT DISTINCT * FROM target_weights) GROUP BY ALL),
+ids AS (SELECT DISTINCT strategy, buy_date, permno FROM target_weights),
+known AS (SELECT DISTINCT permno FROM clean_prices),
+flags AS (SELECT i.strategy, i.buy_date, count(*) FILTER (WHERE k.permno IS NULL) AS unknown_ids,
+                 count(*) FILTER (WHERE p.permno IS NULL) AS unpriced_next
+          FROM ids i LEFT JOIN known k ON k.permno = i.permno
+          LEFT JOIN clean_prices p ON p.permno = i.permno AND p.date = CAST(last_day(i.buy_date + INTERVAL 1 MONTH) AS DATE)
+          GROUP BY ALL)
+SELECT strategy, buy_date, rows, rows - distinct_rows AS repeated_rows, null_weights, weight_sum, negative,
+       unknown_ids, unpriced_next,
+       (null_weights = 0 AND rows - distinct_rows = 0 AND unknown_ids = 0 AND abs(weight_sum - 1) <= 1e-6) AS valid
+FROM raw JOIN dist USING (strategy, buy_date) JOIN flags USING (strategy, buy_date)"""
+_DECILES = """
+deciles AS (
+  SELECT e.buy_date, CAST(ntile(10) OVER (PARTITION BY e.buy_date ORDER BY round(e.momentum, 10), e.permno) AS INTEGER) AS decile,
+         e.momentum, p.ret AS next_ret
+  FROM elig e JOIN periods pr USING (buy_date)
+  LEFT JOIN clean_prices p ON p.permno = e.permno AND p.date = pr.sell_date),
+dec AS (SELECT buy_date, decile, count(*) AS assets, avg(momentum) AS mean_momentum, avg(next_ret) AS mean_ret
+        FROM deciles GROUP BY ALL)"""
+MOMENTUM_DECILES_SQL = _with(_schedule(3, 1, 1), _DECILES) + "\nSELECT * FROM dec"
+LONG_SHORT_SPREAD_SQL = _with(_schedule(3, 1, 1), _DECILES) + """
+, s AS (SELECT h.buy_date, h.mean_ret - l.mean_ret AS spread FROM dec h JOIN dec l USING (buy_date)
+        WHERE h.decile = 10 AND l.decile = 1 AND h.mean_ret IS NOT NULL AND l.mean_ret IS NOT NULL)
+SELECT buy_date, spread, product(1 + spread) OVER (ORDER BY buy_date ROWS UNBOUNDED PRECEDING) AS wealth FROM s"""
+_LONG = "long AS (UNPIVOT (SELECT permno, date, " + ", ".join(RATIO_COLUMNS) + " FROM clean_ratios) ON " + ", ".join(RATIO_COLUMNS) + " INTO NAME feature VALUE value)"
+RATIO_ZSCORES_SQL = _with(_LONG) + """
+SELECT permno, date, feature, value,
+       CASE WHEN count(value) OVER w >= 2 AND stddev_samp(value) OVER w <> 0
+            THEN (value - avg(value) OVER w) / stddev_samp(value) OVER w END AS z
+FROM long WINDOW w AS (PARTITION BY date, feature)"""
+RATIO_RETURN_CORRELATION_SQL = _with(_LONG) + """
+, pairs AS (SELECT l.date, l.feature, l.value, p.ret AS next_ret FROM long l
+            JOIN clean_prices p ON p.permno = l.permno AND p.date = CAST(last_day(l.date + INTERVAL 1 MONTH) AS DATE)
+            WHERE p.ret IS NOT NULL),
+agg AS (SELECT date, feature, count(*) AS pairs, corr(value, next_ret) AS c, var_samp(value) AS vx, var_samp(next_ret) AS vy
+        FROM pairs GROUP BY ALL)
+SELECT k.date, k.feature, coalesce(a.pairs, 0) AS pairs,
+       CASE WHEN a.pairs >= 3 AND a.vx > 0 AND a.vy > 0 THEN a.c END AS ic
+FROM (SELECT DISTINCT date, feature FROM long) k LEFT JOIN agg a USING (date, feature)"""
+ROLLING_ASSET_BETA_SQL = _with() + """
+, rows AS (SELECT p.permno, p.date, p.ret, m.market_ret, year(p.date) * 12 + month(p.date) AS mnum,
+                  (p.ret IS NOT NULL AND m.market_ret IS NOT NULL) AS has_both
+           FROM clean_prices p LEFT JOIN market m USING (date)),
+w AS (SELECT permno, date,
+             count(*) FILTER (WHERE has_both) OVER win AS pairs,
+             covar_samp(CASE WHEN has_both THEN ret END, CASE WHEN has_both THEN market_ret END) OVER win AS cov,
+             var_samp(CASE WHEN has_both THEN market_ret END) OVER win AS var
+      FROM rows WINDOW win AS (PARTITION BY permno ORDER BY mnum RANGE BETWEEN 35 PRECEDING AND CURRENT ROW))
+SELECT permno, date, pairs, CASE WHEN pairs >= 24 AND var <> 0 THEN cov / var END AS beta FROM w"""
+_PAIRS = """
+sel AS (SELECT buy_date, permno, sic2, momentum FROM (
+          SELECT *, row_number() OVER (PARTITION BY buy_date, sic2 ORDER BY round(momentum, 10) DESC, permno) AS rk
+          FROM elig WHERE sic2 IS NOT NULL) WHERE rk <= 2),
+r AS (SELECT l.buy_date, l.permno, l.date, l.ret FROM price_lb l JOIN sel USING (buy_date, permno) WHERE l.ret IS NOT NULL),
+pairs AS (SELECT a.buy_date, a.permno AS permno_a, b.permno AS permno_b FROM sel a JOIN sel b
+          ON a.buy_date = b.buy_date AND a.permno <= b.permno),
+st AS (SELECT x.buy_date, x.permno AS permno_a, y.permno AS permno_b, count(*) AS shared, covar_samp(x.ret, y.ret) AS cov
+       FROM r x JOIN r y ON x.buy_date = y.buy_date AND x.date = y.date AND x.permno <= y.permno GROUP BY ALL),
+cov AS (SELECT p.buy_date, p.permno_a, p.permno_b, coalesce(st.shared, 0) AS shared,
+               CASE WHEN st.shared >= 2 THEN st.cov END AS cov
+        FROM pairs p LEFT JOIN st USING (buy_date, permno_a, permno_b))"""
+RETURN_COVARIANCE_SQL = _with(_schedule(3, 1, 1), _PAIRS) + "\nSELECT * FROM cov"
+PORTFOLIO_SHARPE_SQL = _with(_schedule(3, 1, 1), _PAIRS) + """
+, tot AS (SELECT buy_date, sum(CASE WHEN permno_a = permno_b THEN cov ELSE 2 * cov END) AS q,
+                 bool_or(cov IS NULL) AS any_null FROM cov GROUP BY buy_date),
+mn AS (SELECT s.buy_date, count(*) AS assets, avg(a.mean_ret) AS mean FROM sel s
+       JOIN (SELECT buy_date, permno, avg(ret) AS mean_ret FROM price_lb GROUP BY ALL) a USING (buy_date, permno)
+       GROUP BY s.buy_date)
+SELECT mn.buy_date, assets, mean,
+       CASE WHEN NOT any_null AND q > 0 THEN sqrt(q) / assets END AS vol,
+       CASE WHEN NOT any_null AND q > 0 THEN mean / (sqrt(q) / assets) END AS sharpe
+FROM mn JOIN tot USING (buy_date)"""
+
 # Jobs stated by the SQL above, by job name.
 SQL_BY_JOB = {
     "month_end_dates": MONTH_END_DATES_SQL,
@@ -324,4 +404,12 @@ SQL_BY_JOB = {
     "portfolio_turnover": PORTFOLIO_TURNOVER_SQL,
     "asof_ratio_join": ASOF_RATIO_JOIN_SQL,
     "yearly_returns": YEARLY_RETURNS_SQL,
+    "weight_validation": WEIGHT_VALIDATION_SQL,
+    "momentum_deciles": MOMENTUM_DECILES_SQL,
+    "long_short_spread": LONG_SHORT_SPREAD_SQL,
+    "ratio_zscores": RATIO_ZSCORES_SQL,
+    "ratio_return_correlation": RATIO_RETURN_CORRELATION_SQL,
+    "rolling_asset_beta": ROLLING_ASSET_BETA_SQL,
+    "return_covariance": RETURN_COVARIANCE_SQL,
+    "portfolio_sharpe": PORTFOLIO_SHARPE_SQL,
 }
