@@ -76,7 +76,12 @@ def holdings_count(target: DataFrame) -> DataFrame:
 
 
 def weight_validation(target: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per strategy and date: repeated rows, null weights, total, shorts, unknown and unpriced ids."""
+    """Per strategy and date: repeated rows, null weights, total, shorts, unknown and unpriced ids.
+
+    The total counts as 1 when it is within 1e-6 of 1; the deviation is
+    rounded to 9 places first, so summation order cannot flip a total that
+    sits on the boundary.
+    """
     raw = target.groupBy("strategy", "buy_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("weight").isNull()).alias("null_weights"),
@@ -105,7 +110,7 @@ def weight_validation(target: DataFrame, prices: DataFrame) -> DataFrame:
         (F.col("null_weights") == 0)
         & (F.col("repeated_rows") == 0)
         & (F.col("unknown_ids") == 0)
-        & (F.abs(F.col("weight_sum") - 1) <= 1e-6)
+        & (F.round(F.abs(F.col("weight_sum") - 1), 9) <= 1e-6)
     )
     out = out.withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
     return out.select(

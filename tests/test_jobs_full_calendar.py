@@ -17,6 +17,12 @@ NAMES = [
     "rolling_sharpe",
     "drawdown_curves",
     "clean_ratios",
+    "momentum_deciles",
+    "long_short_spread",
+    "portfolio_sharpe",
+    "rolling_asset_beta",
+    "weight_validation",
+    "ratio_return_correlation",
 ]
 
 
