@@ -173,7 +173,7 @@ KMEANS_TASK_MAX_POINTS = 100_000
 
 
 def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float, reduce_dims: int | None = None):
-    """Stream key-sorted points and solve each key's k-means when its rows are complete.
+    """Solve one key's k-means (optionally after PCA) in NumPy; applied per group of a bounded key.
 
     With ``reduce_dims``, each key's ``features`` are first reduced by PCA to
     the share in column ``v`` (as :func:`pca_fit` and :func:`pca_scores`
@@ -225,41 +225,17 @@ def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float, reduce_dims
         rank = {j: r for r, j in enumerate(sorted(firsts, key=firsts.get))}
         return np.array([rank[j] for j in lab], dtype=np.int32)
 
-    def solve(batches):
-        buf: list[pd.DataFrame] = []
-        cur = None
-        done: set = set()
-
-        def flush():
-            g = pd.concat(buf, ignore_index=True)
-            if reduce_dims is not None:
-                x = _reduce(np.vstack(g["features"].to_numpy()), float(g["v"].iloc[0]))
-                if x is None:
-                    return g[keys + ["permno"]].iloc[0:0].assign(cluster=np.array([], dtype=np.int32))
-            else:
-                x = np.vstack(g["x"].to_numpy())
-            lab = _lloyd_numpy(g["permno"].to_numpy(), x, int(g["k"].iloc[0]), max_iter, tol)
-            out = g[keys + ["permno"]].copy()
-            out["cluster"] = lab
-            return out
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            kv = list(zip(*[pdf[c] for c in keys]))
-            starts = [0] + [i for i in range(1, len(kv)) if kv[i] != kv[i - 1]] + [len(kv)]
-            for a, b in zip(starts[:-1], starts[1:]):
-                key = kv[a]
-                if cur is not None and key != cur:
-                    yield flush()
-                    buf = []
-                    done.add(cur)
-                if key in done:
-                    raise RuntimeError("points must arrive sorted by key")
-                cur = key
-                buf.append(pdf.iloc[a:b])
-        if buf:
-            yield flush()
+    def solve(g: pd.DataFrame) -> pd.DataFrame:
+        g = g.sort_values("permno", kind="mergesort").reset_index(drop=True)
+        if reduce_dims is not None:
+            x = _reduce(np.vstack(g["features"].to_numpy()), float(g["v"].iloc[0]))
+            if x is None:
+                return g[keys + ["permno"]].iloc[0:0].assign(cluster=np.array([], dtype=np.int32))
+        else:
+            x = np.vstack(g["x"].to_numpy())
+        out = g[keys + ["permno"]].copy()
+        out["cluster"] = _lloyd_numpy(g["permno"].to_numpy(), x, int(g["k"].iloc[0]), max_iter, tol)
+        return out
 
     return solve
 
@@ -286,8 +262,8 @@ def kmeans(
     reorder points.
 
     Keys with at most :data:`KMEANS_TASK_MAX_POINTS` points are solved whole
-    inside one task (points streamed in key order, so a task holds one key
-    at a time); larger keys run distributed iterations.
+    as one group (``applyInPandas``, so memory is bounded by that limit);
+    larger keys run distributed iterations.
     """
     keys = list(keys)
     kc = F.lit(k) if isinstance(k, int) else F.col(k)
@@ -298,11 +274,7 @@ def kmeans(
     small = pts.join(small_keys, keys, "left_semi")
     key_fields = [f for f in pts.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("permno", T.LongType()), T.StructField("cluster", T.IntegerType())])
-    labels = (
-        small.repartition(*keys)
-        .sortWithinPartitions(*keys, "permno")
-        .mapInPandas(_solve_sorted_groups(keys, max_iter, tol), schema)
-    )
+    labels = small.groupBy(*keys).applyInPandas(_solve_sorted_groups(keys, max_iter, tol), schema)
     if largest > KMEANS_TASK_MAX_POINTS:
         large = pts.join(sizes.filter(F.col("key_points") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
         labels = labels.unionByName(_kmeans_distributed(large, dims, keys, max_iter, tol))
@@ -350,7 +322,7 @@ def reduce_and_cluster(
     ``points`` has ``keys..., permno, features``; ``variance`` and ``k`` are
     numbers or columns of ``points``.  Keys with at most
     :data:`KMEANS_TASK_MAX_POINTS` points are reduced and clustered whole
-    inside one task (NumPy on a key-sorted stream); larger keys use
+    as one group (NumPy in ``applyInPandas``); larger keys use
     :func:`pca_fit`, :func:`pca_scores` and distributed k-means.  Both
     follow the same rules, so they agree up to floating-point rounding.
     Keys with fewer than two points or no variance get no clusters.
@@ -364,11 +336,7 @@ def reduce_and_cluster(
     small = pts.join(sizes.filter(F.col("key_points") <= KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
     key_fields = [f for f in pts.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("permno", T.LongType()), T.StructField("cluster", T.IntegerType())])
-    labels = (
-        small.repartition(*keys)
-        .sortWithinPartitions(*keys, "permno")
-        .mapInPandas(_solve_sorted_groups(keys, max_iter, tol, reduce_dims=dims), schema)
-    )
+    labels = small.groupBy(*keys).applyInPandas(_solve_sorted_groups(keys, max_iter, tol, reduce_dims=dims), schema)
     if largest > KMEANS_TASK_MAX_POINTS:
         large = pts.join(sizes.filter(F.col("key_points") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
         params = large.select(*keys, "v", "k").distinct()

@@ -221,7 +221,7 @@ GREEDY_TASK_MAX_ASSETS = 100_000
 
 
 def _greedy_sorted_groups(keys: list[str]):
-    """Stream key-sorted ranked assets and walk each key's greedy depth in NumPy.
+    """Walk one buy date's greedy depth in NumPy (used per group of a bounded key).
 
     Uses the same mask-class sums as :func:`depth_sharpe`, updated one depth
     at a time, and stops at the first depth that does not improve, so a key
@@ -284,35 +284,12 @@ def _greedy_sorted_groups(keys: list[str]):
             depth, best, assets = depth + 1, nxt, state["n"]
         return depth, assets, best
 
-    def solve(batches):
-        buf: list[pd.DataFrame] = []
-        cur = None
-        done: set = set()
-
-        def flush():
-            g = pd.concat(buf, ignore_index=True)
-            depth, assets, sh = walk(g)
-            row = {k: g[k].iloc[0] for k in keys}
-            row.update(depth=depth, assets=assets, sharpe=sh)
-            return pd.DataFrame([row], columns=[*keys, "depth", "assets", "sharpe"])
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            kv = list(zip(*[pdf[k] for k in keys]))
-            starts = [0] + [i for i in range(1, len(kv)) if kv[i] != kv[i - 1]] + [len(kv)]
-            for a, b in zip(starts[:-1], starts[1:]):
-                key = kv[a]
-                if cur is not None and key != cur:
-                    yield flush()
-                    buf = []
-                    done.add(cur)
-                if key in done:
-                    raise RuntimeError("ranked assets must arrive sorted by key")
-                cur = key
-                buf.append(pdf.iloc[a:b])
-        if buf:
-            yield flush()
+    def solve(g: pd.DataFrame) -> pd.DataFrame:
+        g = g.sort_values(["rank", "permno"], kind="mergesort").reset_index(drop=True)
+        depth, assets, sh = walk(g)
+        row = {k: g[k].iloc[0] for k in keys}
+        row.update(depth=depth, assets=assets, sharpe=sh)
+        return pd.DataFrame([row], columns=[*keys, "depth", "assets", "sharpe"])
 
     return solve
 
@@ -321,7 +298,8 @@ def greedy_depth_of(ranked: DataFrame, lookback: DataFrame, keys: Sequence[str]
     """Greedy depth per buy date: ``keys..., buy_date, depth, assets, sharpe``.
 
     Buy dates with at most :data:`GREEDY_TASK_MAX_ASSETS` ranked assets are
-    walked inside one task from the assets' ``rets`` arrays; larger ones use
+    walked as one group (``applyInPandas``, bounded by that limit) from the
+    assets' ``rets`` arrays; larger ones use
     :func:`depth_sharpe` and :func:`greedy_depth`.  Both apply the same rules.
     One small job finds the largest buy date, so the aggregate plan is only
     built when some buy date needs it; ``ranked`` should be persisted.
@@ -340,7 +318,7 @@ def greedy_depth_of(ranked: DataFrame, lookback: DataFrame, keys: Sequence[str]
             T.StructField("sharpe", T.DoubleType()),
         ]
     )
-    walked = small.repartition(*k).sortWithinPartitions(*k, "rank", "permno").mapInPandas(_greedy_sorted_groups(k), schema)
+    walked = small.groupBy(*k).applyInPandas(_greedy_sorted_groups(k), schema)
     largest = sizes.agg(F.max("key_assets")).first()[0] or 0
     if largest <= GREEDY_TASK_MAX_ASSETS:
         return walked

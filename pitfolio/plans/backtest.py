@@ -140,23 +140,29 @@ def momentum_plan(
     keys: Sequence[str] = (),
     key_bound: int = 1,
     clusters: Callable[[DataFrame], DataFrame] | None = None,
+    shared: tuple[DataFrame, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Momentum leaders per cluster to the greedy depth, for every buy date (and key) at once.
 
     By default sectors (``sic2`` on the ratio date) are the clusters;
     ``clusters(elig)`` may instead return ``keys..., buy_date, permno, cluster``
     for the eligible assets (assets it leaves out are not selected).
+    ``shared`` may supply ``(elig, lookback)`` computed elsewhere (a sweep
+    derives every lookback's universe from one pass).
     Returns the intermediate tables by name: ``elig``, ``lookback``,
     ``ranked``, ``depths`` and ``weights``.
     """
     from pitfolio.operators.pit import eligible_from_lookbacks, lookback_join
     from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
 
-    pmap = date_map(panel, buys, n_prices, keys, key_bound=key_bound)
-    rmap = date_map(panel, buys, n_ratios, keys, key_bound=key_bound)
-    lookback = lookback_join(panel.prices, pmap).persist(StorageLevel.MEMORY_AND_DISK)
-    ratio_lb = panel.ratios.select("permno", "date", "sic2").join(rmap, "date")
-    elig = eligible_from_lookbacks(lookback, ratio_lb, keys)
+    if shared is not None:
+        elig, lookback = shared
+    else:
+        pmap = date_map(panel, buys, n_prices, keys, key_bound=key_bound)
+        rmap = date_map(panel, buys, n_ratios, keys, key_bound=key_bound)
+        lookback = lookback_join(panel.prices, pmap)
+        ratio_lb = panel.ratios.select("permno", "date", "sic2").join(rmap, "date")
+        elig = eligible_from_lookbacks(lookback, ratio_lb, keys)
     cluster = "sic2"
     if clusters is not None:
         labels = clusters(elig).select(*keys, "buy_date", "permno", "cluster")

@@ -41,6 +41,56 @@ def sharpe_score(returns: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, "months", sharpe.alias("sharpe"))
 
 
+def shared_lookback_universe(panel: Panel, ns: DataFrame, n_min: int, n_max: int) -> tuple[DataFrame, DataFrame]:
+    """Eligible assets for every lookback ``n`` in ``ns`` from one pass over the longest lookback.
+
+    Each (buy date, asset) gathers its returns on the ``n_max`` dates before
+    the buy date once (a bounded array); the universe, momentum and presence
+    mask of a shorter lookback are slices of that array.  Returns
+    ``(elig, lookback)`` keyed by ``n`` as :func:`backtest.momentum_plan` expects.
+    """
+    from pitfolio.operators.calendar import lookback_dates
+
+    buys = panel.calendar.filter(F.col("idx") >= n_min).withColumnRenamed("date", "buy_date")
+    pmap = backtest.bounded_broadcast(lookback_dates(panel.calendar, buys, n_max), panel.months * n_max)
+    rmap = backtest.bounded_broadcast(lookback_dates(panel.calendar, buys, 1), panel.months)
+    rows = panel.prices.select("permno", "date", "ret").join(pmap, "date")
+    ratio_lb = panel.ratios.select("permno", "date", "sic2").join(rmap, "date")
+    per_asset = rows.groupBy("buy_date", "permno").agg(F.array_sort(F.collect_list(F.struct("lag", "ret"))).alias("lb"))
+    ratio_ok = ratio_lb.groupBy("buy_date", "permno").agg(
+        F.max_by("sic2", "date").alias("sic2"), F.max("date").alias("ratio_date")
+    )
+    base = per_asset.join(ratio_ok, ["buy_date", "permno"]).join(buys.select("buy_date", "idx"), "buy_date")
+    keyed = base.select("*", F.explode(F.sequence(F.lit(n_min), F.lit(n_max))).alias("n")).join(ns, "n", "left_semi")
+    keyed = keyed.filter(F.col("idx") >= F.col("n"))
+    window = F.filter("lb", lambda s_: s_["lag"] <= F.col("n"))
+    keyed = keyed.withColumn("w", window).filter(F.size("w") == F.col("n"))
+    rets = F.transform("w", lambda s_: s_["ret"])
+    present = F.filter(rets, lambda x: x.isNotNull())
+    total = F.aggregate(present, F.lit(0.0), lambda a, x: a + x)
+    bit = F.aggregate(
+        F.filter("w", lambda s_: s_["ret"].isNotNull()),
+        F.lit(0).cast("long"),
+        lambda a, s_: a + F.pow(F.lit(2.0), s_["lag"] - 1).cast("long"),
+    )
+    elig = keyed.select(
+        "n", "buy_date", "permno",
+        F.col("n").cast("long").alias("rows"),
+        F.size(present).cast("long").alias("priced"),
+        F.aggregate(present, F.lit(1.0), lambda a, x: a * (x + 1)).alias("momentum"),
+        F.when(F.size(present) > 0, total / F.size(present)).alias("mean_ret"),
+        bit.alias("mask"),
+        rets.alias("rets"),
+        "sic2", "ratio_date",
+    )
+    # Lookback rows keyed by n (row of lag l belongs to every n >= l); only read
+    # when a buy date is too large for the in-task greedy walk.
+    lookback = rows.select(
+        "buy_date", "permno", "date", "lag", "ret", F.explode(F.sequence(F.col("lag"), F.lit(n_max))).alias("n")
+    ).join(ns, "n", "left_semi")
+    return elig, lookback
+
+
 def sector_sweep_returns(panel: Panel, trials: DataFrame) -> DataFrame:
     """Monthly returns ``n, f, date, ret`` of sector momentum for every distinct (n, f) of ``trials``."""
     n_min, n_max, n_count = _trial_bounds(trials)
@@ -49,7 +99,8 @@ def sector_sweep_returns(panel: Panel, trials: DataFrame) -> DataFrame:
     keyed = panel.calendar.select("date", "idx", F.explode(F.sequence(F.lit(n_min), F.lit(n_max))).alias("n"))
     keyed = keyed.join(ns, "n", "left_semi")
     buys_n = rebalance_dates(keyed, "n", 1, 1)
-    plan = backtest.momentum_plan(panel, buys_n, "n", 1, keys=["n"], key_bound=n_count)
+    shared = shared_lookback_universe(panel, ns, n_min, n_max)
+    plan = backtest.momentum_plan(panel, buys_n, "n", 1, keys=["n"], key_bound=n_count, shared=shared)
     buys_nf = rebalance_dates(keyed.join(nf, "n"), "n", 1, "f")
     w = plan["weights"].select("n", "buy_date", "permno", "weight")
     rets = backtest.backtest_returns(panel, w, buys_nf, keys=["n", "f"], weight_keys=["n"])
