@@ -162,9 +162,15 @@ def cluster_parameter_sweep(panel: Panel, trials: DataFrame) -> DataFrame:
     keyed = panel.calendar.select("date", "idx", F.explode(F.sequence(F.lit(n_min), F.lit(n_max))).alias("n"))
     buys = rebalance_dates(keyed.join(t, "n"), "n", 1, "f")
     trial_count = trials.count()
+    # Universes are shared per (n, buy date); each trial takes the rows of its own buy dates.
+    elig_n, lookback_n = shared_lookback_universe(panel, trials.select("n").distinct(), n_min, n_max)
+    tb = buys.select("trial_id", "n", "buy_date")
+    elig = elig_n.join(tb, ["n", "buy_date"]).drop("n")
+    lookback = lookback_n.join(tb, ["n", "buy_date"]).drop("n")
     plan = backtest.momentum_plan(
         panel, buys, "n", 1, keys=["trial_id"], key_bound=trial_count,
         clusters=backtest.kmeans_clusters(panel, "v", "k", keys=["trial_id"], params=t),
+        shared=(elig, lookback),
     )
     w = plan["weights"].select("trial_id", "buy_date", "permno", "weight")
     rets = backtest.backtest_returns(panel, w, buys.select("trial_id", "buy_date", "idx"), keys=["trial_id"])

@@ -100,3 +100,17 @@ def test_keyed_plan_equals_single_plan_per_lookback(spark):
         b = single["depths"].toPandas().sort_values("buy_date").reset_index(drop=True)
         assert len(a) == len(b) > 0
         assert a[["buy_date", "depth", "assets"]].equals(b[["buy_date", "depth", "assets"]])
+
+
+def test_cluster_sweep_rows_equal_single_runs(spark):
+    prices, ratios = _panel_rows(23, months=18, assets=24)
+    trials = [(1, 2, 1, 0.5, 3), (2, 3, 2, 0.9, 2), (3, 2, 3, 0.2, 4)]
+    folder = write_raw(prices, ratios, trials=trials)
+    panel = load_panel(spark, folder)
+    sweep = {r.trial_id: r for r in tuning.cluster_parameter_sweep(panel, panel.trials).collect()}
+    for tid, n, f, v, k in trials:
+        single = backtest.cluster_momentum_returns(panel, n, f, v, k)
+        score = tuning.sharpe_score(single.withColumn("key", F.lit(1)), ["key"]).collect()
+        months = score[0].months if score else 0
+        sharpe = score[0].sharpe if score else None
+        assert (sweep[tid].months, sweep[tid].sharpe) == (months, sharpe), tid
