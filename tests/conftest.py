@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pitfolio.session import local_session  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["raw_prices", "raw_ratios", "target_weights", "trials"]
 
@@ -19,6 +17,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pitfolio.session import local_session
+
     s = local_session(cores=8, shuffle_partitions=8)
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitfolio-test-ckpt-"))
