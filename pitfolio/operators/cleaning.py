@@ -82,6 +82,21 @@ def clean_prices(raw_prices: DataFrame, max_time: str | None = DEFAULT_MAX_TIME)
     return clean if max_time is None else time_cutoff(clean, max_time)
 
 
+def clean_returns(raw_prices: DataFrame, max_time: str | None = DEFAULT_MAX_TIME) -> DataFrame:
+    """``permno, date, ret`` of the clean prices table, reading only the columns the rule needs.
+
+    The winning return depends only on (load time, has a return, return), so
+    this reduces a narrow row per asset-month and lets the scan skip the wide
+    text columns; the ``ret`` equals that of :func:`clean_prices`.
+    """
+    rows = raw_prices.select(
+        "permno", month_end("date").alias("date"), parse_return("ret").alias("ret"), "loaded_at"
+    ).filter(F.col("date").isNotNull())
+    prio = F.struct(F.col("loaded_at"), F.col("ret").isNotNull().alias("has_ret"), F.col("ret"))
+    best = rows.groupBy("permno", "date").agg(F.max(prio).alias("w")).select("permno", "date", F.col("w.ret").alias("ret"))
+    return best if max_time is None else time_cutoff(best, max_time)
+
+
 def merge_price_rows(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
     """Upsert raw rows into a clean prices table under the same winner rule.
 

@@ -115,7 +115,7 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the clean prices table; returns the stored rows."""
     panel = load_panel(spark, data_dir)
-    return _stored(panel.prices, spark, "clean_prices")
+    return _stored(panel.prices_full, spark, "clean_prices")
 
 
 def clean_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def clean_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cleaning job: store clean prices, clean ratios (by year) and the quarantine; report each table."""
     panel = load_panel(spark, data_dir)
-    prices = _stored(panel.prices, spark, "clean_prices")
+    prices = _stored(panel.prices_full, spark, "clean_prices")
     ratios = _stored(panel.ratios.withColumn("year", F.year("date")), spark, "clean_ratios_by_year", ["year"])
     quarantine = _stored(_quarantine(panel), spark, "quarantine")
     q = quarantine.groupBy("source").agg(F.count(F.lit(1)).alias("quarantined"))

@@ -68,8 +68,13 @@ class Panel:
 
     @cached_property
     def prices(self) -> DataFrame:
-        """Clean prices, persisted: every later step of a job reads this one copy."""
-        return cleaning.clean_prices(self.raw_prices, self.max_time).persist(StorageLevel.MEMORY_AND_DISK)
+        """Clean returns ``permno, date, ret``, persisted: every later step of a job reads this one copy."""
+        return cleaning.clean_returns(self.raw_prices, self.max_time).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def prices_full(self) -> DataFrame:
+        """The whole clean prices table (all carried columns), for jobs that publish it."""
+        return cleaning.clean_prices(self.raw_prices, self.max_time)
 
     @cached_property
     def ratios(self) -> DataFrame:
