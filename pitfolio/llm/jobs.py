@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitfolio.llm import exact_dedup, mixing, packing, personal_data, quality, secret_scan, sharding
+from pitfolio.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +52,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(_documents(spark, data_dir)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(_documents(spark, data_dir))
