@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitfolio.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality, secret_scan, sharding
+from pitfolio.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality, repeats, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_dedup.near_duplicates(_documents(spark, data_dir))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that repeat."""
+    kept = repeats.remove_repeats(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
