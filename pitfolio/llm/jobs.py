@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitfolio.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality, repeats, secret_scan, sharding
+from pitfolio.llm import exact_dedup, language, mixing, near_dedup, packing, personal_data, quality, repeats, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,10 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 400 bytes that repeat."""
     kept = repeats.remove_repeats(_documents(spark, data_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model of the labelled documents outside the held-out quarter."""
+    docs = _documents(spark, data_dir)
+    model = language.train(docs.filter(~language.held_out()))
+    return language.predict(docs, model).select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
