@@ -5,7 +5,10 @@ import tempfile
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["raw_prices", "raw_ratios", "target_weights", "trials"]
