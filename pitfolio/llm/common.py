@@ -19,7 +19,9 @@ def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Cuts the lineage, so that later steps neither repeat the work nor depend
-    on the executors that did it.
+    on the executors that did it.  Counts per key are stored before they are joined
+    back to their rows, too: Spark splits a hot key of a join only if both sides
+    come straight from a shuffle, without an aggregate in between.
     """
     path = f"{workspace(df.sparkSession)}/staged/{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -48,11 +48,11 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy(F.col("node").alias("_node")).agg(F.min("root").alias("least"))
-        tied = both.filter("root > node").join(least, F.col("node") == F.col("_node")).select(
+        tied = both.filter("root > node").join(staged(least), F.col("node") == F.col("_node")).select(
             F.col("root").alias("node"), F.least("least", "node").alias("root")
         )
         tied = staged(tied.distinct())
-        least = tied.groupBy(F.col("node").alias("_node")).agg(F.min("root").alias("least"))
+        least = staged(tied.groupBy(F.col("node").alias("_node")).agg(F.min("root").alias("least")))
         down = tied.join(least, F.col("node") == F.col("_node")).select(F.col("root").alias("node"), F.col("least").alias("root"))
         links = staged(down.filter("node <> root").union(least.select("_node", "least")).distinct())
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()

@@ -179,7 +179,7 @@ def near_duplicates(
     )
     bands = staged(_bands(classes))
     leaders = bands.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    pairs = bands.join(leaders, "band").filter("id <> a").select("a", F.col("id").alias("b"))
+    pairs = bands.join(staged(leaders), "band").filter("id <> a").select("a", F.col("id").alias("b"))
     links = similar_pairs(pairs, classes, texts, width, percent)
     more = similar_pairs(open_pairs(bands, components(links)), classes, texts, width, percent)
     roots = components(links.unionByName(more))

@@ -114,6 +114,7 @@ def judge_quality(
     ).select("doc_id", "host", "body", "line.hash", "line.words")
     host_docs = found.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("_docs"))
     common = common_lines(lines, host_docs, line_share, least_docs).select(F.col("host").alias("_host"), F.col("hash").alias("_hash"))
+    common = staged(common)
     every = found.select("doc_id", "host", F.explode("lines").alias("line"))
     taken = (
         every.join(common, (F.col("line.hash") == F.col("_hash")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")

@@ -95,7 +95,7 @@ def scan_secrets(
 
     spans = found.select("doc_id", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
     spans = spans.withColumn("value_hash", F.col("span.value"))
-    judged = spans.join(value_frequency(spans), "value_hash").withColumn("live", F.col("owners") < example_owners)
+    judged = spans.join(staged(value_frequency(spans)), "value_hash").withColumn("live", F.col("owners") < example_owners)
     by_doc = judged.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set(F.when(F.col("live") & (F.col("span.kind") == "opaque"), F.col("span"))).alias("added"),
         F.count_distinct(F.when(F.col("live"), F.col("span"))).alias("n_live"),

@@ -84,7 +84,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, id_col: st
     )
     twice = rows.groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("link")
     start = F.pmod(F.xxhash64("row", F.lit(-1)), F.lit(shards)).cast("int").alias("shard")
-    linked = propagate(staged(rows.join(twice, "link", "left_semi").select("row", "link", start)), quota, rounds)
+    linked = propagate(staged(rows.join(staged(twice), "link", "left_semi").select("row", "link", start)), quota, rounds)
 
     # Linked rows come first in their shard; what exceeds the quota, and all other rows, fill what is left.
     placed = staged(with_positions(linked, "shard", ["link", "row"], "slot"))
