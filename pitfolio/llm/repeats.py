@@ -98,7 +98,7 @@ def _runs(length: int):
 
 
 def _more_than_once(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
+    return staged(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key))
 
 
 def radix_pass(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,7 +113,7 @@ def radix_pass(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     found, unsettled = marked.filter("repeats"), marked.filter("repeats is null").drop("repeats", "whole")
     row = F.struct(*unsettled.columns)
     witnesses = found.groupBy("whole").agg(F.min(row).alias("row")).select("row.*")
-    witnesses = witnesses.join(unsettled.select("core").distinct(), "core", "left_semi")
+    witnesses = staged(witnesses).join(staged(unsettled.select("core").distinct()), "core", "left_semi")
     return found.select("uid", "low", "high"), unsettled.unionByName(witnesses)
 
 
