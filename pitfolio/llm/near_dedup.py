@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ LEAST_AGREEING = 64
 SMALL_SET = 64
 #: Buckets up to this size are compared pair by pair where their members are not yet linked.
 SMALL_BUCKET = 64
+#: Texts of a larger bucket that meet in one task: two blocks.
+BLOCK = 400
+#: Shingles counted at a time there.
+COLUMNS = 4096
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -107,7 +112,27 @@ def _bands(classes: DataFrame) -> DataFrame:
     return classes.select("id", F.explode(F.array(*[band(k) for k in range(SLOTS // BAND)])).alias("band"))
 
 
-def similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def shared_bands(classes: DataFrame) -> DataFrame:
+    """``id``, ``band`` and ``members`` of the buckets that hold two or more."""
+    bands = _bands(classes)
+    counts = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    return staged(bands.join(staged(counts), "band").select("id", "band", "members"))
+
+
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's most central one.
+
+    The more neighbours a text has over all its buckets, the nearer it is to the text
+    that a group of copies comes from, and the more of the group link to it directly.
+    """
+    known = shared.groupBy(F.col("id").alias("_id")).agg(F.sum("members").alias("neighbours"))
+    central = F.max(F.struct("neighbours", (-F.col("id")).alias("least"))).alias("central")
+    leaders = shared.join(known, F.col("id") == F.col("_id")).groupBy("band").agg(central)
+    pairs = shared.join(staged(leaders.select("band", (-F.col("central.least")).alias("leader"))), "band")
+    return pairs.filter("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+
+
+def similar_pairs(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets share at least ``percent`` of their union."""
     side = lambda end: classes.select(
         F.col("id").alias(end), F.col("signature").alias(f"signature_{end}"), F.col("n_shingles").alias(f"n_{end}")
@@ -121,36 +146,56 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width:
         .select("a", "b", "signature_a", "signature_b", least.alias("n"))
         .mapInArrow(_agreeing, "a long, b long")
     )
-    close = staged(close)
-    needed = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = staged(texts.join(needed, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"))
     end = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return staged(close.join(end("a"), "a").join(end("b"), "b").filter(100 * shared >= percent * union).select("a", "b"))
+    return staged(staged(close).join(end("a"), "a").join(end("b"), "b").filter(100 * shared >= percent * union).select("a", "b"))
+
+
+def _block_links(percent: int):
+    """Similar pairs of different components among the texts of one cell, counted by matrix products."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, roots = rows["id"].to_numpy(), rows["root"].to_numpy()
+        sizes = rows["shingles"].str.len().to_numpy()
+        _, column, found = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(ids)), sizes)[found[column] > 1]
+        column = (np.cumsum(found > 1) - 1)[column[found[column] > 1]]
+        shared = np.zeros((len(ids), len(ids)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for low in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+            first, last = np.searchsorted(column, (low, low + COLUMNS))
+            part = np.zeros((len(ids), COLUMNS), np.float32)
+            part[row[first:last], column[first:last] - low] = 1
+            shared += part @ part.T
+        alike = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        a, b = np.nonzero(alike & (ids[:, None] < ids[None, :]) & (roots[:, None] != roots[None, :]))
+        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+
+    return run
 
 
-def open_pairs(bands: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not yet a component, without listing all pairs of a large bucket.
+def open_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but not yet a component.
 
-    Members of buckets above ``SMALL_BUCKET`` are first dealt by a second band,
-    which near duplicates also share and chance neighbours do not.
+    Buckets above ``SMALL_BUCKET`` don't list their pairs.  Their members are dealt into blocks,
+    every two blocks meet in a task of bounded size, and only similar pairs come out.
     """
-    named = bands.join(roots, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    mixed = named.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = staged(mixed.filter("low < high").select("band", "members"))
-    members = staged(named.join(mixed, "band"))
-    small = members.filter(F.col("members") <= SMALL_BUCKET).select("band", "id", "root")
-    large = members.filter(F.col("members") > SMALL_BUCKET)
-    again = bands.select(F.col("id").alias("_id"), F.col("band").alias("second"))
-    dealt = (
-        large.join(again, (F.col("id") == F.col("_id")) & (F.col("second") != F.col("band")))
-        .select(F.xxhash64(F.least("band", "second"), F.greatest("band", "second")).alias("band"), "id", "root")
-        .distinct()
-    )
-    left = small.unionByName(dealt)
+    named = shared.join(roots, F.col("id") == F.col("node"), "left")
+    named = staged(named.select("band", "id", "members", F.coalesce("root", "id").alias("root")))
+    mixed = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    members = staged(named.join(staged(mixed.filter("low < high").select("band")), "band"))
+    left = members.filter(F.col("members") <= SMALL_BUCKET).select("band", "id", "root")
     right = left.select("band", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    return left.join(right, "band").filter("id < b and root <> root_b").select(F.col("id").alias("a"), "b").distinct()
+    listed = left.join(right, "band").filter("id < b and root <> root_b").select(F.col("id").alias("a"), "b")
+
+    blocks = F.ceil(F.col("members") / BLOCK)
+    large = members.filter(F.col("members") > SMALL_BUCKET).withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    cells = large.select("band", "id", "root", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    cells = cells.select("band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "root")
+    met = cells.join(sets, "id").groupBy("band", "x", "y").applyInPandas(_block_links(percent), "a long, b long")
+    return listed.unionByName(met)
 
 
 def near_duplicates(
@@ -159,8 +204,8 @@ def near_duplicates(
     """Components of documents linked by a Jaccard similarity of ``percent`` or more on word shingles.
 
     Documents with equal sets are one class, and only classes are compared.
-    In each bucket of the banding all members are compared with the first, and
-    then with each other where that left them unlinked.  Every link
+    In each bucket of the banding all members are compared with the most central one,
+    and then with each other where that left them unlinked.  Every link
     is confirmed on the full sets.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
@@ -177,11 +222,11 @@ def near_duplicates(
     classes = staged(
         filled.groupBy("set_key").agg(first).select("set_key", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.signature")
     )
-    bands = staged(_bands(classes))
-    leaders = bands.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    pairs = bands.join(staged(leaders), "band").filter("id <> a").select("a", F.col("id").alias("b"))
-    links = similar_pairs(pairs, classes, texts, width, percent)
-    more = similar_pairs(open_pairs(bands, components(links)), classes, texts, width, percent)
+    shared = shared_bands(classes)
+    needed = staged(shared.select("id").distinct())
+    sets = staged(texts.join(needed, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"))
+    links = similar_pairs(leader_pairs(shared), classes, sets, percent)
+    more = similar_pairs(open_pairs(shared, components(links), sets, percent), classes, sets, percent)
     roots = components(links.unionByName(more))
     named = classes.join(roots, F.col("id") == F.col("node"), "left").select(
         F.col("set_key").alias("_key"), F.coalesce("root", "id").alias("component")
