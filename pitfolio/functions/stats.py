@@ -15,6 +15,12 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(_col(num), _col(den))
 
 
+def fall_from(value: str | Column, peak: str | Column) -> Column:
+    """Relative loss of ``value`` from its running peak; 0 while the peak itself is 0."""
+    v, top = _col(value), _col(peak)
+    return F.when(top == 0, F.lit(0.0)).otherwise((v - top) / top)
+
+
 def nan_to_null(c: str | Column) -> Column:
     """Map NaN to null so that aggregates skip it, as they skip missing values."""
     x = _col(c)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitfolio.functions.stats import safe_div
+from pitfolio.functions.stats import fall_from, safe_div
 
 
 def month_number(c: str | Column) -> Column:
@@ -90,7 +90,7 @@ def asset_drawdowns(prices: DataFrame) -> DataFrame:
     rows = prices.filter(F.col("ret").isNotNull()).select("permno", "date", "ret")
     w = Window.partitionBy("permno").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("wealth", F.product(F.col("ret") + 1).over(w))
-    rows = rows.withColumn("dd", (F.col("wealth") - F.max("wealth").over(w)) / F.max("wealth").over(w))
+    rows = rows.withColumn("dd", fall_from("wealth", F.max("wealth").over(w)))
     agg = rows.groupBy("permno").agg(
         F.count(F.lit(1)).alias("months"),
         F.min("dd").alias("max_drawdown"),

@@ -84,6 +84,10 @@ def holding_periods(buys: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return paired.filter(F.col("sell_date").isNotNull())
 
 
+#: Months with a return are the bits of a 64-bit number.
+MAX_LOOKBACK = 63
+
+
 def lookback_dates(
     calendar: DataFrame,
     buys: DataFrame,
@@ -93,9 +97,12 @@ def lookback_dates(
     """For each buy date, the ``depth`` calendar dates strictly before it.
 
     Returns ``keys..., buy_date, date, lag, depth`` with ``lag`` 1 for the
-    date just before the buy date.  ``depth`` may be a column of ``buys``.
+    date just before the buy date.  ``depth`` may be a column of ``buys``; more than
+    :data:`MAX_LOOKBACK` months are an error.
     """
     d = _as_col(depth)
+    too_deep = F.raise_error(F.lit(f"a lookback holds at most {MAX_LOOKBACK} months")).cast("int")
+    d = F.when(d > MAX_LOOKBACK, too_deep).otherwise(d)
     exploded = buys.select(
         *keys,
         "buy_date",

@@ -18,6 +18,8 @@ Spark jobs:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -56,7 +58,7 @@ def _eigen_batches(dims: int, key_cols: list[str]):
                 mean = s / n
                 vals = None
                 vecs = None
-                if n >= 2:
+                if n >= 2 and rec.varied:
                     cov = (sxx - n * np.outer(mean, mean)) / (n - 1)
                     w, v = np.linalg.eigh(cov)
                     order = np.argsort(w)[::-1]
@@ -88,10 +90,14 @@ def pca_fit(points: DataFrame, dims: int, keys: Sequence[str] = ("buy_date",)) -
     x = F.col("features")
     sums = [F.sum(x[i]).alias(f"s{i}") for i in range(dims)]
     cross = [F.sum(x[i] * x[j]).alias(f"c{i}_{j}") for i in range(dims) for j in range(i, dims)]
-    agg = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("assets"), *sums, *cross)
+    # Equal vectors have no variance; their centred products would leave rounding noise.
+    spread = [F.max(x[i]) > F.min(x[i]) for i in range(dims)]
+    varied = F.coalesce(reduce(or_, spread), F.lit(False)).alias("varied")
+    agg = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("assets"), *sums, *cross, varied)
     packed = agg.select(
         *keys,
         "assets",
+        "varied",
         F.array(*[F.col(f"s{i}") for i in range(dims)]).alias("sx"),
         F.array(*[F.col(f"c{i}_{j}") for i in range(dims) for j in range(i, dims)]).alias("sxx"),
     )
@@ -183,7 +189,7 @@ def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float, reduce_dims
 
     def _reduce(x: np.ndarray, v: float):
         n, d = x.shape
-        if n < 2:
+        if n < 2 or (x == x[0]).all():
             return None
         mean = x.sum(axis=0) / n
         cov = (x.T @ x - n * np.outer(mean, mean)) / (n - 1)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitfolio.functions.stats import fall_from
+
 
 def equal_weights(elig: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Weight ``1 / N`` on each eligible asset of a buy date (the whole-market rule)."""
@@ -74,4 +76,4 @@ def with_wealth(returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
     out = returns.withColumn("wealth", F.product(F.col("ret") + 1).over(w))
     peak = F.max("wealth").over(w)
-    return out.withColumn("drawdown", (F.col("wealth") - peak) / peak)
+    return out.withColumn("drawdown", fall_from("wealth", peak))

@@ -92,7 +92,7 @@ def depth_sharpe(
     ``keys..., buy_date, permno, lag, ret``.  Returns
     ``keys..., buy_date, depth, assets, mean, vol, sharpe``; ``sharpe`` is
     null when a pair shares fewer than two months or the summed covariance
-    is not positive.
+    is not positive, and so is ``vol``, except that it is 0 for a sum of 0.
     """
     k = [*keys, "buy_date"]
     r = ranked.select(*k, "permno", "rank", "mask", "mean_ret")
@@ -119,7 +119,11 @@ def depth_sharpe(
         top = top.withColumn("D", F.least(F.col("D"), F.lit(max_depth)))
 
     # Per-month totals of each mask class at each rank, then running totals at each depth.
-    rows = lookback.filter(F.col("ret").isNotNull()).join(r, [*k, "permno"]).select(*k, "rank", "mask", "lag", "ret")
+    # Each asset's returns count from its first one: covariances stay the same, and those of
+    # constant returns are exactly 0 instead of rounding noise.
+    first = F.first("ret").over(Window.partitionBy(*k, "permno").orderBy("lag"))
+    rows = lookback.filter(F.col("ret").isNotNull()).join(r, [*k, "permno"])
+    rows = rows.select(*k, "rank", "mask", "lag", (F.col("ret") - first).alias("ret"))
     cls = rows.groupBy(*k, F.col("rank").alias("depth"), "mask", "lag").agg(F.sum("ret").alias("s"))
     masks = r.filter(F.bit_count("mask") >= 2).groupBy(*k, "mask").agg(F.min("rank").alias("first_rank"))
     set_lags = F.expr("filter(sequence(1, cast(floor(log2(mask)) as int) + 1), l -> ((mask >> (l - 1)) & 1) = 1)")
@@ -149,16 +153,16 @@ def depth_sharpe(
     ok = (
         (F.col("bad_rank").isNull() | (F.col("depth") < F.col("bad_rank")))
         & (F.col("any_null") == 0)
-        & (F.col("Q") > 0)
+        & (F.col("Q") >= 0)
     )
-    vol = F.when(F.col("Q") > 0, F.sqrt("Q") / F.col("assets"))
+    vol = F.when(F.col("Q") >= 0, F.sqrt("Q") / F.col("assets"))
     return out.select(
         *k,
         F.col("depth").cast("int").alias("depth"),
         "assets",
         "mean",
         F.when(ok, vol).alias("vol"),
-        F.when(ok, F.col("mean") / vol).alias("sharpe"),
+        F.when(ok & (F.col("Q") > 0), F.col("mean") / F.nullif(vol, F.lit(0.0))).alias("sharpe"),
     )
 
 
@@ -238,6 +242,8 @@ def _greedy_sorted_groups(keys: list[str]):
         x = np.where(present, rets, 0.0)
         counts = present.sum(axis=1)
         means = np.where(counts > 0, x.sum(axis=1) / np.maximum(counts, 1), np.nan)
+        first = x[np.arange(len(x)), present.argmax(axis=1)]
+        x = np.where(present, x - first[:, None], 0.0)
         codes, cls = np.unique(present, axis=0, return_inverse=True)
         cls = cls.reshape(-1)
         shared = codes[:, None, :] & codes[None, :, :]

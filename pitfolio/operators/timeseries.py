@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitfolio.functions.stats import safe_div
+from pitfolio.functions.stats import fall_from, safe_div
 
 
 def _running(keys: Sequence[str]):
@@ -30,7 +30,7 @@ def drawdown_curves(wealth: DataFrame, keys: Sequence[str] = ("series",)) -> Dat
     present = wealth.filter(F.col("wealth").isNotNull())
     peak = F.max("wealth").over(_running(keys))
     out = present.withColumn("peak", peak)
-    return out.select(*keys, "date", "wealth", "peak", ((F.col("wealth") - F.col("peak")) / F.col("peak")).alias("drawdown"))
+    return out.select(*keys, "date", "wealth", "peak", fall_from("wealth", "peak").alias("drawdown"))
 
 
 def rolling_sharpe(returns: DataFrame, window: int = 12, keys: Sequence[str] = ("series",)) -> DataFrame:

@@ -11,6 +11,8 @@ missing-value limit 20,000, a 3-month lookback for selection studies.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ STUDY_N_RATIOS = 1
 STUDY_FREQUENCY = 1
 
 
-def _stored(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    path = table_path(spark, name)
+def _stored(df: DataFrame, spark: SparkSession, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a table and read it back; each data folder has its own copy, replaced by the next run on it."""
+    path = table_path(spark, f"{name}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
     write_store(df, path, partition_by)
     return read_store(spark, path)
 
@@ -97,13 +100,13 @@ def _quarantine(panel: Panel) -> DataFrame:
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows refused by cleaning with source and reason, written to the quarantine table."""
-    return _stored(_quarantine(load_panel(spark, data_dir)), spark, "quarantine")
+    return _stored(_quarantine(load_panel(spark, data_dir)), spark, data_dir, "quarantine")
 
 
 def panel_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean prices partitioned by year (replacing the earlier copy) and read them back."""
     prices = cleaning.clean_prices(load_panel(spark, data_dir).raw_prices, None)
-    stored = _stored(prices.select("permno", "date", "ret", F.year("date").alias("year")), spark, "panel_prices", ["year"])
+    stored = _stored(prices.select("permno", "date", "ret", F.year("date").alias("year")), spark, data_dir, "panel_prices", ["year"])
     return stored.select("permno", "date", "ret", F.col("year").cast("int"))
 
 
@@ -113,23 +116,25 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the clean prices table; returns the stored rows."""
+    """Build and store the clean prices table, and apart from it the refused rows; returns the clean rows."""
     panel = load_panel(spark, data_dir)
-    return _stored(panel.prices_full, spark, "clean_prices")
+    _stored(cleaning.price_quarantine(panel.raw_prices), spark, data_dir, "quarantine_prices")
+    return _stored(panel.prices_full, spark, data_dir, "clean_prices")
 
 
 def clean_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the clean ratios table (columns fixed by the null profile); returns the stored rows."""
+    """Build and store the clean ratios table (columns fixed by the null profile) and the refused rows; returns the clean rows."""
     panel = load_panel(spark, data_dir)
-    return _stored(panel.ratios, spark, "clean_ratios").select(*panel.ratios.columns)
+    _stored(cleaning.ratio_quarantine(panel.raw_ratios, panel.kept), spark, data_dir, "quarantine_ratios")
+    return _stored(panel.ratios, spark, data_dir, "clean_ratios").select(*panel.ratios.columns)
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cleaning job: store clean prices, clean ratios (by year) and the quarantine; report each table."""
     panel = load_panel(spark, data_dir)
-    prices = _stored(panel.prices_full, spark, "clean_prices")
-    ratios = _stored(panel.ratios.withColumn("year", F.year("date")), spark, "clean_ratios_by_year", ["year"])
-    quarantine = _stored(_quarantine(panel), spark, "quarantine")
+    prices = _stored(panel.prices_full, spark, data_dir, "clean_prices")
+    ratios = _stored(panel.ratios.withColumn("year", F.year("date")), spark, data_dir, "clean_ratios_by_year", ["year"])
+    quarantine = _stored(_quarantine(panel), spark, data_dir, "quarantine")
     q = quarantine.groupBy("source").agg(F.count(F.lit(1)).alias("quarantined"))
 
     def summary(df: DataFrame, table: str, source: str, features: int) -> DataFrame:
@@ -155,7 +160,7 @@ def price_merge_audit(spark: SparkSession, data_dir: str, cut: str = "2010-01-01
     at = F.lit(cut).cast("timestamp_ntz")
     existing = cleaning.clean_prices(raw.filter(F.col("loaded_at") < at), None)
     batch = raw.filter(F.col("loaded_at") >= at)
-    merged = _stored(cleaning.merge_price_rows(existing, batch), spark, "merged_prices")
+    merged = _stored(cleaning.merge_price_rows(existing, batch), spark, data_dir, "merged_prices")
     keys = cleaning.parse_price_rows(batch).filter(F.col("date").isNotNull()).select("permno", "date").distinct()
     old = existing.select("permno", "date", F.col("ret").alias("old_ret"), F.lit(True).alias("had"))
     new = merged.select("permno", "date", F.col("ret").alias("new_ret"), F.col("loaded_at").alias("new_loaded_at"))
@@ -575,6 +580,7 @@ def pca_by_date(spark: SparkSession, data_dir: str, variance: float = CLUSTER_V)
     dims = len(panel.kept) + 1
     fit = pca_fit(backtest.ratio_points(panel, elig), dims, ["buy_date"])
     m = components_kept(variance)
+    fit = buys.select("buy_date").join(fit, "buy_date", "left").withColumn("assets", F.coalesce("assets", F.lit(0).cast("long")))
     return fit.select(
         "buy_date", "assets", F.lit(dims).alias("dims"), m.alias("components"),
         F.when(m.isNotNull(), variance_kept(m)).alias("variance_kept"),
