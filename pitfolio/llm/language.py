@@ -113,11 +113,14 @@ def train(labelled: DataFrame, sample_rows: int = 3000, words: int = 20) -> Lang
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``.  Rows come in the order of a hash, and
     each stretch starts at a hashed place of its text, so every part of a text may be drawn.
+    Only drawn texts are split; those with fewer than ``words`` words are passed over.
     """
     tokens = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w).between(1, 40))
     order = F.xxhash64("doc_id", F.lit("sample"))
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    last = usable.select(order.alias("order")).orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
     sample = (
-        labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+        usable.filter(order <= F.lit(last).cast("long"))
         .select("lang", order.alias("order"), tokens.alias("words"))
         .filter(F.size("words") >= words)
         .select("lang", "order", F.slice("words", F.pmod("order", F.size("words") - words + 1).cast("int") + 1, words).alias("words"))
