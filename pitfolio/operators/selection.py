@@ -219,114 +219,72 @@ def momentum_selection(
     return depths, depth_weights(ranked, depths, cluster, keys)
 
 
-# Largest number of ranked assets of one buy date whose greedy depth is found
-# inside a single task; larger buy dates use the aggregate plan above.
-GREEDY_TASK_MAX_ASSETS = 100_000
-
-
-def _greedy_sorted_groups(keys: list[str]):
-    """Walk one buy date's greedy depth in NumPy (used per group of a bounded key).
+def _walk_depths(keys: list[str]):
+    """Walk one buy date's greedy depth over its class rows (see :func:`greedy_depth_of`).
 
     Uses the same mask-class sums as :func:`depth_sharpe`, updated one depth
-    at a time, and stops at the first depth that does not improve, so a key
-    costs only the depths actually visited.  Nested so it ships by value.
+    at a time, and stops at the first depth that does not improve.  Nested so
+    it ships by value.
     """
 
-    def round10(v):
-        return None if v is None else float(np.floor(v * 1e10 + 0.5) / 1e10)
-
-    def walk(g: pd.DataFrame):
+    def solve(g: pd.DataFrame) -> pd.DataFrame:
+        g = g.sort_values(["rank", "mask"]).reset_index(drop=True)
+        sums = np.array(g["sums"].tolist(), dtype=float)
+        masks, cls = np.unique(g["mask"].to_numpy(), return_inverse=True)
+        present = (masks[:, None] >> np.arange(sums.shape[1])) & 1 == 1
+        totals = np.zeros(present.shape)
+        seen = np.zeros(len(masks), dtype=bool)
         ranks = g["rank"].to_numpy()
-        rets = np.array([[np.nan if r is None else r for r in row] for row in g["rets"]], dtype=float)
-        present = ~np.isnan(rets)
-        x = np.where(present, rets, 0.0)
-        counts = present.sum(axis=1)
-        means = np.where(counts > 0, x.sum(axis=1) / np.maximum(counts, 1), np.nan)
-        first = x[np.arange(len(x)), present.argmax(axis=1)]
-        x = np.where(present, x - first[:, None], 0.0)
-        codes, cls = np.unique(present, axis=0, return_inverse=True)
-        cls = cls.reshape(-1)
-        shared = codes[:, None, :] & codes[None, :, :]
-        c = shared.sum(axis=2).astype(float)
-        top = int(ranks.max())
-        totals = np.zeros((len(codes), rets.shape[1]))
-        seen = np.zeros(len(codes), dtype=bool)
-        state = {"n": 0, "sm": 0.0, "cm": 0, "bad": False}
-
-        def add(d):
-            sel = ranks == d
-            np.add.at(totals, cls[sel], x[sel])
-            seen[cls[sel]] = True
-            state["n"] += int(sel.sum())
-            m = means[sel]
-            state["sm"] += float(np.nansum(m))
-            state["cm"] += int((~np.isnan(m)).sum())
-            state["bad"] = state["bad"] or bool((counts[sel] < 2).any())
-
-        def sharpe():
-            if state["bad"] or state["cm"] == 0:
-                return None
-            idx = np.flatnonzero(seen)
-            cc = c[np.ix_(idx, idx)]
-            if (cc < 2).any():
+        running = g[["assets", "mean_sum", "means"]].cumsum().to_numpy()
+
+        def sharpe(first: int, last: int) -> float | None:
+            """Take in the class rows of the next depth and return the Sharpe ratio down to it."""
+            np.add.at(totals, cls[first:last], sums[first:last])
+            seen[cls[first:last]] = True
+            t, p = totals[seen], present[seen]
+            shared = p[:, None, :] & p[None, :, :]
+            months = shared.sum(axis=2)
+            assets, mean_sum, means = running[last - 1]
+            if (months < 2).any():
                 return None
-            t = totals[idx]
-            sh = shared[np.ix_(idx, idx)]
-            sab = np.einsum("at,bt,abt->ab", t, t, sh)
-            sa = np.einsum("at,abt->ab", t, sh)
-            sb = np.einsum("bt,abt->ab", t, sh)
-            q = float(((sab - sa * sb / cc) / (cc - 1)).sum())
-            if not q > 0:
-                return None
-            return (state["sm"] / state["cm"]) / (np.sqrt(q) / state["n"])
-
-        add(1)
-        depth, best, assets = 1, sharpe(), state["n"]
-        while depth < top:
-            add(depth + 1)
-            nxt = sharpe()
-            if best is None or nxt is None or not round10(nxt) > round10(best):
+            both = np.einsum("at,bt,abt->ab", t, t, shared)
+            a, b = np.einsum("at,abt->ab", t, shared), np.einsum("bt,abt->ab", t, shared)
+            cov = ((both - a * b / months) / (months - 1)).sum()
+            return float(mean_sum / means / (np.sqrt(cov) / assets)) if cov > 0 else None
+
+        ends = np.flatnonzero(np.diff(ranks, append=ranks[-1] + 1)) + 1
+        last, best = ends[0], sharpe(0, ends[0])
+        for end in ends[1:]:
+            deeper = sharpe(last, end) if best is not None else None
+            if deeper is None or not round(deeper, RANK_DECIMALS) > round(best, RANK_DECIMALS):
                 break
-            depth, best, assets = depth + 1, nxt, state["n"]
-        return depth, assets, best
-
-    def solve(g: pd.DataFrame) -> pd.DataFrame:
-        g = g.sort_values(["rank", "permno"], kind="mergesort").reset_index(drop=True)
-        depth, assets, sh = walk(g)
-        row = {k: g[k].iloc[0] for k in keys}
-        row.update(depth=depth, assets=assets, sharpe=sh)
-        return pd.DataFrame([row], columns=[*keys, "depth", "assets", "sharpe"])
+            last, best = end, deeper
+        row = {k: g[k].iloc[0] for k in keys} | {"depth": ranks[last - 1], "assets": int(running[last - 1, 0]), "sharpe": best}
+        return pd.DataFrame([row])
 
     return solve
 
 
-def greedy_depth_of(ranked: DataFrame, lookback: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def greedy_depth_of(ranked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Greedy depth per buy date: ``keys..., buy_date, depth, assets, sharpe``.
 
-    Buy dates with at most :data:`GREEDY_TASK_MAX_ASSETS` ranked assets are
-    walked as one group (``applyInPandas``, bounded by that limit) from the
-    assets' ``rets`` arrays; larger ones use
-    :func:`depth_sharpe` and :func:`greedy_depth`.  Both apply the same rules.
-    One small job finds the largest buy date, so the aggregate plan is only
-    built when some buy date needs it; ``ranked`` should be persisted.
+    Gives what :func:`greedy_depth` of :func:`depth_sharpe` gives, without
+    working out the depths below the stop.  Assets are first added up by rank
+    and presence mask, so a buy date's walk (``applyInPandas``) gets a few rows
+    per rank, as many ranks as its largest cluster has assets, and no row per
+    asset.  One small job finds the longest lookback; persist ``ranked``.
     """
     k = [*keys, "buy_date"]
-    sizes = ranked.groupBy(*k).agg(F.count(F.lit(1)).alias("key_assets"))
-    small_keys = sizes.filter(F.col("key_assets") <= GREEDY_TASK_MAX_ASSETS).select(*k)
-    large_keys = sizes.filter(F.col("key_assets") > GREEDY_TASK_MAX_ASSETS).select(*k)
-    small = ranked.select(*k, "permno", "rank", "rets").join(small_keys, k, "left_semi")
-    key_fields = [f for f in ranked.schema.fields if f.name in k]
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("depth", T.IntegerType()),
-            T.StructField("assets", T.LongType()),
-            T.StructField("sharpe", T.DoubleType()),
-        ]
+    months = ranked.agg(F.max(F.size("rets"))).first()[0] or 1
+    # Returns count from each asset's first one, as in depth_sharpe.
+    first = F.get(F.filter("rets", lambda r: r.isNotNull()), F.lit(0))
+    shifted = ranked.select(*k, "rank", "mask", "mean_ret", F.transform("rets", lambda r: r - first).alias("x"))
+    classes = shifted.groupBy(*k, "rank", "mask").agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.coalesce(F.sum("mean_ret"), F.lit(0.0)).alias("mean_sum"),
+        F.count("mean_ret").alias("means"),
+        F.array(*[F.coalesce(F.sum(F.get("x", F.lit(i))), F.lit(0.0)) for i in range(months)]).alias("sums"),
     )
-    walked = small.groupBy(*k).applyInPandas(_greedy_sorted_groups(k), schema)
-    largest = sizes.agg(F.max("key_assets")).first()[0] or 0
-    if largest <= GREEDY_TASK_MAX_ASSETS:
-        return walked
-    big = ranked.join(large_keys, k, "left_semi")
-    return walked.unionByName(greedy_depth(depth_sharpe(big, lookback, keys), keys))
+    key_fields = [f for f in ranked.schema.fields if f.name in k]
+    found = [T.StructField("depth", T.IntegerType()), T.StructField("assets", T.LongType()), T.StructField("sharpe", T.DoubleType())]
+    return classes.groupBy(*k).applyInPandas(_walk_depths(k), T.StructType(key_fields + found))

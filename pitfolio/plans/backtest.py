@@ -169,7 +169,7 @@ def momentum_plan(
         elig = elig.join(labels, [*keys, "buy_date", "permno"])
         cluster = "cluster"
     ranked = rank_in_cluster(elig, cluster, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    depths = greedy_depth_of(ranked, lookback, keys)
+    depths = greedy_depth_of(ranked, keys)
     weights = depth_weights(ranked, depths, cluster, keys)
     return {"elig": elig, "lookback": lookback, "ranked": ranked, "depths": depths, "weights": weights}
 
@@ -187,8 +187,8 @@ def sector_momentum_rule(elig: DataFrame, prices_seen: DataFrame, ratios_seen: D
     """Allocation rule: sector momentum leaders to the greedy depth, from the snapshot alone."""
     from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
 
-    ranked = rank_in_cluster(elig, "sic2")
-    depths = greedy_depth_of(ranked, prices_seen)
+    ranked = rank_in_cluster(elig, "sic2").persist(StorageLevel.MEMORY_AND_DISK)
+    depths = greedy_depth_of(ranked)
     return depth_weights(ranked, depths, "sic2")
 
 

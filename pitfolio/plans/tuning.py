@@ -83,8 +83,7 @@ def shared_lookback_universe(panel: Panel, ns: DataFrame, n_min: int, n_max: int
         rets.alias("rets"),
         "sic2", "ratio_date",
     )
-    # Lookback rows keyed by n (row of lag l belongs to every n >= l); only read
-    # when a buy date is too large for the in-task greedy walk.
+    # Lookback rows keyed by n (row of lag l belongs to every n >= l).
     lookback = rows.select(
         "buy_date", "permno", "date", "lag", "ret", F.explode(F.sequence(F.col("lag"), F.lit(n_max))).alias("n")
     ).join(ns, "n", "left_semi")

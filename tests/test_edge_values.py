@@ -26,7 +26,7 @@ def test_constant_returns_have_zero_volatility_and_no_sharpe(spark):
     )
     row = selection.portfolio_sharpe(ranked, lookback, 1).first()
     assert (row["assets"], row["vol"], row["sharpe"]) == (3, 0.0, None)
-    assert selection.greedy_depth_of(ranked, lookback).first()["sharpe"] is None
+    assert selection.greedy_depth_of(ranked).first()["sharpe"] is None
 
 
 def test_equal_vectors_have_no_components(spark):

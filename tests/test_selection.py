@@ -88,7 +88,7 @@ def test_momentum_skips_nulls_and_minus_one_gives_zero(spark):
     assert m[1] == (1.0, 0) and m[2][0] == 0.0
 
 
-def test_greedy_walk_in_task_equals_aggregate_plan(spark, monkeypatch):
+def test_greedy_walk_equals_the_sharpe_of_every_depth(spark):
     from pitfolio.operators import selection as se
 
     rnd = random.Random(21)
@@ -102,9 +102,8 @@ def test_greedy_walk_in_task_equals_aggregate_plan(spark, monkeypatch):
     lb = spark.createDataFrame(rows, "buy_date date, permno long, date date, lag int, depth int, ret double")
     elig = complete_history(lb).withColumn("sic2", (F.col("permno") % 4).cast("int"))
     ranked = rank_in_cluster(elig).checkpoint()
-    task = {r.buy_date: (r.depth, r.assets, r.sharpe) for r in se.greedy_depth_of(ranked, lb).collect()}
-    monkeypatch.setattr(se, "GREEDY_TASK_MAX_ASSETS", 0)
-    plan = {r.buy_date: (r.depth, r.assets, r.sharpe) for r in se.greedy_depth_of(ranked, lb).collect()}
+    task = {r.buy_date: (r.depth, r.assets, r.sharpe) for r in se.greedy_depth_of(ranked).collect()}
+    plan = {r.buy_date: (r.depth, r.assets, r.sharpe) for r in se.greedy_depth(se.depth_sharpe(ranked, lb)).collect()}
     assert task.keys() == plan.keys() and len(task) == 40
     for key in task:
         (d1, a1, s1), (d2, a2, s2) = task[key], plan[key]
@@ -118,5 +117,5 @@ def test_greedy_walk_fixture(spark):
     rets = {1: [0.20, 0.00, 0.10], 2: [0.00, 0.10, 0.05], 3: [0.09, -0.03, 0.03], 4: [-0.05, 0.07, 0.01]}
     lb, elig = _lookback(spark, rets)
     ranked = rank_in_cluster(elig)
-    (row,) = greedy_depth_of(ranked, lb).collect()
+    (row,) = greedy_depth_of(ranked).collect()
     assert (row.depth, row.assets) == (2, 2) and row.sharpe == pytest.approx(3.0)
