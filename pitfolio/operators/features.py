@@ -1,6 +1,6 @@
 """Ratio features, per-date principal components and per-date k-means.
 
-Every rebalance date (and, in a sweep, every trial) gets its own fit, so
+Every rebalance date (and, in a sweep, every lookback) gets its own fit, so
 fits are keyed by ``keys..., buy_date`` and all of them run in the same
 Spark jobs:
 
@@ -8,11 +8,8 @@ Spark jobs:
   partial aggregate over any number of assets), then a small ``mapInPandas``
   step eigen-decomposes each key's ``d x d`` covariance, where ``d`` is the
   number of features.  Only those per-key moment rows reach Python.
-* :func:`kmeans` runs Lloyd iterations for all keys at once: each iteration
-  is one join of the points to their key's centroids (at most ``k`` per key)
-  and one aggregate; the small centroid table is checkpointed to the shared
-  checkpoint folder each iteration, so lineage stays short and a lost
-  executor recomputes at most one iteration.
+* :func:`reduce_and_cluster` clusters slices of bounded size in parallel and
+  then the slices' weighted centres.
 """
 
 from __future__ import annotations
@@ -132,222 +129,105 @@ def variance_kept(m: Column) -> Column:
     return F.aggregate(F.slice("eigenvalues", 1, m), F.lit(0.0), lambda a, b: a + b) / total
 
 
-def pca_scores(points: DataFrame, fit: DataFrame, variance: float | str, keys: Sequence[str] = ("buy_date",)) -> DataFrame:
-    """Project each point on its key's leading components; returns ``keys..., permno, scores, components_kept``.
-
-    ``scores`` keeps the full feature length with coordinates beyond the
-    kept components set to zero, so distances between scores equal distances
-    in the reduced space.
-    """
-    keys = list(keys)
-    fitted = fit.withColumn("m", components_kept(variance)).select(*keys, "mean", "components", "m")
-    j = points.join(fitted, keys)
-    centred = F.zip_with("features", "mean", lambda a, b: a - b)
-    score = F.transform(
-        "components",
-        lambda comp, idx: F.when(
-            idx < F.col("m"),
-            F.aggregate(F.zip_with(centred, comp, lambda a, b: a * b), F.lit(0.0), lambda s, t: s + t),
-        ).otherwise(F.lit(0.0)),
-    )
-    return j.select(*keys, "permno", F.when(F.col("m").isNotNull(), score).alias("scores"), F.col("m").alias("components_kept"))
+#: Points of one key, on average, that one task clusters.
+SLICE_POINTS = 20_000
 
 
-def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, t: s + t)
+def lloyd(x: np.ndarray, weight: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and centres of weighted points after Lloyd's iterations have settled.
 
+    Starts from equal-count slices of the points ordered by their first
+    coordinate (rounded to 10 places, then by id), so the result does not depend
+    on row order.  Every round lowers the total distance; the first that
+    does not ends the search.
+    """
+    n = len(x)
+    label = np.empty(n, dtype=np.int64)
+    label[np.lexsort((ids, np.round(x[:, 0], 10)))] = np.arange(n) * min(k, n) // n
+    total = np.inf
+    while True:
+        label = np.unique(label, return_inverse=True)[1]
+        mass = np.bincount(label, weight)
+        centres = np.column_stack([np.bincount(label, weight * column) for column in x.T]) / mass[:, None]
+        # Squared distances less the points' own squared lengths, which no choice of centre changes.
+        distance = (centres**2).sum(axis=1) - 2 * x @ centres.T
+        nearest = distance.argmin(axis=1)
+        now = float(weight @ distance[np.arange(n), nearest])
+        if now >= total or (nearest == label).all():
+            return label, centres
+        label, total = nearest, now
+
+
+def _cluster_slice(keys: list[str]):
+    """Reduce and cluster one slice of a key's points under every setting of that key."""
+    columns = [*keys, "v", "k", "slice", "part", "centre", "points", "first_id", "members"]
+
+    def solve(points: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+        if points.empty or runs.empty:
+            return pd.DataFrame(columns=columns)
+        ids, fit = points["permno"].to_numpy(), runs.iloc[0]
+        scores = (np.vstack(points["features"]) - fit["mean"]) @ np.vstack(fit["components"]).T
+        share = np.cumsum(fit["eigenvalues"]) / np.sum(fit["eigenvalues"])
+        solved, found = {}, []
+        for v, k in zip(runs["v"], runs["k"]):
+            kept = min(int((share <= v).sum()) + 1, len(share))
+            if (kept, k) not in solved:
+                label, centres = lloyd(scores[:, :kept], np.ones(len(ids)), ids, int(k))
+                solved[kept, k] = [(i, list(c), ids[label == i]) for i, c in enumerate(centres)]
+            for part, centre, members in solved[kept, k]:
+                found.append([*fit[keys], v, k, fit["slice"], part, centre, len(members), members.min(), members])
+        return pd.DataFrame(found, columns=columns)
 
-def _centroids(assigned: DataFrame, keys: list[str], dims: int) -> DataFrame:
-    agg = assigned.groupBy(*keys, "cid").agg(*[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(dims)])
-    return agg.select(*keys, "cid", F.array(*[F.col(f"m{i}") for i in range(dims)]).alias("c"))
-
-
-def _assign(points: DataFrame, centroids: DataFrame, keys: list[str]) -> DataFrame:
-    cs = centroids.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("cid", "c"))).alias("cs"))
-    start = F.struct(F.lit(-1).alias("cid"), F.lit(float("inf")).alias("d"))
-    best = F.aggregate(
-        "cs",
-        start,
-        lambda acc, c: F.when(_sq_dist(c["c"], F.col("x")) < acc["d"], F.struct(c["cid"].alias("cid"), _sq_dist(c["c"], F.col("x")).alias("d"))).otherwise(acc),
-    )
-    return points.join(cs, keys).select(*keys, "permno", "x", best["cid"].alias("cid"))
-
+    return solve
 
-# Largest number of points of one key solved inside a single task; larger keys
-# run the distributed iterations.
-KMEANS_TASK_MAX_POINTS = 100_000
 
+def _merge_parts(keys: list[str]):
+    """Cluster the centres that the slices of one key and setting found; number clusters by their least id."""
 
-def _solve_sorted_groups(keys: list[str], max_iter: int, tol: float, reduce_dims: int | None = None):
-    """Solve one key's k-means (optionally after PCA) in NumPy; applied per group of a bounded key.
+    def solve(parts: pd.DataFrame) -> pd.DataFrame:
+        first = parts["first_id"].to_numpy()
+        label, _ = lloyd(np.vstack(parts["centre"]), parts["points"].to_numpy(float), first, int(parts["k"].iloc[0]))
+        least = np.full(label.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, label, first)
+        return parts[[*keys, "v", "k", "slice", "part"]].assign(cluster=least.argsort().argsort()[label])
 
-    With ``reduce_dims``, each key's ``features`` are first reduced by PCA to
-    the share in column ``v`` (as :func:`pca_fit` and :func:`pca_scores`
-    do), and keys whose PCA is undefined produce no rows.  Helpers are nested
-    so that the whole function ships to Python workers by value.
-    """
+    return solve
 
-    def _reduce(x: np.ndarray, v: float):
-        n, d = x.shape
-        if n < 2 or (x == x[0]).all():
-            return None
-        mean = x.sum(axis=0) / n
-        cov = (x.T @ x - n * np.outer(mean, mean)) / (n - 1)
-        w, vec = np.linalg.eigh(cov)
-        order = np.argsort(w)[::-1]
-        w = np.clip(w[order], 0.0, None)
-        vec = vec[:, order]
-        pivot = np.argmax(np.abs(vec), axis=0)
-        vec = vec * np.sign(vec[pivot, np.arange(d)])
-        total = w.sum()
-        if total <= 0:
-            return None
-        m = min(int((np.cumsum(w) / total <= v).sum()) + 1, d)
-        out = np.zeros((n, d))
-        out[:, :m] = (x - mean) @ vec[:, :m]
-        return out
-
-    def _lloyd_numpy(ids: np.ndarray, x: np.ndarray, k: int, max_iter: int, tol: float) -> np.ndarray:
-        """Labels of one key's points under the same rules as the distributed iterations."""
-        n = len(ids)
-        order = np.lexsort((ids, np.round(x[:, 0], 10)))
-        kk = min(k, n)
-        seed = np.empty(n, dtype=np.int64)
-        seed[order] = (np.arange(n) * kk) // n
-        cids = np.unique(seed)
-        cents = np.vstack([x[seed == c].mean(axis=0) for c in cids])
-        for _ in range(max_iter):
-            d = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-            lab = d.argmin(axis=1)
-            used = np.unique(lab)
-            new = np.vstack([x[lab == j].mean(axis=0) for j in used])
-            moved = len(used) != len(cents) or ((new - cents[used]) ** 2).sum(axis=1).max() > tol
-            cents = new
-            if not moved:
-                break
-        d = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-        lab = d.argmin(axis=1)
-        firsts = {j: ids[lab == j].min() for j in np.unique(lab)}
-        rank = {j: r for r, j in enumerate(sorted(firsts, key=firsts.get))}
-        return np.array([rank[j] for j in lab], dtype=np.int32)
-
-    def solve(g: pd.DataFrame) -> pd.DataFrame:
-        g = g.sort_values("permno", kind="mergesort").reset_index(drop=True)
-        if reduce_dims is not None:
-            x = _reduce(np.vstack(g["features"].to_numpy()), float(g["v"].iloc[0]))
-            if x is None:
-                return g[keys + ["permno"]].iloc[0:0].assign(cluster=np.array([], dtype=np.int32))
-        else:
-            x = np.vstack(g["x"].to_numpy())
-        out = g[keys + ["permno"]].copy()
-        out["cluster"] = _lloyd_numpy(g["permno"].to_numpy(), x, int(g["k"].iloc[0]), max_iter, tol)
-        return out
 
-    return solve
+def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequence[str] = ("buy_date",)) -> DataFrame:
+    """PCA to a variance share, then Euclidean k-means, per key and setting: ``keys..., v, k, permno, cluster``.
 
+    ``points`` has ``keys..., permno, features`` (arrays of length ``dims``);
+    ``runs`` has the distinct settings of each key: ``keys..., v, k``, the share of
+    variance to exceed and the most clusters.  A key's components are fitted once
+    for all its settings, and its points are never copied per setting.
 
-def kmeans(
-    points: DataFrame,
-    k: int | str,
-    dims: int,
-    keys: Sequence[str] = ("buy_date",),
-    max_iter: int = 20,
-    tol: float = 1e-12,
-) -> DataFrame:
-    """Euclidean k-means of each key's points; returns ``keys..., permno, cluster``.
-
-    ``points`` has ``keys..., permno, x`` (arrays of length ``dims``); ``k``
-    is an int or a column of ``points`` (one value per key).  At most
-    ``min(k, points)`` clusters per key.  Initial centres are the means of
-    ``k`` equal-count slices of the points sorted by their first coordinate
-    (then id), so the result is deterministic and independent of row order
-    and partitioning.  Iterates until no centre moves more than ``tol``
-    (squared) or ``max_iter`` rounds; clusters are numbered 0, 1, ... by
-    their smallest ``permno``.  The first coordinate is rounded to 10 places
-    for the initial ordering, so last-bit differences in upstream sums do not
-    reorder points.
-
-    Keys with at most :data:`KMEANS_TASK_MAX_POINTS` points are solved whole
-    as one group (``applyInPandas``, so memory is bounded by that limit);
-    larger keys run distributed iterations.
+    Points of a key are dealt into slices of about :data:`SLICE_POINTS`; each slice is
+    clustered in one task, and the slices' centres, weighted by their points,
+    are clustered into the final ones.  A key of one slice is plain k-means.  Clusters are
+    numbered 0, 1, ... by their smallest ``permno``.  Keys with fewer than two
+    points or no variance get no clusters.
     """
     keys = list(keys)
-    kc = F.lit(k) if isinstance(k, int) else F.col(k)
-    pts = points.select(*keys, "permno", "x", kc.alias("k")).checkpoint()
-    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("key_points")).checkpoint()
-    largest = sizes.agg(F.max("key_points")).first()[0] or 0
-    small_keys = sizes.filter(F.col("key_points") <= KMEANS_TASK_MAX_POINTS).select(*keys)
-    small = pts.join(small_keys, keys, "left_semi")
-    key_fields = [f for f in pts.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("permno", T.LongType()), T.StructField("cluster", T.IntegerType())])
-    labels = small.groupBy(*keys).applyInPandas(_solve_sorted_groups(keys, max_iter, tol), schema)
-    if largest > KMEANS_TASK_MAX_POINTS:
-        large = pts.join(sizes.filter(F.col("key_points") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
-        labels = labels.unionByName(_kmeans_distributed(large, dims, keys, max_iter, tol))
-    return labels
-
-
-def _kmeans_distributed(pts: DataFrame, dims: int, keys: list[str], max_iter: int, tol: float) -> DataFrame:
-    """Lloyd iterations over all keys at once (one join and one aggregate per iteration)."""
-    w = Window.partitionBy(*keys).orderBy(F.round(F.col("x")[0], 10), "permno")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    seeded = pts.withColumn("rn", F.row_number().over(w) - 1).withColumn("key_points", n)
-    seeded = seeded.withColumn(
-        "cid", F.floor((F.col("rn") * F.least(F.col("k"), F.col("key_points"))) / F.col("key_points")).cast("int")
-    )
-    cents = _centroids(seeded, keys, dims).checkpoint()
-    pts = pts.select(*keys, "permno", "x")
-    for _ in range(max_iter):
-        new = _centroids(_assign(pts, cents, keys), keys, dims)
-        moved = new.join(cents.withColumnRenamed("c", "old"), [*keys, "cid"], "full_outer")
-        moved = moved.withColumn("shift", F.coalesce(_sq_dist(F.col("c"), F.col("old")), F.lit(float("inf"))))
-        moved = moved.checkpoint()
-        shift = moved.agg(F.max("shift")).first()[0]
-        cents = moved.filter(F.col("c").isNotNull()).select(*keys, "cid", "c")
-        if shift is None or shift <= tol:
-            break
-    final = _assign(pts, cents, keys)
-    first_ids = final.groupBy(*keys, "cid").agg(F.min("permno").alias("first_id"))
-    label = first_ids.withColumn(
-        "cluster", (F.row_number().over(Window.partitionBy(*keys).orderBy("first_id")) - 1).cast("int")
+    points = points.select(*keys, "permno", "features").checkpoint()
+    fit = pca_fit(points, dims, keys).filter(F.col("eigenvalues").isNotNull())
+    fit = fit.withColumn("slices", F.ceil(F.col("assets") / SLICE_POINTS)).checkpoint()
+    dealt = points.join(fit.select(*keys, "slices"), keys).withColumn("slice", F.pmod(F.xxhash64("permno"), "slices"))
+    each = runs.select(*keys, F.col("v").cast("double"), F.col("k").cast("int")).join(fit, keys)
+    each = each.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    # Aliases, since both sides may come from one table.
+    own = [F.col(c).alias(c) for c in (*keys, "slice")]
+    each = each.select(*own, "v", "k", "mean", "eigenvalues", "components")
+
+    named = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema.fields if f.name in keys)
+    place = f"{named}, v double, k int, slice long, part int"
+    parts = (
+        dealt.drop("slices")
+        .groupBy(*keys, "slice")
+        .cogroup(each.groupBy(*keys, "slice"))
+        .applyInPandas(_cluster_slice(keys), f"{place}, centre array<double>, points long, first_id long, members array<long>")
+        .checkpoint()
     )
-    return final.join(label, [*keys, "cid"]).select(*keys, "permno", "cluster")
-
-
-def reduce_and_cluster(
-    points: DataFrame,
-    variance: float | str,
-    k: int | str,
-    dims: int,
-    keys: Sequence[str] = ("buy_date",),
-    max_iter: int = 20,
-    tol: float = 1e-12,
-) -> DataFrame:
-    """PCA to a variance share, then k-means, per key: ``keys..., permno, cluster``.
-
-    ``points`` has ``keys..., permno, features``; ``variance`` and ``k`` are
-    numbers or columns of ``points``.  Keys with at most
-    :data:`KMEANS_TASK_MAX_POINTS` points are reduced and clustered whole
-    as one group (NumPy in ``applyInPandas``); larger keys use
-    :func:`pca_fit`, :func:`pca_scores` and distributed k-means.  Both
-    follow the same rules, so they agree up to floating-point rounding.
-    Keys with fewer than two points or no variance get no clusters.
-    """
-    keys = list(keys)
-    vc = F.lit(float(variance)) if not isinstance(variance, str) else F.col(variance)
-    kc = F.lit(k) if isinstance(k, int) else F.col(k)
-    pts = points.select(*keys, "permno", "features", vc.cast("double").alias("v"), kc.alias("k")).checkpoint()
-    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("key_points")).checkpoint()
-    largest = sizes.agg(F.max("key_points")).first()[0] or 0
-    small = pts.join(sizes.filter(F.col("key_points") <= KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
-    key_fields = [f for f in pts.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("permno", T.LongType()), T.StructField("cluster", T.IntegerType())])
-    labels = small.groupBy(*keys).applyInPandas(_solve_sorted_groups(keys, max_iter, tol, reduce_dims=dims), schema)
-    if largest > KMEANS_TASK_MAX_POINTS:
-        large = pts.join(sizes.filter(F.col("key_points") > KMEANS_TASK_MAX_POINTS).select(*keys), keys, "left_semi")
-        params = large.select(*keys, "v", "k").distinct()
-        fit = pca_fit(large, dims, keys).join(params, keys)
-        scored = pca_scores(large, fit, "v", keys).filter(F.col("scores").isNotNull()).join(params, keys)
-        big = scored.select(*keys, "permno", F.col("scores").alias("x"), "k")
-        labels = labels.unionByName(_kmeans_distributed(big, dims, keys, max_iter, tol))
-    return labels
+    merged = parts.drop("members").groupBy(*keys, "v", "k").applyInPandas(_merge_parts(keys), f"{place}, cluster int")
+    found = parts.select(*keys, "v", "k", "slice", "part", "members").join(merged, [*keys, "v", "k", "slice", "part"])
+    return found.select(*keys, "v", "k", F.explode("members").alias("permno"), "cluster")

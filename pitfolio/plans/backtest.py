@@ -22,8 +22,9 @@ from pitfolio.operators.calendar import (
     price_date_positions,
     rebalance_dates,
 )
-from pitfolio.operators.pit import snapshot_prices, snapshot_ratios, universe
+from pitfolio.operators.pit import lookback_join, snapshot_prices, snapshot_ratios, universe
 from pitfolio.operators.portfolio import equal_weights, portfolio_returns, with_wealth
+from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
 from pitfolio.plans.panel import Panel
 
 # Longest lookback or holding span accepted by the sweeps, in months.
@@ -132,52 +133,33 @@ def equal_weight_positions(panel: Panel) -> DataFrame:
     )
 
 
-def momentum_plan(
-    panel: Panel,
-    buys: DataFrame,
-    n_prices: int | str,
-    n_ratios: int | str = 1,
-    keys: Sequence[str] = (),
-    key_bound: int = 1,
-    clusters: Callable[[DataFrame], DataFrame] | None = None,
-    shared: tuple[DataFrame, DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """Momentum leaders per cluster to the greedy depth, for every buy date (and key) at once.
-
-    By default sectors (``sic2`` on the ratio date) are the clusters;
-    ``clusters(elig)`` may instead return ``keys..., buy_date, permno, cluster``
-    for the eligible assets (assets it leaves out are not selected).
-    ``shared`` may supply ``(elig, lookback)`` computed elsewhere (a sweep
-    derives every lookback's universe from one pass).
-    Returns the intermediate tables by name: ``elig``, ``lookback``,
-    ``ranked``, ``depths`` and ``weights``.
+def momentum_ranks(panel: Panel, buys: DataFrame, n_prices: int, n_ratios: int = 1) -> dict[str, DataFrame]:
+    """Eligible assets ranked by momentum within their sector: tables ``elig``, ``lookback`` and ``ranked``."""
+    pmap, rmap = date_map(panel, buys, n_prices), date_map(panel, buys, n_ratios)
+    elig = universe(panel.prices, panel.ratios, pmap, rmap)
+    return {"elig": elig, "lookback": lookback_join(panel.prices, pmap), "ranked": rank_in_cluster(elig)}
+
+
+def momentum_weights(elig: DataFrame, cluster: str = "sic2", keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Momentum leaders of each cluster down to the greedy depth: ``(depths, weights)``.
+
+    ``elig`` has one row per ``keys..., buy_date, permno`` with its lookback
+    statistics and the column ``cluster``; a sweep adds its parameters as keys.
     """
-    from pitfolio.operators.pit import eligible_from_lookbacks, lookback_join
-    from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
-
-    if shared is not None:
-        elig, lookback = shared
-    else:
-        pmap = date_map(panel, buys, n_prices, keys, key_bound=key_bound)
-        rmap = date_map(panel, buys, n_ratios, keys, key_bound=key_bound)
-        lookback = lookback_join(panel.prices, pmap)
-        ratio_lb = panel.ratios.select("permno", "date", "sic2").join(rmap, "date")
-        elig = eligible_from_lookbacks(lookback, ratio_lb, keys)
-    cluster = "sic2"
-    if clusters is not None:
-        labels = clusters(elig).select(*keys, "buy_date", "permno", "cluster")
-        elig = elig.join(labels, [*keys, "buy_date", "permno"])
-        cluster = "cluster"
     ranked = rank_in_cluster(elig, cluster, keys).persist(StorageLevel.MEMORY_AND_DISK)
     depths = greedy_depth_of(ranked, keys)
-    weights = depth_weights(ranked, depths, cluster, keys)
-    return {"elig": elig, "lookback": lookback, "ranked": ranked, "depths": depths, "weights": weights}
+    return depths, depth_weights(ranked, depths, cluster, keys)
+
+
+def sector_momentum(panel: Panel, n_prices: int = 3, n_ratios: int = 1, frequency: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sector momentum for one setting: ``(buys, depths, weights)``."""
+    buys = schedule(panel, n_prices, n_ratios, frequency)
+    return buys, *momentum_weights(eligible(panel, buys, n_prices, n_ratios))
 
 
 def sector_momentum_returns(panel: Panel, n_prices: int = 3, n_ratios: int = 1, frequency: int = 1) -> DataFrame:
     """Backtest of sector momentum: ``date, ret, wealth, drawdown``."""
-    buys = schedule(panel, n_prices, n_ratios, frequency)
-    weights = momentum_plan(panel, buys, n_prices, n_ratios)["weights"]
+    buys, _, weights = sector_momentum(panel, n_prices, n_ratios, frequency)
     return backtest_returns(panel, weights.select("buy_date", "permno", "weight"), buys).select(
         "date", "ret", "wealth", "drawdown"
     )
@@ -185,11 +167,7 @@ def sector_momentum_returns(panel: Panel, n_prices: int = 3, n_ratios: int = 1,
 
 def sector_momentum_rule(elig: DataFrame, prices_seen: DataFrame, ratios_seen: DataFrame) -> DataFrame:
     """Allocation rule: sector momentum leaders to the greedy depth, from the snapshot alone."""
-    from pitfolio.operators.selection import depth_weights, greedy_depth_of, rank_in_cluster
-
-    ranked = rank_in_cluster(elig, "sic2").persist(StorageLevel.MEMORY_AND_DISK)
-    depths = greedy_depth_of(ranked)
-    return depth_weights(ranked, depths, "sic2")
+    return momentum_weights(elig)[1]
 
 
 def ratio_points(panel: Panel, elig: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -200,45 +178,32 @@ def ratio_points(panel: Panel, elig: DataFrame, keys: Sequence[str] = ()) -> Dat
     return elig.select(*keys, "buy_date", "permno", "ratio_date").join(feats, ["permno", "ratio_date"])
 
 
-def kmeans_clusters(
-    panel: Panel,
-    variance: float | str,
-    k: int | str,
-    keys: Sequence[str] = (),
-    params: DataFrame | None = None,
-) -> Callable[[DataFrame], DataFrame]:
-    """Cluster rule: normalise, reduce by PCA to the variance share, then k-means, per buy date.
-
-    ``variance`` and ``k`` are numbers, or names of columns of ``params``
-    (one row per ``keys`` value, e.g. per trial).
-    """
+def kmeans_clusters(panel: Panel, variance: float, k: int) -> Callable[[DataFrame], DataFrame]:
+    """Cluster rule: normalise, reduce by PCA to the variance share, then k-means, per buy date."""
     from pitfolio.operators.features import reduce_and_cluster
 
     def rule(elig: DataFrame) -> DataFrame:
-        k_keys = [*keys, "buy_date"]
-        pts = ratio_points(panel, elig, keys)
-        v_arg, k_arg = variance, k
-        if isinstance(variance, str) or isinstance(k, str):
-            cols = [c for c in (variance, k) if isinstance(c, str)]
-            pts = pts.join(params.select(*keys, *cols), list(keys))
-        return reduce_and_cluster(pts, v_arg, k_arg, len(panel.kept) + 1, k_keys)
+        runs = elig.select("buy_date").distinct().withColumns({"v": F.lit(variance), "k": F.lit(k)})
+        return reduce_and_cluster(ratio_points(panel, elig), runs, len(panel.kept) + 1).drop("v", "k")
 
     return rule
 
 
-def cluster_momentum_plan(
+def cluster_momentum(
     panel: Panel, n_prices: int = 3, frequency: int = 1, variance: float = 0.9, k: int = 15
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Cluster momentum for one setting: ``(buys, plan tables)`` with clusters from per-date k-means."""
+) -> tuple[DataFrame, DataFrame]:
+    """Cluster momentum for one setting, with clusters from per-date k-means: ``(buys, weights)``."""
     buys = schedule(panel, n_prices, 1, frequency)
-    return buys, momentum_plan(panel, buys, n_prices, 1, clusters=kmeans_clusters(panel, variance, k))
+    elig = eligible(panel, buys, n_prices, 1)
+    elig = elig.join(kmeans_clusters(panel, variance, k)(elig), ["buy_date", "permno"])
+    return buys, momentum_weights(elig, "cluster")[1]
 
 
 def cluster_momentum_returns(
     panel: Panel, n_prices: int = 3, frequency: int = 1, variance: float = 0.9, k: int = 15
 ) -> DataFrame:
     """Backtest of cluster momentum: ``date, ret, wealth, drawdown``."""
-    buys, plan = cluster_momentum_plan(panel, n_prices, frequency, variance, k)
-    return backtest_returns(panel, plan["weights"].select("buy_date", "permno", "weight"), buys).select(
+    buys, weights = cluster_momentum(panel, n_prices, frequency, variance, k)
+    return backtest_returns(panel, weights.select("buy_date", "permno", "weight"), buys).select(
         "date", "ret", "wealth", "drawdown"
     )

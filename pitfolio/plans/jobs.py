@@ -12,6 +12,7 @@ missing-value limit 20,000, a 3-month lookback for selection studies.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from pitfolio.operators import calendar as cal
 from pitfolio.operators import pit
 from pitfolio.operators.portfolio import equal_weights, market_returns as market_mean
 from pitfolio.operators import selection
-from pitfolio.plans import backtest
-from pitfolio.plans.panel import Panel, load_panel
+from pitfolio.plans import backtest, reports
+from pitfolio.plans.panel import Panel, StoredPanel, load_panel
 from pitfolio.sources.store import read_store, table_path, write_store
 
 # Lookback and frequency of the selection studies (momentum, ranks, depth).
@@ -307,20 +308,55 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strategy beside market: metrics, beta, final wealth, worst drawdown and position counts."""
     panel = load_panel(spark, data_dir)
-    series = baseline_series(panel)
-    m = metrics.return_metrics(series)
-    wealth = timeseries.cumulative_returns(series)
-    dd = timeseries.drawdown_curves(wealth).groupBy("series").agg(F.min("drawdown").alias("max_drawdown"))
-    final = wealth.groupBy("series").agg(F.max_by("wealth", "date").alias("final_wealth"))
-    beta = _beta(panel).select(F.lit("strategy").alias("series"), "beta")
-    pos = backtest.equal_weight_positions(panel).agg(
-        F.min("positions").alias("min_positions"), F.max("positions").alias("max_positions")
-    ).select(F.lit("strategy").alias("series"), "*")
-    out = m.join(beta, "series", "left").join(final, "series", "left").join(dd, "series", "left").join(pos, "series", "left")
-    return out.select(
-        "series", "months", "mean", "std", "sharpe", "skew", "kurtosis", "beta",
-        "final_wealth", "max_drawdown", "min_positions", "max_positions",
-    )
+    positions = backtest.equal_weight_positions(panel).withColumn("series", F.lit("strategy"))
+    return reports.strategy_report(reports.series_curves(baseline_series(panel)), market_mean(panel.prices), positions)
+
+
+def _built_in(panel: Panel) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Rebalance dates and weights of the momentum strategies with their standard settings."""
+    buys, _, weights = backtest.sector_momentum(panel, STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+    return {
+        "sector_momentum": (buys, weights),
+        "cluster_momentum": backtest.cluster_momentum(panel, CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K),
+    }
+
+
+def _positions(strategies: dict[str, tuple[DataFrame, DataFrame]], name: str) -> DataFrame:
+    """Positions per rebalance of several strategies, named in the column ``name``."""
+    each = [reports.rebalance_positions(*s).select(F.lit(k).alias(name), "*") for k, s in strategies.items()]
+    return reduce(DataFrame.unionByName, each)
+
+
+def momentum_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector and cluster momentum beside the market; also stores the monthly curves behind the report."""
+    panel = load_panel(spark, data_dir, backfill=True)
+    market = market_mean(panel.prices)
+    strategies = {k: (buys, w.select("buy_date", "permno", "weight").checkpoint()) for k, (buys, w) in _built_in(panel).items()}
+    series = market.select(F.lit("market").alias("series"), "date", F.col("market_ret").alias("ret"))
+    for name, (buys, w) in strategies.items():
+        series = series.unionByName(backtest.backtest_returns(panel, w, buys).select(F.lit(name).alias("series"), "date", "ret"))
+    curves = _stored(reports.series_curves(series), spark, data_dir, "momentum_curves")
+    return reports.strategy_report(curves, market, _positions(strategies, "series"))
+
+
+def backtest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets that each built-in strategy holds from every rebalance on, and until when."""
+    panel = load_panel(spark, data_dir, backfill=True)
+    buys = backtest.schedule(panel, 1, 1, 1)
+    baseline = {"equal_weight": (buys, equal_weights(backtest.eligible(panel, buys, 1, 1)))}
+    return _positions(baseline | _built_in(panel), "strategy")
+
+
+def stored_panel_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean once, store the clean tables, and run two backtests that read only those."""
+    raw = load_panel(spark, data_dir, backfill=True)
+    prices = _stored(raw.prices, spark, data_dir, "panel/prices")
+    panel = StoredPanel(prices, _stored(raw.ratios, spark, data_dir, "panel/ratios"))
+    runs = {
+        "equal_weight": backtest.equal_weight_returns(panel),
+        "sector_momentum": backtest.sector_momentum_returns(panel, 9, 1, 7),
+    }
+    return reduce(DataFrame.unionByName, [r.select(F.lit(k).alias("strategy"), "*") for k, r in runs.items()])
 
 
 def benchmark_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,45 +401,46 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- selection studies
 
-def _momentum_plan(panel: Panel) -> dict[str, DataFrame]:
+def _momentum_ranks(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    panel = load_panel(spark, data_dir)
     buys = backtest.schedule(panel, STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
-    return backtest.momentum_plan(panel, buys, STUDY_N_PRICES, STUDY_N_RATIOS)
+    return backtest.momentum_ranks(panel, buys, STUDY_N_PRICES, STUDY_N_RATIOS)
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross lookback return of every eligible asset at each rebalance date."""
-    plan = _momentum_plan(load_panel(spark, data_dir))
-    return plan["elig"].select("buy_date", "permno", "momentum", F.col("rows").alias("months"), "priced")
+    elig = _momentum_ranks(spark, data_dir)["elig"]
+    return elig.select("buy_date", "permno", "momentum", F.col("rows").alias("months"), "priced")
 
 
 def top_n_per_cluster(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The ``n`` highest-momentum assets of each sector at each rebalance date."""
-    plan = _momentum_plan(load_panel(spark, data_dir))
-    return selection.top_n_per_cluster(plan["ranked"], n).select("buy_date", "sic2", "permno", "momentum", F.col("rank").cast("int"))
+    top = selection.top_n_per_cluster(_momentum_ranks(spark, data_dir)["ranked"], n)
+    return top.select("buy_date", "sic2", "permno", "momentum", F.col("rank").cast("int"))
 
 
 def return_covariance(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Pairwise lookback covariance among each sector's ``n`` leaders."""
-    plan = _momentum_plan(load_panel(spark, data_dir))
+    plan = _momentum_ranks(spark, data_dir)
     return selection.return_covariance(selection.top_n_per_cluster(plan["ranked"], n), plan["lookback"])
 
 
 def portfolio_sharpe(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Lookback Sharpe ratio of the equal-weight portfolio of each sector's ``n`` leaders."""
-    plan = _momentum_plan(load_panel(spark, data_dir))
+    plan = _momentum_ranks(spark, data_dir)
     return selection.portfolio_sharpe(plan["ranked"], plan["lookback"], n)
 
 
 def greedy_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leaders per sector to hold: deepen while the lookback Sharpe strictly rises."""
-    plan = _momentum_plan(load_panel(spark, data_dir))
-    return plan["depths"].select("buy_date", F.col("depth").cast("int"), "assets", "sharpe")
+    _, depths, _ = backtest.sector_momentum(load_panel(spark, data_dir), STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+    return depths.select("buy_date", F.col("depth").cast("int"), "assets", "sharpe")
 
 
 def sector_momentum_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal weights on the sector leaders down to the greedy depth."""
-    plan = _momentum_plan(load_panel(spark, data_dir))
-    return plan["weights"].select("buy_date", "permno", "sic2", "weight")
+    _, _, w = backtest.sector_momentum(load_panel(spark, data_dir), STUDY_N_PRICES, STUDY_N_RATIOS, STUDY_FREQUENCY)
+    return w.select("buy_date", "permno", "sic2", "weight")
 
 
 def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,6 +581,27 @@ def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("series", "months", "mean", "std", "sharpe", beta_col.alias("beta"), "max_drawdown", "final_wealth")
 
 
+def user_strategy_holdout(spark: SparkSession, data_dir: str, cutoff: str = "2017") -> DataFrame:
+    """Metrics of each user strategy before the cutoff (train), from it on (test) and over its whole life (full).
+
+    Every strategy has a row per period, even without months.  The market's variance behind beta is
+    that of the months before the cutoff for ``train``, and of all months otherwise.
+    """
+    panel = load_panel(spark, data_dir)
+    keys, early = ["strategy", "period"], F.col("date") < F.lit(cutoff).cast("date")
+    rets = weights.strategy_returns(panel.target_weights, panel.prices, panel.price_dates)
+    split = F.array(F.when(early, "train").otherwise("test"), F.lit("full"))
+    rets = rets.select("strategy", F.explode(split).alias("period"), "date", "ret")
+    market, train = market_mean(panel.prices), F.col("period") == "train"
+    beta = metrics.market_beta(rets.filter(train), market.filter(early), keys).unionByName(
+        metrics.market_beta(rets.filter(~train), market, keys)
+    )
+    names = panel.target_weights.select("strategy").distinct()
+    periods = names.select("strategy", F.explode(F.array(*map(F.lit, ("train", "test", "full")))).alias("period"))
+    out = periods.join(metrics.return_metrics(rets, keys), keys, "left").join(beta.drop("dates"), keys, "left")
+    return out.fillna(0, ["months"])
+
+
 def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-year compounded returns of the baseline, the market and each user strategy, plus totals."""
     panel = load_panel(spark, data_dir)
@@ -560,6 +618,8 @@ def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Settings of the first cluster momentum run: 3-month lookback, monthly, 90 % variance, 15 clusters.
 CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K = 3, 1, 0.9, 15
+# Lookback, variance share and clusters of the tuned strategy.
+TUNED_CLUSTER = 9, 0.11384586984345649, 25
 
 
 def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -597,13 +657,13 @@ def kmeans_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the cluster momentum strategy: k-means clusters, momentum leaders to the greedy depth."""
-    _, plan = backtest.cluster_momentum_plan(load_panel(spark, data_dir), CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K)
-    return plan["weights"].select("buy_date", "permno", "cluster", "weight")
+    _, w = backtest.cluster_momentum(load_panel(spark, data_dir), CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K)
+    return w.select("buy_date", "permno", "cluster", "weight")
 
 
 def cluster_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest of the cluster momentum strategy: ``date, ret, wealth, drawdown``."""
-    return backtest.cluster_momentum_returns(load_panel(spark, data_dir), CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K)
+    """Backtest of the cluster momentum strategy on all assets, those added later included: ``date, ret, wealth, drawdown``."""
+    return backtest.cluster_momentum_returns(load_panel(spark, data_dir, backfill=True), CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K)
 
 
 # ---------------------------------------------------------------- parameter search
@@ -629,7 +689,31 @@ def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     from pitfolio.plans import tuning
 
     panel = load_panel(spark, data_dir)
-    return tuning.holdout_validation(panel, panel.trials, "2017")
+    return tuning.holdout_validation(panel, panel.trials, "2017").drop("n", "f", "v", "k")
+
+
+def cluster_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune cluster momentum before 2017, then evaluate the winner on train, test and full periods."""
+    from pitfolio.plans import tuning
+
+    panel = load_panel(spark, data_dir, backfill=True)
+    run = lambda p, best: backtest.cluster_momentum_returns(p, best.n, best.f, best.v, best.k)
+    return tuning.holdout_validation(panel, panel.trials, "2017", tuning.cluster_parameter_sweep, run)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade cluster momentum each year with the setting that was best on all earlier months."""
+    from pitfolio.plans import tuning
+
+    panel = load_panel(spark, data_dir, backfill=True)
+    return tuning.walk_forward(panel, panel.trials)
+
+
+def trading_frequency_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover, Sharpe and break-even cost of the tuned cluster momentum for rebalances every 1 to 12 months."""
+    from pitfolio.plans import tuning
+
+    return tuning.frequency_costs(load_panel(spark, data_dir, backfill=True), *TUNED_CLUSTER)
 
 
 def cluster_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitfolio.operators import cleaning
 from pitfolio.operators.calendar import trading_calendar
-from pitfolio.sources.raw import read_raw_prices, read_raw_ratios, read_target_weights, read_trials
+from pitfolio.sources.raw import RATIO_COLUMNS, read_raw_prices, read_raw_ratios, read_target_weights, read_trials
 
 
 def table_file(data_dir: str, name: str) -> str:
@@ -31,16 +31,24 @@ class Panel:
     data_dir: str
     max_time: str | None = cleaning.DEFAULT_MAX_TIME
     max_na: int = cleaning.DEFAULT_MAX_NA
+    #: Also read the rows of assets that the vendor added later (``backfill_prices``, ``backfill_ratios``).
+    backfill: bool = False
     _profile: cleaning.RatioProfile | None = field(default=None, repr=False)
     memo: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return read_raw_prices(self.spark, table_file(self.data_dir, "raw_prices"))
+        rows = read_raw_prices(self.spark, table_file(self.data_dir, "raw_prices"))
+        if self.backfill:
+            rows = rows.unionByName(read_raw_prices(self.spark, table_file(self.data_dir, "backfill_prices")))
+        return rows
 
     @cached_property
     def raw_ratios(self) -> DataFrame:
-        return read_raw_ratios(self.spark, table_file(self.data_dir, "raw_ratios"))
+        rows = read_raw_ratios(self.spark, table_file(self.data_dir, "raw_ratios"))
+        if self.backfill:
+            rows = rows.unionByName(read_raw_ratios(self.spark, table_file(self.data_dir, "backfill_ratios")))
+        return rows
 
     @cached_property
     def target_weights(self) -> DataFrame:
@@ -95,7 +103,7 @@ class Panel:
 
     def cut(self, max_time: str) -> "Panel":
         """The same data with a training cutoff; the ratio columns stay those of the uncut data."""
-        return Panel(self.spark, self.data_dir, max_time, self.max_na, self.profile)
+        return Panel(self.spark, self.data_dir, max_time, self.max_na, self.backfill, self.profile)
 
 
 def load_panel(
@@ -103,6 +111,34 @@ def load_panel(
     data_dir: str,
     max_time: str | None = cleaning.DEFAULT_MAX_TIME,
     max_na: int = cleaning.DEFAULT_MAX_NA,
+    backfill: bool = False,
 ) -> Panel:
     """The clean panel of the raw tables in ``data_dir``."""
-    return Panel(spark, data_dir, max_time, max_na)
+    return Panel(spark, data_dir, max_time, max_na, backfill)
+
+
+class StoredPanel(Panel):
+    """A panel opened from stored clean tables, for any number of backtests without cleaning again.
+
+    It never reads raw files, so rows that arrive later change nothing until the tables are stored anew.
+    """
+
+    def __init__(self, prices: DataFrame, ratios: DataFrame):
+        super().__init__(prices.sparkSession, data_dir="")
+        self._stored_prices, self._stored_ratios = prices, ratios
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return self._stored_prices.select("permno", "date", "ret")
+
+    @cached_property
+    def ratios(self) -> DataFrame:
+        return self._stored_ratios.select("permno", "date", *self.kept, "sic2")
+
+    @property
+    def kept(self) -> list[str]:
+        return [c for c in self._stored_ratios.columns if c in RATIO_COLUMNS]
+
+    @cached_property
+    def months(self) -> int:
+        return self.calendar.count()

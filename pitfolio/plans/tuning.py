@@ -11,25 +11,29 @@ not grow with the number of trials.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from pitfolio.functions.stats import safe_div
 from pitfolio.operators import metrics
-from pitfolio.operators.calendar import check_depth, rebalance_dates
+from pitfolio.operators.calendar import check_depth, holding_periods, rebalance_dates
+from pitfolio.operators.features import reduce_and_cluster
 from pitfolio.operators.portfolio import market_returns
+from pitfolio.operators.weights import portfolio_turnover
 from pitfolio.plans import backtest
 from pitfolio.plans.panel import Panel
 
 SQRT12 = math.sqrt(12.0)
 
 
-def _trial_bounds(trials: DataFrame) -> tuple[int, int, int]:
-    """Smallest and largest lookback and the number of distinct lookbacks (one tiny row)."""
-    row = trials.agg(F.min("n"), F.max("n"), F.count_distinct("n"), F.min("f")).first()
-    n_min, n_max, n_count, f_min = (int(v) if v is not None else 1 for v in row)
+def _trial_bounds(trials: DataFrame) -> tuple[int, int]:
+    """Smallest and largest lookback (one tiny row)."""
+    n_min, n_max, f_min = (int(v) if v is not None else 1 for v in trials.agg(F.min("n"), F.max("n"), F.min("f")).first())
     check_depth(n=n_min, f=f_min)
-    return n_min, n_max, n_count
+    return n_min, n_max
 
 
 def sharpe_score(returns: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,13 +45,13 @@ def sharpe_score(returns: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, "months", sharpe.alias("sharpe"))
 
 
-def shared_lookback_universe(panel: Panel, ns: DataFrame, n_min: int, n_max: int) -> tuple[DataFrame, DataFrame]:
+def shared_lookback_universe(panel: Panel, ns: DataFrame, n_min: int, n_max: int) -> DataFrame:
     """Eligible assets for every lookback ``n`` in ``ns`` from one pass over the longest lookback.
 
     Each (buy date, asset) gathers its returns on the ``n_max`` dates before
     the buy date once (a bounded array); the universe, momentum and presence
     mask of a shorter lookback are slices of that array.  Returns
-    ``(elig, lookback)`` keyed by ``n`` as :func:`backtest.momentum_plan` expects.
+    the columns of :func:`backtest.eligible`, keyed by ``n``.
     """
     from pitfolio.operators.calendar import lookback_dates
 
@@ -73,7 +77,7 @@ def shared_lookback_universe(panel: Panel, ns: DataFrame, n_min: int, n_max: int
         F.lit(0).cast("long"),
         lambda a, s_: a + F.pow(F.lit(2.0), s_["lag"] - 1).cast("long"),
     )
-    elig = keyed.select(
+    return keyed.select(
         "n", "buy_date", "permno",
         F.col("n").cast("long").alias("rows"),
         F.size(present).cast("long").alias("priced"),
@@ -83,25 +87,18 @@ def shared_lookback_universe(panel: Panel, ns: DataFrame, n_min: int, n_max: int
         rets.alias("rets"),
         "sic2", "ratio_date",
     )
-    # Lookback rows keyed by n (row of lag l belongs to every n >= l).
-    lookback = rows.select(
-        "buy_date", "permno", "date", "lag", "ret", F.explode(F.sequence(F.col("lag"), F.lit(n_max))).alias("n")
-    ).join(ns, "n", "left_semi")
-    return elig, lookback
 
 
 def sector_sweep_returns(panel: Panel, trials: DataFrame) -> DataFrame:
     """Monthly returns ``n, f, date, ret`` of sector momentum for every distinct (n, f) of ``trials``."""
-    n_min, n_max, n_count = _trial_bounds(trials)
+    n_min, n_max = _trial_bounds(trials)
     ns = trials.select("n").distinct()
     nf = trials.select("n", "f").distinct()
     keyed = panel.calendar.select("date", "idx", F.explode(F.sequence(F.lit(n_min), F.lit(n_max))).alias("n"))
     keyed = keyed.join(ns, "n", "left_semi")
-    buys_n = rebalance_dates(keyed, "n", 1, 1)
-    shared = shared_lookback_universe(panel, ns, n_min, n_max)
-    plan = backtest.momentum_plan(panel, buys_n, "n", 1, keys=["n"], key_bound=n_count, shared=shared)
+    _, weights = backtest.momentum_weights(shared_lookback_universe(panel, ns, n_min, n_max), keys=["n"])
     buys_nf = rebalance_dates(keyed.join(nf, "n"), "n", 1, "f")
-    w = plan["weights"].select("n", "buy_date", "permno", "weight")
+    w = weights.select("n", "buy_date", "permno", "weight")
     rets = backtest.backtest_returns(panel, w, buys_nf, keys=["n", "f"], weight_keys=["n"])
     return rets.select("n", "f", "date", "ret")
 
@@ -123,58 +120,103 @@ def best_trial(scores: DataFrame, trials: DataFrame) -> DataFrame:
     )
 
 
-def holdout_validation(panel: Panel, trials: DataFrame, cutoff: str = "2017") -> DataFrame:
+def holdout_validation(
+    panel: Panel,
+    trials: DataFrame,
+    cutoff: str = "2017",
+    sweep: Callable[[Panel, DataFrame], DataFrame] = sector_parameter_sweep,
+    run: Callable[[Panel, Row], DataFrame] = lambda panel, best: backtest.sector_momentum_returns(panel, best.n, 1, best.f),
+) -> DataFrame:
     """Tune on data before ``cutoff``, then report the winner on the train, test and full periods.
 
-    The winning parameters are one collected row; everything else stays in Spark.
+    ``sweep(panel, trials)`` scores the trials and ``run(panel, best)`` backtests the best, by
+    default with sector momentum.  The winning parameters are one collected row; everything else stays in Spark.
     """
     train = panel.cut(cutoff)
-    best = best_trial(sector_parameter_sweep(train, trials), trials).first()
-    trial_id, n, f = int(best["trial_id"]), int(best["n"]), int(best["f"])
-    train_rets = backtest.sector_momentum_returns(train, n, 1, f).select("date", "ret")
-    full_rets = backtest.sector_momentum_returns(panel, n, 1, f).select("date", "ret")
-    start = F.lit(cutoff).cast("date")
-    periods = [
-        ("train", train_rets, market_returns(train.prices)),
-        ("test", full_rets.filter(F.col("date") >= start), market_returns(panel.prices)),
-        ("full", full_rets, market_returns(panel.prices)),
+    best = best_trial(sweep(train, trials), trials).first()
+    runs = {name: run(p, best).select(F.lit(name).alias("period"), "date", "ret") for name, p in (("train", train), ("full", panel))}
+    late = runs["full"].filter(F.col("date") >= F.lit(cutoff).cast("date")).withColumn("period", F.lit("test"))
+    parts = [
+        metrics.return_metrics(rets, keys=["period"]).join(
+            metrics.market_beta(rets, market_returns(p.prices), keys=["period"]).drop("dates"), "period", "left"
+        )
+        for rets, p in ((runs["train"], train), (late.unionByName(runs["full"]), panel))
     ]
-    rows = None
-    for name, rets, market in periods:
-        m = metrics.return_metrics(rets.withColumn("period", F.lit(name)), keys=["period"])
-        b = metrics.market_beta(rets.withColumn("period", F.lit(name)), market, keys=["period"]).select("period", "beta")
-        part = m.join(b, "period", "left")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows.select(
-        "period", F.lit(trial_id).alias("trial_id"), "months", "mean", "std", "sharpe", "skew", "kurtosis", "beta"
+    settings = [F.lit(best[c]).cast(trials.schema[c].dataType).alias(c) for c in ("trial_id", "n", "f", "v", "k")]
+    return parts[0].unionByName(parts[1]).select(
+        "period", *settings, "months", "mean", "std", "sharpe", "skew", "kurtosis", "beta"
     )
 
 
-def cluster_parameter_sweep(panel: Panel, trials: DataFrame) -> DataFrame:
-    """Every trial of (n, f, v, k) scored by the rounded Sharpe of its cluster momentum backtest.
+def cluster_sweep(panel: Panel, trials: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cluster momentum of every trial of (n, f, v, k): ``(buys, weights, returns)``, each keyed by ``trial_id``.
 
-    Keys are ``trial_id``: each trial has its own buy dates, PCA share and
-    cluster count, and all trials' fits and k-means runs share the same jobs.
+    A selection depends on the buy date, ``n``, ``v`` and ``k`` only, so trials that differ in their
+    frequency share it, and all settings of one (n, buy date) share its components.
     """
-    n_min, n_max, _ = _trial_bounds(trials)
+    n_min, n_max = _trial_bounds(trials)
     t = trials.select("trial_id", "n", "f", "v", "k")
     keyed = panel.calendar.select("date", "idx", F.explode(F.sequence(F.lit(n_min), F.lit(n_max))).alias("n"))
     buys = rebalance_dates(keyed.join(t, "n"), "n", 1, "f")
-    trial_count = trials.count()
-    # Universes are shared per (n, buy date); each trial takes the rows of its own buy dates.
-    elig_n, lookback_n = shared_lookback_universe(panel, trials.select("n").distinct(), n_min, n_max)
-    tb = buys.select("trial_id", "n", "buy_date")
-    elig = elig_n.join(tb, ["n", "buy_date"]).drop("n")
-    lookback = lookback_n.join(tb, ["n", "buy_date"]).drop("n")
-    plan = backtest.momentum_plan(
-        panel, buys, "n", 1, keys=["trial_id"], key_bound=trial_count,
-        clusters=backtest.kmeans_clusters(panel, "v", "k", keys=["trial_id"], params=t),
-        shared=(elig, lookback),
-    )
-    w = plan["weights"].select("trial_id", "buy_date", "permno", "weight")
-    rets = backtest.backtest_returns(panel, w, buys.select("trial_id", "buy_date", "idx"), keys=["trial_id"])
-    scores = sharpe_score(rets, ["trial_id"])
-    out = t.join(scores, "trial_id", "left")
+    elig = shared_lookback_universe(panel, t.select("n").distinct(), n_min, n_max).persist(StorageLevel.MEMORY_AND_DISK)
+    runs = buys.select("n", "buy_date", "v", "k").distinct()
+    labels = reduce_and_cluster(backtest.ratio_points(panel, elig, ["n"]), runs, len(panel.kept) + 1, ["n", "buy_date"])
+    _, weights = backtest.momentum_weights(elig.join(labels, ["n", "buy_date", "permno"]), "cluster", ["n", "v", "k"])
+    weights = buys.select("trial_id", "n", "v", "k", "buy_date").join(weights, ["n", "v", "k", "buy_date"])
+    weights = weights.select("trial_id", "buy_date", "permno", "weight").checkpoint()
+    buys = buys.select("trial_id", "buy_date", "idx")
+    return buys, weights, backtest.backtest_returns(panel, weights, buys, keys=["trial_id"])
+
+
+def cluster_parameter_sweep(panel: Panel, trials: DataFrame) -> DataFrame:
+    """Every trial of (n, f, v, k) scored by the rounded Sharpe of its cluster momentum backtest."""
+    scores = sharpe_score(cluster_sweep(panel, trials)[2], ["trial_id"])
+    out = trials.select("trial_id", "n", "f", "v", "k").join(scores, "trial_id", "left")
     return out.select(
         "trial_id", "n", "f", "v", "k", F.coalesce("months", F.lit(0).cast("long")).alias("months"), "sharpe"
     )
+
+
+def walk_forward(panel: Panel, trials: DataFrame) -> DataFrame:
+    """Each year's returns of the trial that scored best on all earlier months, with the market beside them.
+
+    Shows what tuning would have earned: no return of a year takes part in choosing that
+    year's trial.  Years before any trial has a score are left out.
+    """
+    rets = cluster_sweep(panel, trials)[2].select("trial_id", "date", "ret", F.year("date").alias("year")).checkpoint()
+    last = rets.agg(F.max("year")).scalar()
+    earlier = rets.filter(F.col("year") < last).select(
+        "trial_id", "ret", F.explode(F.sequence(F.col("year") + 1, last)).alias("year")
+    )
+    scores = sharpe_score(earlier, ["year", "trial_id"]).filter(F.col("sharpe").isNotNull())
+    best = scores.groupBy("year").agg(F.max(F.struct("sharpe", (-F.col("trial_id")).alias("least"))).alias("best"))
+    best = best.select("year", (-F.col("best.least")).alias("trial_id"), F.col("best.sharpe").alias("train_sharpe"))
+    chosen = rets.join(best, ["year", "trial_id"]).join(market_returns(panel.prices).drop("assets"), "date", "left")
+    growth = F.product(F.col("ret") + 1).over(Window.orderBy("date"))
+    return chosen.select("date", "trial_id", "train_sharpe", "ret", growth.alias("wealth"), "market_ret")
+
+
+def frequency_costs(panel: Panel, n: int, variance: float, k: int, longest: int = 12) -> DataFrame:
+    """Turnover, Sharpe and break-even trading cost of cluster momentum for each rebalance frequency.
+
+    The break-even cost is the lead over the market per unit traded; it is
+    negative where there is no lead, and null where nothing was traded.
+    """
+    f = panel.spark.range(1, longest + 1).select(F.col("id").cast("int").alias("f"))
+    trials = f.select(F.col("f").alias("trial_id"), F.lit(n).alias("n"), "f", F.lit(variance).alias("v"), F.lit(k).alias("k"))
+    buys, weights, rets = cluster_sweep(panel, trials)
+    rets = rets.checkpoint()
+    # A date at which nothing is held sells all that was held before, so it is a target without weights.
+    target = holding_periods(buys, ["trial_id"]).select("trial_id", "buy_date").join(weights, ["trial_id", "buy_date"], "left")
+    traded = portfolio_turnover(target.withColumnRenamed("trial_id", "strategy")).groupBy(F.col("strategy").alias("f"))
+    lead = F.col("ret") - F.coalesce("market_ret", F.lit(0.0))
+    excess = rets.join(market_returns(panel.prices), "date", "left").groupBy(F.col("trial_id").alias("f")).agg(F.sum(lead).alias("excess"))
+    scores = sharpe_score(rets, ["trial_id"]).withColumnRenamed("trial_id", "f")
+    out = f.join(scores, "f", "left").join(traded.agg(F.sum("turnover").alias("turnover")), "f", "left").join(excess, "f", "left")
+    out = out.fillna(0, ["months", "turnover", "excess"])
+    return out.select(
+        "f", "months", "sharpe", "turnover",
+        safe_div(12 * F.col("turnover"), F.nullif("months", F.lit(0))).alias("yearly_turnover"),
+        "excess",
+        safe_div(F.col("excess"), F.nullif("turnover", F.lit(0.0))).alias("breakeven_cost"),
+    )

@@ -1,4 +1,4 @@
-"""PCA against NumPy, k-means on planted clusters, and both k-means paths agreeing."""
+"""PCA against NumPy, and k-means on planted clusters."""
 
 import datetime
 
@@ -42,33 +42,39 @@ def _blobs():
     return np.vstack([c + rng.normal(scale=0.3, size=(15, 2)) for c in centres])
 
 
-def test_kmeans_recovers_planted_clusters_on_both_paths(spark, monkeypatch):
-    x = _blobs()
-    pts = _points(spark, {datetime.date(2020, 1, 31): x}).withColumnRenamed("features", "x")
-    task = {r.permno: r.cluster for r in fe.kmeans(pts, 3, 2).collect()}
-    truth = {1000 + i: i // 15 for i in range(45)}
-    for a in truth:
-        for b in truth:
-            assert (task[a] == task[b]) == (truth[a] == truth[b])
-    monkeypatch.setattr(fe, "KMEANS_TASK_MAX_POINTS", 0)
-    dist = {r.permno: r.cluster for r in fe.kmeans(pts, 3, 2).collect()}
-    assert dist == task
+def _clusters(spark, groups: dict, v: float, k: int) -> dict:
+    points = _points(spark, groups)
+    runs = points.select("buy_date", F.lit(v).alias("v"), F.lit(k).alias("k")).distinct()
+    rows = fe.reduce_and_cluster(points, runs, len(next(iter(groups.values()))[0])).collect()
+    return {(r.buy_date, r.permno): r.cluster for r in rows}
 
 
-def test_kmeans_caps_k_and_numbers_by_least_id(spark):
-    pts = _points(spark, {datetime.date(2020, 1, 31): np.array([[0.0], [5.0]])}).withColumnRenamed("features", "x")
-    got = {r.permno: r.cluster for r in fe.kmeans(pts, 15, 1).collect()}
-    assert got == {1000: 0, 1001: 1}
+@pytest.mark.parametrize("slice_points", [fe.SLICE_POINTS, 12])
+def test_planted_clusters_are_found_from_one_slice_or_many(spark, monkeypatch, slice_points):
+    monkeypatch.setattr(fe, "SLICE_POINTS", slice_points)
+    day = datetime.date(2020, 1, 31)
+    assert _clusters(spark, {day: _blobs()}, 1.0, 3) == {(day, 1000 + i): i // 15 for i in range(45)}
 
 
-def test_reduce_and_cluster_paths_agree(spark, monkeypatch):
+def test_few_points_get_a_cluster_each_and_equal_points_none(spark):
+    day, other = datetime.date(2020, 1, 31), datetime.date(2020, 2, 29)
+    got = _clusters(spark, {day: np.array([[0.0], [5.0]]), other: np.array([[2.0], [2.0]])}, 0.9, 15)
+    assert got == {(day, 1000): 0, (day, 1001): 1}
+
+
+def test_every_setting_of_a_key_equals_its_single_run(spark):
     rng = np.random.default_rng(9)
-    groups = {}
-    for m in (1, 2, 3):
-        centres = rng.normal(scale=5, size=(4, 6))
-        groups[datetime.date(2021, m, 28)] = np.vstack([c + rng.normal(scale=0.5, size=(12, 6)) for c in centres])
-    pts = _points(spark, groups).checkpoint()
-    task = {(r.buy_date, r.permno): r.cluster for r in fe.reduce_and_cluster(pts, 0.8, 4, 6).collect()}
-    monkeypatch.setattr(fe, "KMEANS_TASK_MAX_POINTS", 0)
-    dist = {(r.buy_date, r.permno): r.cluster for r in fe.reduce_and_cluster(pts, 0.8, 4, 6).collect()}
-    assert len(task) == 144 and task == dist
+    groups = {datetime.date(2021, m, 28): rng.normal(size=(40, 6)) * [9, 5, 3, 1, 1, 1] for m in (1, 2)}
+    settings = [(0.3, 4), (0.9, 4), (0.9, 7)]
+    points = _points(spark, groups)
+    days = points.select("buy_date").distinct()
+    runs = days.crossJoin(spark.createDataFrame(settings, "v double, k int"))
+    together = fe.reduce_and_cluster(points, runs, 6).collect()
+    for v, k in settings:
+        assert {(r.buy_date, r.permno): r.cluster for r in together if (r.v, r.k) == (v, k)} == _clusters(spark, groups, v, k)
+
+
+def test_settled_labels_are_nearest_centres():
+    x = np.random.default_rng(1).normal(size=(500, 3))
+    label, centres = fe.lloyd(x, np.ones(500), np.arange(500), 8)
+    assert (((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == label).all()

@@ -85,19 +85,14 @@ def test_sweep_rows_equal_single_runs(spark):
 
 
 def test_keyed_plan_equals_single_plan_per_lookback(spark):
-    from pitfolio.operators.calendar import rebalance_dates
-
     prices, ratios = _panel_rows(17, months=24, assets=30)
     panel = load_panel(spark, write_raw(prices, ratios))
     ns = spark.createDataFrame([(2,), (4,)], "n int")
-    keyed = panel.calendar.select("date", "idx", F.explode(F.sequence(F.lit(2), F.lit(4))).alias("n")).join(ns, "n", "left_semi")
-    buys_n = rebalance_dates(keyed, "n", 1, 1)
-    shared = tuning.shared_lookback_universe(panel, ns, 2, 4)
-    plan = backtest.momentum_plan(panel, buys_n, "n", 1, keys=["n"], key_bound=2, shared=shared)
+    depths, _ = backtest.momentum_weights(tuning.shared_lookback_universe(panel, ns, 2, 4), keys=["n"])
     for n in (2, 4):
-        single = backtest.momentum_plan(panel, backtest.schedule(panel, n, 1, 1), n, 1)
-        a = plan["depths"].filter(F.col("n") == n).drop("n").toPandas().sort_values("buy_date").reset_index(drop=True)
-        b = single["depths"].toPandas().sort_values("buy_date").reset_index(drop=True)
+        _, single, _ = backtest.sector_momentum(panel, n, 1, 1)
+        a = depths.filter(F.col("n") == n).drop("n").toPandas().sort_values("buy_date").reset_index(drop=True)
+        b = single.toPandas().sort_values("buy_date").reset_index(drop=True)
         assert len(a) == len(b) > 0
         assert a[["buy_date", "depth", "assets"]].equals(b[["buy_date", "depth", "assets"]])
 
