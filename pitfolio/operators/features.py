@@ -160,7 +160,7 @@ def lloyd(x: np.ndarray, weight: np.ndarray, ids: np.ndarray, k: int) -> tuple[n
 
 def _cluster_slice(keys: list[str]):
     """Reduce and cluster one slice of a key's points under every setting of that key."""
-    columns = [*keys, "v", "k", "slice", "part", "centre", "points", "first_id", "members"]
+    columns = [*keys, "v", "k", "last_slice", "slice", "part", "centre", "points", "first_id", "members"]
 
     def solve(points: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
         if points.empty or runs.empty:
@@ -168,14 +168,15 @@ def _cluster_slice(keys: list[str]):
         ids, fit = points["permno"].to_numpy(), runs.iloc[0]
         scores = (np.vstack(points["features"]) - fit["mean"]) @ np.vstack(fit["components"]).T
         share = np.cumsum(fit["eigenvalues"]) / np.sum(fit["eigenvalues"])
-        solved, found = {}, []
+        place, end, solved, found = [fit[key] for key in keys], [fit["slices"] - 1, fit["slice"]], {}, []
         for v, k in zip(runs["v"], runs["k"]):
             kept = min(int((share <= v).sum()) + 1, len(share))
             if (kept, k) not in solved:
                 label, centres = lloyd(scores[:, :kept], np.ones(len(ids)), ids, int(k))
-                solved[kept, k] = [(i, list(c), ids[label == i]) for i, c in enumerate(centres)]
-            for part, centre, members in solved[kept, k]:
-                found.append([*fit[keys], v, k, fit["slice"], part, centre, len(members), members.min(), members])
+                parts = [(ids[label == i], list(centre)) for i, centre in enumerate(centres)]
+                solved[kept, k] = sorted(parts, key=lambda p: p[0].min())
+            for part, (members, centre) in enumerate(solved[kept, k]):
+                found.append([*place, v, k, *end, part, centre, len(members), members.min(), members])
         return pd.DataFrame(found, columns=columns)
 
     return solve
@@ -217,10 +218,10 @@ def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequ
     each = each.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
     # Aliases, since both sides may come from one table.
     own = [F.col(c).alias(c) for c in (*keys, "slice")]
-    each = each.select(*own, "v", "k", "mean", "eigenvalues", "components")
+    each = each.select(*own, "slices", "v", "k", "mean", "eigenvalues", "components")
 
     named = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema.fields if f.name in keys)
-    place = f"{named}, v double, k int, slice long, part int"
+    place = f"{named}, v double, k int, last_slice long, slice long, part int"
     parts = (
         dealt.drop("slices")
         .groupBy(*keys, "slice")
@@ -228,6 +229,10 @@ def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequ
         .applyInPandas(_cluster_slice(keys), f"{place}, centre array<double>, points long, first_id long, members array<long>")
         .checkpoint()
     )
-    merged = parts.drop("members").groupBy(*keys, "v", "k").applyInPandas(_merge_parts(keys), f"{place}, cluster int")
-    found = parts.select(*keys, "v", "k", "slice", "part", "members").join(merged, [*keys, "v", "k", "slice", "part"])
-    return found.select(*keys, "v", "k", F.explode("members").alias("permno"), "cluster")
+    # The parts of a single slice are the clusters already, numbered by their least id.
+    merged = parts.filter("last_slice > 0").drop("members").groupBy(*keys, "v", "k")
+    merged = merged.applyInPandas(_merge_parts(keys), f"{named}, v double, k int, slice long, part int, cluster int")
+    whole = parts.filter("last_slice = 0").withColumn("cluster", F.col("part"))
+    found = parts.filter("last_slice > 0").join(merged, [*keys, "v", "k", "slice", "part"])
+    columns = [*keys, "v", "k", F.explode("members").alias("permno"), "cluster"]
+    return whole.select(*columns).unionByName(found.select(*columns))
