@@ -1,7 +1,6 @@
 """Point-in-time universes and snapshots for every rebalance date at once.
 
-The reference workflow fetched data one decision date at a time.  Here the
-decision date is a key column: the price panel is joined once to a small map
+The decision date is a key column: the price panel is joined once to a small map
 of (buy date, lookback date) pairs, and completeness, momentum and sector are
 aggregates by ``(buy_date, permno)``.  Nothing dated on or after a buy date
 can reach that date's rows, because the map only holds earlier dates.
