@@ -105,29 +105,29 @@ def judge_quality(
     and a document left with under ``least_left`` of its words is rejected.
 
     Returns one row per input row.  Null text counts as empty and fails; a null
-    host is a host of its own; rows that repeat an id are judged alike, by the
-    lines of all of them together.  Other columns are ignored.
+    host is a host of its own; rows that repeat an id are judged each by its
+    own text.  Other columns are ignored.
     """
-    found = staged(text_measures(docs, id_col, text_col, host_col))
+    found = staged(text_measures(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()))
     lines = found.select(
         "doc_id", "host", F.array_max("lines")["hash"].alias("body"), F.explode(F.array_distinct("lines")).alias("line")
     ).select("doc_id", "host", "body", "line.hash", "line.words")
     host_docs = found.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("_docs"))
     common = common_lines(lines, host_docs, line_share, least_docs).select(F.col("host").alias("_host"), F.col("hash").alias("_hash"))
     common = staged(common)
-    every = found.select("doc_id", "host", F.explode("lines").alias("line"))
+    every = found.select("row", "host", F.explode("lines").alias("line"))
     taken = (
         every.join(common, (F.col("line.hash") == F.col("_hash")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")
-        .groupBy(F.col("doc_id").alias("_id"))
+        .groupBy("row")
         .agg(F.sum("line.words").alias("_taken"))
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("_taken", F.lit(0))
     return (
         found.drop("lines", "host")
-        .join(taken, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        .join(taken, "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("words_left", left)
         .withColumn("kept", ~failed & (left >= least_left * F.col("n_words")))
-        .drop("_id", "_taken")
+        .drop("row", "_taken")
     )
