@@ -71,11 +71,7 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
 
 
 def common_lines(lines: DataFrame, host_docs: DataFrame, share: float, least_docs: int) -> DataFrame:
-    """Lines (``host``, ``hash``) found in too many different documents of a host.
-
-    A document is known by its longest line, so copies and near copies of
-    one document count once, however many there are.
-    """
+    """Lines (``host``, ``hash``) found in too many different texts of a host; exact copies count once."""
     spread = (
         lines.groupBy("host", "hash", "body")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -88,6 +84,21 @@ def common_lines(lines: DataFrame, host_docs: DataFrame, share: float, least_doc
     return spread.join(host_docs, same).filter(F.col("found_in") > limit).select("host", "hash")
 
 
+def lines_given_back(marked: DataFrame) -> DataFrame:
+    """Words (``_back``) of the common lines that a ``row`` keeps because no other text would.
+
+    Near copies of one document hold nothing but common lines, and all of them
+    would go.  So each common line belongs to one text: to one that stays
+    without it, if there is any, else to the text with the least hash.
+    ``marked`` has the rows that may stay, with their common lines (``own``).
+    """
+    held = marked.select("row", "host", "body", "poor", F.explode("own").alias("line"))
+    owners = held.groupBy("host", "line.hash").agg(F.min(F.struct("poor", "body")).alias("owner")).filter("owner.poor")
+    owners = staged(owners.select(F.col("host").alias("_host"), F.col("hash").alias("_hash"), F.col("owner.body").alias("_body")))
+    same = (F.col("line.hash") == F.col("_hash")) & F.col("host").eqNullSafe(F.col("_host")) & (F.col("body") == F.col("_body"))
+    return held.filter("poor").join(owners, same, "left_semi").groupBy("row").agg(F.sum("line.words").alias("_back"))
+
+
 def judge_quality(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -103,31 +114,34 @@ def judge_quality(
     repeated five-word windows.  Otherwise lines that more than ``line_share``
     of a host's documents hold (and more than ``least_docs``) are taken off,
     and a document left with under ``least_left`` of its words is rejected.
+    Of near copies that hold only each other's lines, one keeps them and stays.
 
     Returns one row per input row.  Null text counts as empty and fails; a null
     host is a host of its own; rows that repeat an id are judged each by its
     own text.  Other columns are ignored.
     """
     found = staged(text_measures(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()))
-    lines = found.select(
-        "doc_id", "host", F.array_max("lines")["hash"].alias("body"), F.explode(F.array_distinct("lines")).alias("line")
-    ).select("doc_id", "host", "body", "line.hash", "line.words")
+    body = F.xxhash64("lines").alias("body")
+    lines = found.select("host", body, F.explode("lines.hash").alias("hash"))
     host_docs = found.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("_docs"))
     common = common_lines(lines, host_docs, line_share, least_docs).select(F.col("host").alias("_host"), F.col("hash").alias("_hash"))
     common = staged(common)
-    every = found.select("row", "host", F.explode("lines").alias("line"))
-    taken = (
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    least = least_left * F.col("n_words")
+    every = found.select("row", "host", body, "n_words", failed.alias("failed"), F.explode("lines").alias("line"))
+    marked = staged(
         every.join(common, (F.col("line.hash") == F.col("_hash")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")
-        .groupBy("row")
-        .agg(F.sum("line.words").alias("_taken"))
+        .groupBy("row", "host", "body", "n_words", "failed")
+        .agg(F.sum("line.words").alias("_taken"), F.collect_list(F.struct("line.hash", "line.words")).alias("own"))
+        .withColumn("poor", F.col("n_words") - F.col("_taken") < least)
     )
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    left = F.col("n_words") - F.coalesce("_taken", F.lit(0))
+    left = F.col("n_words") - F.coalesce("_taken", F.lit(0)) + F.coalesce("_back", F.lit(0))
     return (
         found.drop("lines", "host")
-        .join(taken, "row", "left")
+        .join(marked.select("row", "_taken"), "row", "left")
+        .join(lines_given_back(marked.filter("not failed")), "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("words_left", left)
-        .withColumn("kept", ~failed & (left >= least_left * F.col("n_words")))
-        .drop("row", "_taken")
+        .withColumn("kept", ~failed & (left >= least))
+        .drop("row", "_taken", "_back")
     )
