@@ -2,12 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it
 kept, and returns documents with the columns they came with; the last
-returns the packed pieces.  Documents are known by ``doc_id``.
+returns the packed pieces.  A document delivered twice is two rows
+with one ``doc_id``, so the stages that drop documents choose by row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitfolio.llm.common import staged
@@ -18,24 +19,42 @@ from pitfolio.llm.packing import pack_documents
 from pitfolio.llm.quality import judge_quality
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict is ``kept``."""
-    return docs.join(verdicts.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each (``_row``), stored so that every reading finds the same numbers."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _keep(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` is in ``rows``."""
+    return numbered.join(rows, "_row", "left_semi").drop("_row")
+
+
+def _keep_first(numbered: DataFrame, groups: DataFrame, order: list[Column]) -> DataFrame:
+    """The first document of each group by ``order``; ``groups`` has ``_row`` and ``_group``."""
+    places = numbered.select("_row", F.struct(*order, F.col("_row").alias("row")).alias("_place"))
+    first = places.join(groups, "_row").groupBy("_group").agg(F.min("_place").alias("_place"))
+    return _keep(numbered, first.select(F.col("_place.row").alias("_row")))
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _keep(docs, judge_quality(docs))
+    numbered = _numbered(docs)
+    return _keep(numbered, judge_quality(numbered, "_row").filter("kept").select(F.col("doc_id").alias("_row")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of texts that are equal but for white space."""
-    return _keep(docs, exact_duplicates(docs))
+    """One document of each group of texts that are equal but for white space: the longest, then the least id."""
+    numbered = _numbered(docs)
+    groups = exact_duplicates(numbered, "_row").select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group"))
+    less = -F.length(F.coalesce("text", F.lit("")))
+    return _keep_first(numbered, groups, [less.alias("less"), F.col("doc_id")])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _keep(docs, near_duplicates(docs))
+    """One document of each group of near duplicates: the least id."""
+    numbered = _numbered(docs)
+    groups = near_duplicates(numbered, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    return _keep_first(numbered, groups, [F.col("doc_id")])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
