@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 import zlib
@@ -29,12 +30,21 @@ PLAN = "length int, first long, last long, sequence long, each long, offset long
 
 
 class ChunkIds(dict):
-    """Ids of chunks of text as little-endian bytes; the first ``most`` chunks seen are remembered."""
+    """Ids of chunks of text as little-endian bytes; the first ``most`` chunks seen are remembered.
+
+    The rank file has no added tokens such as ``<|endoftext|>``, which stand for one id
+    wherever a text holds them.  They come from the JSON file of the same name.
+    """
 
     def __init__(self, ranks_path: str, most: int = 600_000) -> None:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as vocabulary:
+            added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+        self.added = {token: number.to_bytes(4, "little") for token, number in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.border = re.compile(f"({'|'.join(longest_first)})") if added else None
         self.most = most
 
     def __missing__(self, chunk: str) -> bytes:
@@ -44,7 +54,11 @@ class ChunkIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self[chunk] for chunk in CHUNK.findall(text)])
+        parts = self.border.split(text) if self.border else [text]
+        ids = [self[chunk] for chunk in CHUNK.findall(parts[0])]
+        for token, part in zip(parts[1::2], parts[2::2], strict=True):
+            ids += [self.added[token], *(self[chunk] for chunk in CHUNK.findall(part))]
+        return b"".join(ids)
 
 
 @functools.cache
@@ -178,7 +192,7 @@ def pack_documents(
     ``ids_crc32``, ``sequence_id`` and ``offset``.  Null or empty text is one piece
     that holds only the end-of-text id.  Repeated rows are packed once each.  Other
     columns are ignored.  ``ranks_path`` defaults to the byte-level vocabulary in
-    the folder that ``TOKENIZER_DIR`` names.
+    the folder that ``TOKENIZER_DIR`` names; its JSON file must lie beside it.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = token_pieces(docs, path, capacity, id_col, text_col)
