@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 
 def normalize_features(ratios: DataFrame, features: Sequence[str], sector: str = "sic2") -> DataFrame:
@@ -183,7 +184,7 @@ def _cluster_slice(keys: list[str]):
 
 
 def _merge_parts(keys: list[str]):
-    """Cluster the centres that the slices of one key and setting found; number clusters by their least id."""
+    """Cluster the centres that the slices of one key and setting found."""
 
     def solve(parts: pd.DataFrame) -> pd.DataFrame:
         first = parts["first_id"].to_numpy()
@@ -195,6 +196,41 @@ def _merge_parts(keys: list[str]):
     return solve
 
 
+def settle(labels: DataFrame, points: DataFrame, fit: DataFrame, dims: int, keys: list[str]) -> DataFrame:
+    """Lloyd's rounds over all points of keys that no single task holds, from the clusters in ``labels``.
+
+    A round is a join of the points with their setting's centres and a grouped
+    mean.  As in :func:`lloyd`, a setting is settled when no point changes its cluster or
+    the total distance no longer falls.
+    """
+    setting = [*keys, "v", "k"]
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    score = lambda component: total(F.zip_with(F.zip_with("features", "mean", lambda x, m: x - m), component, lambda x, c: x * c))
+    scores = F.transform(F.slice("components", 1, components_kept("v")), score)
+    moving = labels.join(points, [*keys, "permno"]).join(fit.select(*keys, "mean", "eigenvalues", "components"), keys)
+    moving = moving.select(*setting, "permno", "cluster", scores.alias("x"), F.lit(float("inf")).alias("before")).checkpoint()
+    centre = F.array_compact(F.array(*[F.avg(F.get("x", F.lit(i))) for i in range(dims)])).alias("centre")
+    distance = lambda c: total(F.zip_with("x", c["centre"], lambda a, b: (a - b) * (a - b)))
+    nearest = F.array_min(F.transform("centres", lambda c: F.struct(distance(c).alias("distance"), c["cluster"].alias("cluster"))))
+    settled = []
+    while True:
+        centres = moving.groupBy(*setting, "cluster").agg(centre).groupBy(*setting)
+        centres = centres.agg(F.collect_list(F.struct("cluster", "centre")).alias("centres"))
+        turn = moving.join(centres, setting).withColumn("nearest", nearest).drop("centres").checkpoint()
+        state = turn.groupBy(*setting).agg(
+            F.sum("nearest.distance").alias("now"),
+            (~F.max(F.col("nearest.cluster") != F.col("cluster")) | (F.sum("nearest.distance") >= F.max("before"))).alias("done"),
+        )
+        state = state.checkpoint()
+        settled.append(turn.join(state.filter("done"), setting).select(*setting, "permno", "cluster"))
+        going = state.filter("not done")
+        if going.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        moving = turn.join(going, setting).select(
+            *setting, "permno", F.col("nearest.cluster").alias("cluster"), "x", F.col("now").alias("before")
+        )
+
+
 def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequence[str] = ("buy_date",)) -> DataFrame:
     """PCA to a variance share, then Euclidean k-means, per key and setting: ``keys..., v, k, permno, cluster``.
 
@@ -204,8 +240,9 @@ def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequ
     for all its settings, and its points are never copied per setting.
 
     Points of a key are dealt into slices of about :data:`SLICE_POINTS`; each slice is
-    clustered in one task, and the slices' centres, weighted by their points,
-    are clustered into the final ones.  A key of one slice is plain k-means.  Clusters are
+    clustered in one task.  A key of one slice is done then.  For the others the slices'
+    centres, weighted by their points, are clustered into a start for rounds
+    over all points (:func:`settle`), so every key gets k-means over all its points.  Clusters are
     numbered 0, 1, ... by their smallest ``permno``.  Keys with fewer than two
     points or no variance get no clusters.
     """
@@ -233,6 +270,13 @@ def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequ
     merged = parts.filter("last_slice > 0").drop("members").groupBy(*keys, "v", "k")
     merged = merged.applyInPandas(_merge_parts(keys), f"{named}, v double, k int, slice long, part int, cluster int")
     whole = parts.filter("last_slice = 0").withColumn("cluster", F.col("part"))
-    found = parts.filter("last_slice > 0").join(merged, [*keys, "v", "k", "slice", "part"])
     columns = [*keys, "v", "k", F.explode("members").alias("permno"), "cluster"]
-    return whole.select(*columns).unionByName(found.select(*columns))
+    if fit.filter("slices > 1").isEmpty():
+        return whole.select(*columns)
+    start = parts.filter("last_slice > 0").join(merged, [*keys, "v", "k", "slice", "part"]).select(*columns)
+    found = settle(start, points, fit, dims, keys)
+    first = found.groupBy(*keys, "v", "k", "cluster").agg(F.min("permno").alias("first"))
+    number = F.row_number().over(Window.partitionBy(*keys, "v", "k").orderBy("first")) - 1
+    named = first.withColumn("number", number).drop("first")
+    found = found.join(named, [*keys, "v", "k", "cluster"]).select(*keys, "v", "k", "permno", F.col("number").alias("cluster"))
+    return whole.select(*columns).unionByName(found)

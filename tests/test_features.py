@@ -56,6 +56,16 @@ def test_planted_clusters_are_found_from_one_slice_or_many(spark, monkeypatch, s
     assert _clusters(spark, {day: _blobs()}, 1.0, 3) == {(day, 1000 + i): i // 15 for i in range(45)}
 
 
+def test_points_of_many_slices_settle_at_their_nearest_centres(spark, monkeypatch):
+    monkeypatch.setattr(fe, "SLICE_POINTS", 60)
+    x = np.random.default_rng(3).normal(size=(400, 2)) * [2, 1]
+    day = datetime.date(2020, 1, 31)
+    got = _clusters(spark, {day: x}, 1.0, 6)
+    label = np.array([got[day, 1000 + i] for i in range(400)])
+    centres = np.array([x[label == c].mean(axis=0) for c in range(label.max() + 1)])
+    assert len(centres) == 6 and (((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == label).all()
+
+
 def test_few_points_get_a_cluster_each_and_equal_points_none(spark):
     day, other = datetime.date(2020, 1, 31), datetime.date(2020, 2, 29)
     got = _clusters(spark, {day: np.array([[0.0], [5.0]]), other: np.array([[2.0], [2.0]])}, 0.9, 15)
