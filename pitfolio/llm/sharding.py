@@ -24,48 +24,77 @@ def document_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def propagate(linked: DataFrame, quota: DataFrame, rounds: int) -> DataFrame:
-    """Move linked rows (``row``, ``link``, ``shard``) towards their neighbours' shards.
+def wishes(linked: DataFrame, quota: DataFrame) -> DataFrame:
+    """Where each split link wants to gather: ``link``, ``to``, ``room``, ``sources``, ``moving``, ``whole``.
 
-    In each round every link looks for the shard that holds most of its rows,
-    and its other rows ask to move there.  A shard takes as many as its quota
-    has room for, whole links first while they fit, so the edges cut only fall.
+    A link asks for the shard that holds most of its rows among those with room for
+    all the others, or else for any shard with room for all of it.  A link too large for
+    that asks for its fullest shard with any room, and rows of its fuller shards stay.
     """
-    for turn in range(rounds):
-        held = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("held"))
-        best = held.groupBy("link").agg(
-            F.max(F.struct("held", F.xxhash64("link", "shard").alias("tie"), F.col("shard").alias("to"))).alias("best"),
-            F.sum("held").alias("rows"),
-        )
-        wish = best.select("link", "best.to", (F.col("rows") - F.col("best.held")).alias("moving")).filter("moving > 0")
-        load = linked.groupBy("shard").agg(F.count(F.lit(1)).alias("load"))
-        room = quota.join(load, "shard", "left").select(
-            F.col("shard").alias("to"), (F.col("quota") - F.coalesce("load", F.lit(0))).alias("room")
+    held = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("held"))
+    load = linked.groupBy("shard").agg(F.count(F.lit(1)).alias("load"))
+    room = staged(quota.join(load, "shard", "left").select("shard", (F.col("quota") - F.coalesce("load", F.lit(0))).alias("room")))
+    cell = F.struct("held", F.xxhash64("link", "shard").alias("tie"), "shard", "room")
+    split = held.join(F.broadcast(room), "shard").groupBy("link").agg(F.collect_list(cell).alias("cells"), F.sum("held").alias("rows"))
+    every = room.filter("room > 0").agg(F.collect_list(F.struct("shard", "room")).alias("open"))
+    fitting = F.array_sort(F.filter("open", lambda s: s["room"] >= F.col("rows")))
+    spare = F.get(fitting, F.pmod(F.hash("link"), F.greatest(F.size(fitting), F.lit(1))))
+    spare = F.when(spare.isNotNull(), F.struct(F.lit(0).cast("long").alias("held"), F.lit(0).cast("long").alias("tie"), spare["shard"].alias("shard"), spare["room"].alias("room")))
+    near = F.array_max(F.filter("cells", lambda c: (c["room"] > 0) & (c["room"] >= F.col("rows") - c["held"])))
+    target = split.filter(F.size("cells") > 1).crossJoin(F.broadcast(every)).withColumn("all", F.coalesce(near, spare))
+    target = target.withColumn("best", F.coalesce("all", F.array_max(F.filter("cells", lambda c: c["room"] > 0))))
+    whole = F.col("all").isNotNull()
+    leaving = F.filter("cells", lambda c: (c["shard"] != F.col("best.shard")) & (whole | (c["held"] <= F.col("best.held"))))
+    return (
+        target.filter("best is not null")
+        .select("link", F.col("best.shard").alias("to"), "best.room", whole.alias("whole"), leaving.alias("leaving"))
+        .select(
+            "link", "to", "room", "whole", F.col("leaving.shard").alias("sources"),
+            F.aggregate("leaving", F.lit(0).cast("long"), lambda n, c: n + c["held"]).alias("moving"),
         )
+        .filter("moving > 0")
+    )
+
+
+def propagate(linked: DataFrame, quota: DataFrame) -> DataFrame:
+    """Move linked rows (``row``, ``link``, ``shard``) towards their neighbours' shards.
+
+    In each round the links ask by :func:`wishes`, and a shard takes as many rows as its
+    quota has room for.  Links that were refused ask again, so a group larger than a
+    shard fills whole shards in turn.  Ends when no link has anything to ask for.
+    """
+    turn = 0
+    while True:
         # A running total per target would put one shard's wishes in one task: sum them by hash range first.
-        wish = staged(wish.withColumn("part", F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1024)).cast("int")))
+        part = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1024)).cast("int")
+        wish = staged(wishes(linked, quota).withColumn("part", part))
+        if wish.isEmpty():
+            return linked
         before = Window.partitionBy("to").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         parts = wish.groupBy("to", "part").agg(F.sum("moving").alias("sum")).select(
             "to", "part", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("ahead")
         )
         inside = Window.partitionBy("to", "part").orderBy("moving", "link")
-        granted = (
+        left = F.col("room") - F.col("ahead") - F.sum("moving").over(inside) + F.col("moving")
+        granted = staged(
             wish.join(parts, ["to", "part"])
-            .join(F.broadcast(room), "to")
-            .withColumn("upto", F.col("ahead") + F.sum("moving").over(inside))
-            .withColumn("granted", F.least("moving", F.greatest(F.col("room") - F.col("upto") + F.col("moving"), F.lit(0))))
+            .withColumn("left", left)
+            .withColumn("granted", F.when(F.col("left") >= F.col("moving"), F.col("moving")).when(~F.col("whole"), F.col("left")))
             .filter("granted > 0")
-            .select(F.col("link").alias("_link"), "to", (F.col("granted") / F.col("moving")).alias("share"))
-        )
-        draw = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        moved = linked.join(granted, F.col("link") == F.col("_link"), "left").withColumn(
-            "shard", F.when(F.col("to").isNotNull() & (draw < F.col("share")), F.col("to")).otherwise(F.col("shard"))
+            .select("link", "to", "sources", "granted", (F.col("granted") < F.col("moving")).alias("some"))
         )
-        linked = staged(moved.select("row", "link", "shard"))
-    return linked
+        asked = F.coalesce(F.array_contains("sources", F.col("shard")), F.lit(False))
+        moved = staged(linked.join(granted, "link", "left").withColumn("asked", asked).drop("sources"))
+        some = moved.filter("asked and some")
+        if not some.isEmpty():
+            taken = with_positions(some.select("row", "link", "granted"), "link", ["row"], "number").filter("number < granted")
+            moved = moved.join(taken.select("row", F.lit(True).alias("taken")), "row", "left")
+            moved = moved.withColumn("asked", F.col("asked") & (~F.col("some") | F.coalesce("taken", F.lit(False))))
+        linked = staged(moved.select("row", "link", F.when(F.col("asked"), F.col("to")).otherwise(F.col("shard")).alias("shard")))
+        turn += 1
 
 
-def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every row into one of ``shards`` shards whose row counts differ by one at most.
 
     Equal texts are linked.  Rows start in random shards, linked ones gather
@@ -84,7 +113,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, id_col: st
     )
     twice = rows.groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("link")
     start = F.pmod(F.xxhash64("row", F.lit(-1)), F.lit(shards)).cast("int").alias("shard")
-    linked = propagate(staged(rows.join(staged(twice), "link", "left_semi").select("row", "link", start)), quota, rounds)
+    linked = propagate(staged(rows.join(staged(twice), "link", "left_semi").select("row", "link", start)), quota)
 
     # Linked rows come first in their shard; what exceeds the quota, and all other rows, fill what is left.
     placed = staged(with_positions(linked, "shard", ["link", "row"], "slot"))
