@@ -61,10 +61,12 @@ def scan_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     example_owners: int = 3,
+    example_repositories: int = 100,
 ) -> DataFrame:
     """Find secrets and tell live-looking ones from widely copied examples.
 
-    A value that ``example_owners`` or more owners hold is an example (from a
+    A value that ``example_owners`` or more owners hold, or
+    ``example_repositories`` or more repositories of however few owners, is an example (from a
     manual or a licence text); any other looks live.  Key-like runs of no
     known format (``opaque``) are reported only if they look live and lie in no
     other span.
@@ -95,7 +97,8 @@ def scan_secrets(
 
     spans = found.select("doc_id", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
     spans = spans.withColumn("value_hash", F.col("span.value"))
-    judged = spans.join(staged(value_frequency(spans)), "value_hash").withColumn("live", F.col("owners") < example_owners)
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
+    judged = spans.join(staged(value_frequency(spans)), "value_hash").withColumn("live", live)
     by_doc = judged.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set(F.when(F.col("live") & (F.col("span.kind") == "opaque"), F.col("span"))).alias("added"),
         F.count_distinct(F.when(F.col("live"), F.col("span"))).alias("n_live"),
