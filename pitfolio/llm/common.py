@@ -58,3 +58,29 @@ def with_positions(df: DataFrame, key: str, order: list[str], name: str) -> Data
         .withColumn(name, F.col("_local") + F.col("_shift"))
         .drop("_slice", "_local", "_key", "_part", "_shift")
     )
+
+
+def in_order(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Store the rows in one order over the whole table.
+
+    ``_place`` rises with the order, and ``_range`` names the stretch of the order that one task
+    sorted.  Stretches are about even in size, whatever a single key holds.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return staged(ranges.withColumn("_place", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_place", 33))
+
+
+def running_sums(ordered: DataFrame, keys: list[str], **values: Column) -> DataFrame:
+    """Running totals of ``values`` (this row included) within each key of an :func:`in_order` table.
+
+    The table's order must start with ``keys``, which have no nulls.  Totals run within a stretch and are
+    shifted by what the key has in the stretches before.  At most one key runs on
+    from one stretch to the next, so the shifts have no more rows than there are stretches.
+    """
+    within = Window.partitionBy(*keys, "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(*keys, "_range").agg(*[F.sum(v).alias(n) for n, v in values.items()])
+    shifts = parts.select(*keys, "_range", F.struct(*[F.sum(n).over(before).alias(n) for n in values]).alias("_shift"))
+    shifts = F.broadcast(shifts.filter(F.col(f"_shift.{next(iter(values))}").isNotNull()))
+    summed = ordered.withColumns({n: F.sum(v).over(within) for n, v in values.items()}).join(shifts, [*keys, "_range"], "left")
+    return summed.withColumns({n: F.col(n) + F.coalesce(f"_shift.{n}", F.lit(0)) for n in values}).drop("_shift")

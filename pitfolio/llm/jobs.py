@@ -1,11 +1,11 @@
-"""Corpus jobs over a folder of tables: each takes ``(spark, data_dir)`` and reads ``documents``."""
+"""Corpus jobs: most take ``(spark, data_dir)`` and read ``documents``, those on chats take the conversations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitfolio.llm import exact_dedup, language, mixing, near_dedup, packing, personal_data, quality, repeats, secret_scan, sharding
+from pitfolio.llm import exact_dedup, language, mixing, near_dedup, packing, personal_data, prefix_trie, quality, repeats, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = language.train(docs.filter(~language.held_out()))
     return language.predict(docs, model).select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with the size and savings of its subtree and a hash of those that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(prefix_trie.ends_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", nothing).alias("ends_sha256"),
+    )
