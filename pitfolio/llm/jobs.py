@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitfolio.llm import exact_dedup, language, mixing, near_dedup, packing, personal_data, prefix_trie, quality, repeats, secret_scan, sharding
+from pitfolio.llm import chat_format, exact_dedup, language, mixing, near_dedup, packing, personal_data, prefix_trie
+from pitfolio.llm import quality, repeats, resampling, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +81,24 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", nothing).alias("ends_sha256"),
     )
+
+
+def training_chats(turns: DataFrame) -> DataFrame:
+    """What the training text of each conversation says, read back from the text, and what of it a model learns."""
+    texts = chat_format.format_conversations(turns).withColumn("formatted", chat_format.joined(F.col("pieces")))
+    learned = F.transform(F.filter("pieces", lambda p: p["loss"]), lambda p: chat_format.unescape(p["text"]))
+    read = texts.select("conv_id", chat_format.parse(F.col("formatted")).alias("turns"), F.array_join(learned, "").alias("learned"), "formatted")
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn towards the texts of ``benchmark``."""
+    return resampling.resample(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
