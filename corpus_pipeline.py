@@ -2,8 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it
 kept, and returns documents with the columns they came with; the last
-returns the packed pieces.  A document delivered twice is two rows
-with one ``doc_id``, so the stages that drop documents choose by row.
+returns the packed pieces.  The operators decide on narrow rows.  Texts stay where they are stored,
+and only those whose number changes are looked at again.
+
+A row is known by a 64-bit hash of all its columns, so a document delivered twice is two equal rows
+with one hash.  Among ten billion different rows, about three pairs share a hash by chance.
 """
 
 from __future__ import annotations
@@ -19,49 +22,60 @@ from pitfolio.llm.packing import pack_documents
 from pitfolio.llm.quality import judge_quality
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number each (``_row``), stored so that every reading finds the same numbers."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with their hash as ``_row``."""
+    return docs.withColumn("_row", F.xxhash64(*docs.columns))
+
 
+def _as_often(keyed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each document as often as it is ``wanted``.
 
-def _keep(numbered: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose ``_row`` is in ``rows``."""
-    return numbered.join(rows, "_row", "left_semi").drop("_row")
+    ``counts`` has every ``_row``, how many equal rows there are (``found``), and how many shall be.
+    """
+    changed = staged(counts.filter("wanted <> found"))
+    again = keyed.join(changed.filter("wanted > 0"), "_row")
+    again = again.filter("found = 1").unionByName(again.filter("found > 1").dropDuplicates(["_row"]))
+    again = again.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("wanted"))))
+    same = keyed.join(changed, "_row", "left_anti")
+    return same.drop("_row").unionByName(again.select(*same.drop("_row").columns))
 
 
-def _keep_first(numbered: DataFrame, groups: DataFrame, order: list[Column]) -> DataFrame:
-    """The first document of each group by ``order``; ``groups`` has ``_row`` and ``_group``."""
-    places = numbered.select("_row", F.struct(*order, F.col("_row").alias("row")).alias("_place"))
-    first = places.join(groups, "_row").groupBy("_group").agg(F.min("_place").alias("_place"))
-    return _keep(numbered, first.select(F.col("_place.row").alias("_row")))
+def _first_of_each(keyed: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The first document of each group by ``order``; ``groups`` has ``_row`` and ``_group``, once or more per row."""
+    place = F.min(F.struct(*order, F.col("_row").alias("row"))).alias("place")
+    rows = keyed.groupBy("_row").agg(place, F.count(F.lit(1)).alias("found"))
+    grouped = staged(rows.join(groups.groupBy("_row").agg(F.min("_group").alias("_group")), "_row"))
+    first = staged(grouped.groupBy("_group").agg(F.min("place").alias("first")))
+    wanted = (F.col("first.row") == F.col("_row")).cast("long").alias("wanted")
+    return _as_often(keyed, grouped.join(first, "_group").select("_row", "found", wanted))
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    numbered = _numbered(docs)
-    return _keep(numbered, judge_quality(numbered, "_row").filter("kept").select(F.col("doc_id").alias("_row")))
+    keyed = _keyed(docs)
+    judged = judge_quality(keyed, "_row").groupBy(F.col("doc_id").alias("_row"))
+    return _as_often(keyed, judged.agg(F.count(F.lit(1)).alias("found"), F.count_if("kept").alias("wanted")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of texts that are equal but for white space: the longest, then the least id."""
-    numbered = _numbered(docs)
-    groups = exact_duplicates(numbered, "_row").select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group"))
-    less = -F.length(F.coalesce("text", F.lit("")))
-    return _keep_first(numbered, groups, [less.alias("less"), F.col("doc_id")])
+    keyed = _keyed(docs)
+    groups = exact_duplicates(keyed, "_row").select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group"))
+    return _first_of_each(keyed, groups, (-F.length(F.coalesce("text", F.lit("")))).alias("less"), F.col("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the least id."""
-    numbered = _numbered(docs)
-    groups = near_duplicates(numbered, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
-    return _keep_first(numbered, groups, [F.col("doc_id")])
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    return _first_of_each(keyed, groups, F.col("doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it, which may be never."""
-    copies = mix_sources(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id") == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    keyed = _keyed(docs)
+    taken = mix_sources(keyed, id_col="_row").groupBy(F.col("doc_id").alias("_row"))
+    return _as_often(keyed, taken.agg(F.count(F.lit(1)).alias("found"), F.sum("copies").cast("long").alias("wanted")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
