@@ -11,6 +11,8 @@ from pitfolio.llm.common import WHITE_SPACE, slices, staged
 
 SLOTS = 4
 MAX_MOVES = 200
+#: Documents per shard of a new index.
+SHARD_DOCS = 20_000
 #: One row per live digest; the row without a digest holds the shard's filter.
 INDEX_SCHEMA = "shard int, digest binary, keep_id long, keep_chars long, copies long, filter binary"
 
@@ -167,16 +169,17 @@ def update_index(index: DataFrame, arrivals: DataFrame, withdrawn: DataFrame | N
     return index.groupBy("shard").cogroup(adds.groupBy("shard")).applyInPandas(merge, INDEX_SCHEMA)
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 64) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int | None = None) -> DataFrame:
     """Group documents whose texts are equal without their ASCII white space.
 
     The row with the most code points stays, then the smallest id.  Returns
     one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
     ``text_sha256``.  Null text counts as empty, and empty texts are equal; rows
     that repeat an id count as copies and are all marked as their id is.  Other
-    columns are ignored.
+    columns are ignored.  By default, an index shard takes about ``SHARD_DOCS`` documents.
     """
     digests = staged(text_digests(docs, id_col, text_col))
+    shards = shards or 1 + digests.count() // SHARD_DOCS
     index = update_index(empty_index(docs), digests, shards=shards)
     groups = index.filter(F.col("digest").isNotNull()).select("digest", "keep_id", "copies")
     return digests.join(groups, "digest").select(

@@ -12,7 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Longest word; longer runs of letters, as in languages written without spaces, count as several.
+WORD_LETTERS = 20
+WORD = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
 FEATURES = 1 << 16
 UNKNOWN = "und"
 #: Words of one chain; longer texts are labelled in stretches of this length.
@@ -67,12 +69,11 @@ class LanguageModel:
     transitions: np.ndarray
 
 
-def mixed_chains(stretches: list[list[str]], labels: np.ndarray, rng: np.random.Generator) -> tuple[list[list[str]], np.ndarray]:
-    """Code-switched training chains: pieces of three random stretches, one after the other."""
-    third = min(map(len, stretches)) if stretches else 0
-    order = [rng.permutation(len(stretches)) for _ in range(3)]
-    chains = [sum((stretches[o[k]][:third] for o in order), []) for k in range(len(stretches))]
-    return chains, np.repeat(np.stack([labels[o] for o in order], axis=1), third, axis=1)
+def mixed_chains(stretches: list[list[str]], labels: np.ndarray, rng: np.random.Generator) -> tuple[list[list[str]], list[np.ndarray]]:
+    """Code-switched training chains, three random stretches one after the other, and the label of each word."""
+    order = np.stack([rng.permutation(len(stretches)) for _ in range(3)], axis=1)
+    chains = [sum((stretches[k] for k in parts), []) for parts in order]
+    return chains, [np.repeat(labels[parts], [len(stretches[k]) for k in parts]) for parts in order]
 
 
 def fit(stretches: list[list[str]], langs: list[str], epochs: int = 5, batch: int = 128, rate: float = 0.05, seed: int = 7) -> LanguageModel:
@@ -90,17 +91,19 @@ def fit(stretches: list[list[str]], langs: list[str], epochs: int = 5, batch: in
         chains, labels = mixed_chains(stretches, gold, rng)
         for at in range(0, len(chains), batch):
             step += 1
-            part, truth = chains[at : at + batch], labels[at : at + batch]
+            part, truth = chains[at : at + batch], np.concatenate(labels[at : at + batch])
             found = [known[w] for chain in part for w in chain]
-            sizes = np.array([len(f) for f in found])
+            sizes, lengths = np.array([len(f) for f in found]), np.array([len(chain) for chain in part])
             ids = np.concatenate(found)
-            shape = (*truth.shape, len(names))
-            scores = np.add.reduceat(model.weights[ids], np.cumsum(sizes) - sizes, axis=0).reshape(shape)
-            chance, pairs = marginals(scores.astype(float), np.ones(truth.shape, bool), model.transitions)
-            error = (chance - eye[truth]).reshape(-1, len(names))
+            valid = np.arange(lengths.max()) < lengths[:, None]
+            scores = np.zeros((*valid.shape, len(names)))
+            scores[valid] = np.add.reduceat(model.weights[ids], np.cumsum(sizes) - sizes, axis=0)
+            chance, pairs = marginals(scores, valid, model.transitions)
+            error = chance[valid] - eye[truth]
             slope = np.stack([np.bincount(ids, np.repeat(error[:, k], sizes), FEATURES) for k in range(len(names))], axis=1)
+            inside = np.delete(np.arange(1, len(truth)), np.cumsum(lengths)[:-1] - 1)
             seen = np.zeros_like(pairs)
-            np.add.at(seen, (truth[:, :-1], truth[:, 1:]), 1)
+            np.add.at(seen, (truth[inside - 1], truth[inside]), 1)
             for k, g in enumerate((slope / len(part), (pairs - seen) / len(part))):
                 first[k] = 0.9 * first[k] + 0.1 * g
                 second[k] = 0.99 * second[k] + 0.01 * g * g
@@ -109,21 +112,22 @@ def fit(stretches: list[list[str]], langs: list[str], epochs: int = 5, batch: in
 
 
 def train(labelled: DataFrame, sample_rows: int = 3000, words: int = 20) -> LanguageModel:
-    """Fit on a bounded sample: a stretch of ``words`` words from each of ``sample_rows`` random rows.
+    """Fit on a bounded sample: a stretch of up to ``words`` words from each of ``sample_rows`` random rows.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``.  Rows come in the order of a hash, and
     each stretch starts at a hashed place of its text, so every part of a text may be drawn.
-    Only drawn texts are split; those with fewer than ``words`` words are passed over.
+    Only drawn texts are split; those without a word are passed over.
     """
-    tokens = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w).between(1, 40))
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{WORD_LETTERS}}}"), F.lit(0))
+    spare = F.greatest(F.size("words") - words, F.lit(0)) + 1
     order = F.xxhash64("doc_id", F.lit("sample"))
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     last = usable.select(order.alias("order")).orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
     sample = (
         usable.filter(order <= F.lit(last).cast("long"))
         .select("lang", order.alias("order"), tokens.alias("words"))
-        .filter(F.size("words") >= words)
-        .select("lang", "order", F.slice("words", F.pmod("order", F.size("words") - words + 1).cast("int") + 1, words).alias("words"))
+        .filter(F.size("words") > 0)
+        .select("lang", "order", F.slice("words", F.pmod("order", spare).cast("int") + 1, words).alias("words"))
         .orderBy("order", "lang")
         .limit(sample_rows)
         .collect()

@@ -100,26 +100,25 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     card = lambda m: F.when(between(14, 19)(m), luhn(_digits(m))).otherwise(False)
     base = F.concat(
-        find_spans(text, EMAIL, "email", 0, lambda m: F.lit(True), holds="@"),
-        find_spans(text, IP, "ip", 1, lambda m: m.rlike(_BYTES)),
-        find_spans(text, CARD, "card", 2, card),
-        find_spans(text, PHONE, "phone", 3, between(10, 15), holds="+"),
+        find_spans(text, EMAIL, "email", 0, lambda m: F.lit(True), holds="@", context=CONTEXT_CHARS),
+        find_spans(text, IP, "ip", 1, lambda m: m.rlike(_BYTES), context=CONTEXT_CHARS),
+        find_spans(text, CARD, "card", 2, card, context=CONTEXT_CHARS),
+        find_spans(text, PHONE, "phone", 3, between(10, 15), holds="+", context=CONTEXT_CHARS),
     )
     extra = F.concat(
-        find_spans(text, IBAN, "iban", 4, lambda m: mod97(F.replace(m, F.lit(" "), F.lit("")))),
-        find_spans(text, NUMBER, "number", 5, lambda m: F.lit(True)),
+        find_spans(text, IBAN, "iban", 4, lambda m: mod97(F.replace(m, F.lit(" "), F.lit(""))), context=CONTEXT_CHARS),
+        find_spans(text, NUMBER, "number", 5, lambda m: F.lit(True), context=CONTEXT_CHARS),
     )
 
     def score(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.substring(text, first + 1, span["start"] - first))
+        near = F.lower(span["value"])
         value = F.lit(0.0)
         for kind, (plain, words) in SCORES.items():
             value = F.when(span["kind"] == kind, plain + F.when(near.rlike(words), CONTEXT_BONUS).otherwise(0.0)).otherwise(value)
         return span.withField("value", F.round(value, 2).cast("string"))
 
     found = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(
-        "doc_id", "_text", F.array_sort(base).alias("_base"), extra.alias("_extra")
+        "doc_id", F.array_sort(base).alias("_base"), extra.alias("_extra")
     )
     scored = found.select(
         "doc_id",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitfolio.llm.common import staged
-from pitfolio.llm.spans import count_kind, find_spans, written
+from pitfolio.llm.spans import count_kind, find_spans, outside, written
 
 #: A key word, a colon or equals sign, and the value (group 2).
 ASSIGNED = (
@@ -89,11 +89,8 @@ def scan_secrets(
         base_spans(text).alias("base"),
         find_spans(text, OPAQUE, "opaque", 3, _opaque).alias("opaque"),
     )
-    outside = F.filter(
-        "opaque", lambda o: ~F.exists("base", lambda b: (b["start"] < o["stop"]) & (o["start"] < b["stop"]))
-    )
     hashed = lambda spans: F.transform(spans, lambda s: s.withField("value", F.sha2(s["value"], 256)))
-    found = staged(found.select("doc_id", "repository", "owner", hashed(F.col("base")).alias("base"), hashed(outside).alias("opaque")))
+    found = staged(found.select("doc_id", "repository", "owner", hashed(F.col("base")).alias("base"), hashed(outside(F.col("opaque"), 3, F.col("base"))).alias("opaque")))
 
     spans = found.select("doc_id", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
     spans = spans.withColumn("value_hash", F.col("span.value"))
