@@ -1,16 +1,16 @@
 """Point-in-time universes and snapshots for every rebalance date at once.
 
-The decision date is a key column: the price panel is joined once to a small map
-of (buy date, lookback date) pairs, and completeness, momentum and sector are
-aggregates by ``(buy_date, permno)``.  Nothing dated on or after a buy date
-can reach that date's rows, because the map only holds earlier dates.
+The decision date is a key column.  Each asset's rows meet once, ordered by their place in the
+calendar, and a frame over the last months gives completeness, momentum and sector for every
+buy date.  Nothing dated on or after a buy date can reach that date's rows,
+because the frame ends on the date before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,85 +48,72 @@ def complete_history(lookback: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
-def complete_ratio_history(ratio_lookback: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Assets with a clean ratio row on every ratio lookback date; ``sic2`` from the latest one."""
-    agg = ratio_lookback.groupBy(*keys, "buy_date", "permno").agg(
-        F.count(F.lit(1)).alias("ratio_rows"),
-        F.max("depth").alias("depth"),
-        F.max_by("sic2", "date").alias("sic2"),
-        F.max("date").alias("ratio_date"),
-    )
-    return agg.filter(F.col("ratio_rows") == F.col("depth")).drop("depth", "ratio_rows")
-
-
-def match_universe(price_hist: DataFrame, ratio_hist: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Assets complete on both sides at a buy date (the key intersection)."""
-    return price_hist.join(ratio_hist, [*keys, "buy_date", "permno"], "inner")
+def histories(prices: DataFrame, ratios: DataFrame, calendar: DataFrame, n_prices: int, n_ratios: int = 1) -> DataFrame:
+    """What each asset's last months hold, for every month in which it has a price row.
 
+    ``calendar`` has ``date`` and ``idx``.  One shuffle by asset brings its rows together, each of them
+    once; a frame over the calendar positions then holds the last ``n_prices`` months, however long the lookback is.
 
-def eligible_from_lookbacks(price_lb: DataFrame, ratio_lb: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Assets complete on both sides, from one grouped pass over both lookbacks.
-
-    Same result as :func:`match_universe` of :func:`complete_history` and
-    :func:`complete_ratio_history`, with one shuffle instead of two
-    aggregates and a join.
+    Returns ``permno``, ``idx``, ``lookback`` (price rows of these months, latest first, as ``idx`` and
+    ``ret``), ``ratio_rows`` (of the last ``n_ratios`` months), and ``ratio_date`` and ``sic2`` of the month's own ratio row.
     """
-    p = price_lb.select(
-        *keys, "buy_date", "permno", "lag", "depth", "ret",
-        F.lit(None).cast("int").alias("sic2"), F.lit(None).cast("date").alias("rdate"), F.lit(True).alias("is_price"),
-    )
-    r = ratio_lb.select(
-        *keys, "buy_date", "permno", "lag", "depth", F.lit(None).cast("double").alias("ret"),
-        F.col("sic2").cast("int").alias("sic2"), F.col("date").alias("rdate"), F.lit(False).alias("is_price"),
-    )
-    isp = F.col("is_price")
-    bit = F.expr("shiftleft(cast(1 as bigint), lag - 1)")
-    agg = p.unionByName(r).groupBy(*keys, "buy_date", "permno").agg(
-        F.count_if(isp).alias("rows"),
-        F.count(F.when(isp, F.col("ret"))).alias("priced"),
-        F.coalesce(F.product(F.when(isp, F.col("ret") + 1)), F.lit(1.0)).alias("momentum"),
-        F.avg(F.when(isp, F.col("ret"))).alias("mean_ret"),
-        F.coalesce(F.sum(F.when(isp & F.col("ret").isNotNull(), bit)), F.lit(0).cast("long")).alias("mask"),
-        F.max(F.when(isp, F.col("depth"))).alias("p_depth"),
-        F.array_sort(F.collect_list(F.when(isp, F.struct("lag", "ret")))).alias("lb"),
-        F.count_if(~isp).alias("ratio_rows"),
-        F.max(F.when(~isp, F.col("depth"))).alias("r_depth"),
-        F.max_by(F.when(~isp, F.col("sic2")), F.when(~isp, F.col("rdate"))).alias("sic2"),
-        F.max(F.when(~isp, F.col("rdate"))).alias("ratio_date"),
-    )
-    ok = (F.col("rows") == F.col("p_depth")) & (F.col("ratio_rows") == F.col("r_depth"))
-    return agg.filter(ok).select(
-        *keys, "buy_date", "permno", "rows", "priced", "momentum", "mean_ret", "mask",
-        F.transform("lb", lambda s: s["ret"]).alias("rets"), "sic2", "ratio_date",
+    price = prices.select("permno", "date", "ret", F.lit(None).cast("int").alias("sic2"), F.lit(True).alias("is_price"))
+    ratio = ratios.select("permno", "date", F.lit(None).cast("double").alias("ret"), F.col("sic2").cast("int").alias("sic2"), F.lit(False).alias("is_price"))
+    rows = price.unionByName(ratio).join(calendar, "date")
+    last = lambda months: Window.partitionBy("permno").orderBy("idx").rangeBetween(1 - months, 0)
+    seen = F.collect_list(F.when(F.col("is_price"), F.struct((-F.col("idx")).alias("back"), "ret"))).over(last(n_prices))
+    found = rows.select(
+        "permno", "idx", "is_price", seen.alias("seen"),
+        F.count_if(~F.col("is_price")).over(last(n_ratios)).alias("ratio_rows"),
+        F.max(F.when(~F.col("is_price"), F.col("date"))).over(last(1)).alias("ratio_date"),
+        F.max("sic2").over(last(1)).alias("sic2"),
+    )
+    lookback = F.transform(F.array_sort("seen"), lambda s: F.struct((-s["back"]).alias("idx"), s["ret"].alias("ret")))
+    return found.filter("is_price").select("permno", "idx", lookback.alias("lookback"), "ratio_rows", "ratio_date", "sic2")
+
+
+def lookback_measures(rets: Column) -> list[Column]:
+    """``rows``, ``priced``, ``momentum``, ``mean_ret``, ``mask`` and ``rets`` of an array of lookback returns, latest first.
+
+    As in :func:`complete_history`.
+    """
+    present = F.filter(rets, lambda r: r.isNotNull())
+    bits = F.transform(rets, lambda r, i: F.when(r.isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0))
+    return [
+        F.size(rets).cast("long").alias("rows"),
+        F.size(present).cast("long").alias("priced"),
+        F.aggregate(present, F.lit(1.0), lambda total, r: total * (r + 1)).alias("momentum"),
+        F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda total, r: total + r) / F.size(present)).alias("mean_ret"),
+        F.aggregate(bits, F.lit(0).cast("long"), lambda total, b: total + b).alias("mask"),
+        rets.alias("rets"),
+    ]
+
+
+def universe(prices: DataFrame, ratios: DataFrame, calendar: DataFrame, buys: DataFrame, n_prices: int = 1, n_ratios: int = 1) -> DataFrame:
+    """Assets with a price row on each of the ``n_prices`` calendar dates before a buy date and a ratio row on each of the last ``n_ratios``.
+
+    ``buys`` has ``buy_date`` and ``idx``.  Returns ``buy_date, permno, rows, priced, momentum, mean_ret, mask, rets,
+    sic2, ratio_date``; the last two are of the latest ratio row.
+    """
+    held = histories(prices, ratios, calendar, n_prices, n_ratios)
+    held = held.filter((F.size("lookback") == n_prices) & (F.col("ratio_rows") == n_ratios)).withColumn("idx", F.col("idx") + 1)
+    return held.join(buys.select("buy_date", "idx"), "idx").select(
+        "buy_date", "permno", *lookback_measures(F.col("lookback.ret")), "sic2", "ratio_date"
     )
 
 
-def universe(
-    prices: DataFrame,
-    ratios: DataFrame,
-    price_map: DataFrame,
-    ratio_map: DataFrame,
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """Eligible assets per buy date with their lookback statistics and sector.
-
-    Columns: ``keys..., buy_date, permno, rows, priced, momentum, mean_ret,
-    mask, rets, sic2, ratio_date``.
-    """
-    ratio_lb = ratios.select("permno", "date", "sic2").join(ratio_map, "date")
-    return eligible_from_lookbacks(lookback_join(prices, price_map), ratio_lb, keys)
+def snapshot_prices(elig: DataFrame, price_map: DataFrame) -> DataFrame:
+    """The lookback price rows a strategy may see at each buy date (universe assets only)."""
+    each = elig.select("buy_date", "permno", "ratio_date", "sic2", F.posexplode("rets").alias("lag", "ret")).withColumn("lag", F.col("lag") + 1)
+    return each.join(price_map, ["buy_date", "lag"]).select("buy_date", "permno", "date", "lag", "depth", "ret", "ratio_date", "sic2")
 
 
-def snapshot_prices(prices: DataFrame, price_map: DataFrame, elig: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The lookback price rows a strategy may see at each buy date (universe assets only)."""
-    return lookback_join(prices, price_map).join(
-        elig.select(*keys, "buy_date", "permno", "ratio_date", "sic2"), [*keys, "buy_date", "permno"], "inner"
-    )
+def whole_rows(table: DataFrame, date_map: DataFrame, elig: DataFrame) -> DataFrame:
+    """All columns of the universe assets' rows on each buy date's lookback dates, with ``buy_date``."""
+    wanted = elig.select("buy_date", "permno").join(date_map.select("buy_date", "date"), "buy_date")
+    return table.join(wanted, ["permno", "date"]).select("buy_date", *table.columns)
 
 
-def snapshot_ratios(ratios: DataFrame, ratio_map: DataFrame, elig: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def snapshot_ratios(ratios: DataFrame, ratio_map: DataFrame, elig: DataFrame) -> DataFrame:
     """The lookback ratio rows a strategy may see at each buy date (universe assets only)."""
-    return (
-        ratios.join(ratio_map.drop("depth"), "date")
-        .join(elig.select(*keys, "buy_date", "permno"), [*keys, "buy_date", "permno"], "left_semi")
-    )
+    return ratios.join(ratio_map.drop("depth"), "date").join(elig.select("buy_date", "permno"), ["buy_date", "permno"], "left_semi")

@@ -42,18 +42,10 @@ def date_map(panel: Panel, buys: DataFrame, depth: int | str, keys: Sequence[str
     return bounded_broadcast(lookback_dates(panel.calendar, buys, depth, keys), bound)
 
 
-def eligible(
-    panel: Panel,
-    buys: DataFrame,
-    n_prices: int | str = 1,
-    n_ratios: int | str = 1,
-    keys: Sequence[str] = (),
-    key_bound: int = 1,
-) -> DataFrame:
+def eligible(panel: Panel, buys: DataFrame, n_prices: int = 1, n_ratios: int = 1) -> DataFrame:
     """Universe per buy date: complete price and ratio history, with momentum and sector."""
-    pmap = date_map(panel, buys, n_prices, keys, key_bound=key_bound)
-    rmap = date_map(panel, buys, n_ratios, keys, key_bound=key_bound)
-    return universe(panel.prices, panel.ratios, pmap, rmap, keys)
+    small = lambda df: bounded_broadcast(df, panel.months)
+    return universe(panel.prices, panel.ratios, small(panel.calendar), small(buys), n_prices, n_ratios)
 
 
 def snapshot(
@@ -63,10 +55,9 @@ def snapshot(
     n_ratios: int = 1,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What a strategy may see at every buy date: ``(universe, price rows, ratio rows)``."""
-    pmap = date_map(panel, buys, n_prices)
-    rmap = date_map(panel, buys, n_ratios)
-    elig = universe(panel.prices, panel.ratios, pmap, rmap)
-    return elig, snapshot_prices(panel.prices, pmap, elig), snapshot_ratios(panel.ratios, rmap, elig)
+    elig = eligible(panel, buys, n_prices, n_ratios)
+    prices_seen = snapshot_prices(elig, date_map(panel, buys, n_prices))
+    return elig, prices_seen, snapshot_ratios(panel.ratios, date_map(panel, buys, n_ratios), elig)
 
 
 def holding_calendar(panel: Panel, buys: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -135,9 +126,8 @@ def equal_weight_positions(panel: Panel) -> DataFrame:
 
 def momentum_ranks(panel: Panel, buys: DataFrame, n_prices: int, n_ratios: int = 1) -> dict[str, DataFrame]:
     """Eligible assets ranked by momentum within their sector: tables ``elig``, ``lookback`` and ``ranked``."""
-    pmap, rmap = date_map(panel, buys, n_prices), date_map(panel, buys, n_ratios)
-    elig = universe(panel.prices, panel.ratios, pmap, rmap)
-    return {"elig": elig, "lookback": lookback_join(panel.prices, pmap), "ranked": rank_in_cluster(elig)}
+    elig = eligible(panel, buys, n_prices, n_ratios)
+    return {"elig": elig, "lookback": lookback_join(panel.prices, date_map(panel, buys, n_prices)), "ranked": rank_in_cluster(elig)}
 
 
 def momentum_weights(elig: DataFrame, cluster: str = "sic2", keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

@@ -189,38 +189,35 @@ def holding_periods(spark: SparkSession, data_dir: str, n_prices: int = 9, n_rat
     return cal.holding_periods(buys).select("buy_date", "sell_date")
 
 
-def _study(panel: Panel, n_prices: int = STUDY_N_PRICES, n_ratios: int = STUDY_N_RATIOS, frequency: int = STUDY_FREQUENCY):
-    buys = backtest.schedule(panel, n_prices, n_ratios, frequency)
-    return buys, backtest.date_map(panel, buys, n_prices), backtest.date_map(panel, buys, n_ratios)
+def _study(panel: Panel, n_prices: int = STUDY_N_PRICES) -> DataFrame:
+    return backtest.schedule(panel, n_prices, STUDY_N_RATIOS, STUDY_FREQUENCY)
 
 
 def lookback_join(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
     """Clean price rows on the ``n`` calendar dates before each rebalance date."""
     panel = load_panel(spark, data_dir)
-    _, pmap, _ = _study(panel, n)
-    return pit.lookback_join(panel.prices, pmap).select("buy_date", "permno", "date", "ret")
+    return pit.lookback_join(panel.prices, backtest.date_map(panel, _study(panel, n), n)).select("buy_date", "permno", "date", "ret")
 
 
 def complete_history(spark: SparkSession, data_dir: str, n: int = STUDY_N_PRICES) -> DataFrame:
     """Assets with a price row on every lookback date of each rebalance date."""
     panel = load_panel(spark, data_dir)
-    _, pmap, _ = _study(panel, n)
-    return pit.complete_history(pit.lookback_join(panel.prices, pmap)).select("buy_date", "permno", "rows")
+    held = pit.histories(panel.prices, panel.ratios, panel.calendar, n).filter(F.size("lookback") == n)
+    held = held.withColumn("idx", F.col("idx") + 1).join(_study(panel, n), "idx")
+    return held.select("buy_date", "permno", F.size("lookback").cast("long").alias("rows"))
 
 
 def match_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets with complete price and ratio history at each rebalance date."""
     panel = load_panel(spark, data_dir)
-    buys, _, _ = _study(panel)
-    return backtest.eligible(panel, buys, STUDY_N_PRICES, STUDY_N_RATIOS).select("buy_date", "permno")
+    return backtest.eligible(panel, _study(panel), STUDY_N_PRICES, STUDY_N_RATIOS).select("buy_date", "permno")
 
 
 def point_in_time_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows (with the latest ratio date and sector) a strategy may see at each rebalance date."""
     panel = load_panel(spark, data_dir)
-    buys, pmap, rmap = _study(panel)
-    elig = backtest.universe(panel.prices, panel.ratios, pmap, rmap)
-    return pit.snapshot_prices(panel.prices, pmap, elig).select("buy_date", "permno", "date", "ret", "ratio_date", "sic2")
+    _, seen, _ = backtest.snapshot(panel, _study(panel), STUDY_N_PRICES, STUDY_N_RATIOS)
+    return seen.select("buy_date", "permno", "date", "ret", "ratio_date", "sic2")
 
 
 def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

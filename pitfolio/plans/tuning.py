@@ -21,6 +21,7 @@ from pitfolio.functions.stats import safe_div
 from pitfolio.operators import metrics
 from pitfolio.operators.calendar import check_depth, holding_periods, rebalance_dates
 from pitfolio.operators.features import reduce_and_cluster
+from pitfolio.operators.pit import histories, lookback_measures
 from pitfolio.operators.portfolio import market_returns
 from pitfolio.operators.weights import portfolio_turnover
 from pitfolio.plans import backtest
@@ -48,45 +49,17 @@ def sharpe_score(returns: DataFrame, keys: list[str]) -> DataFrame:
 def shared_lookback_universe(panel: Panel, ns: DataFrame, n_min: int, n_max: int) -> DataFrame:
     """Eligible assets for every lookback ``n`` in ``ns`` from one pass over the longest lookback.
 
-    Each (buy date, asset) gathers its returns on the ``n_max`` dates before
-    the buy date once (a bounded array); the universe, momentum and presence
-    mask of a shorter lookback are slices of that array.  Returns
+    Each asset's last ``n_max`` months are gathered once per month (a bounded array); the universe, momentum
+    and presence mask of a shorter lookback are slices of that array.  Returns
     the columns of :func:`backtest.eligible`, keyed by ``n``.
     """
-    from pitfolio.operators.calendar import lookback_dates
-
-    buys = panel.calendar.filter(F.col("idx") >= n_min).withColumnRenamed("date", "buy_date")
-    pmap = backtest.bounded_broadcast(lookback_dates(panel.calendar, buys, n_max), panel.months * n_max)
-    rmap = backtest.bounded_broadcast(lookback_dates(panel.calendar, buys, 1), panel.months)
-    rows = panel.prices.select("permno", "date", "ret").join(pmap, "date")
-    ratio_lb = panel.ratios.select("permno", "date", "sic2").join(rmap, "date")
-    per_asset = rows.groupBy("buy_date", "permno").agg(F.array_sort(F.collect_list(F.struct("lag", "ret"))).alias("lb"))
-    ratio_ok = ratio_lb.groupBy("buy_date", "permno").agg(
-        F.max_by("sic2", "date").alias("sic2"), F.max("date").alias("ratio_date")
-    )
-    base = per_asset.join(ratio_ok, ["buy_date", "permno"]).join(buys.select("buy_date", "idx"), "buy_date")
-    keyed = base.select("*", F.explode(F.sequence(F.lit(n_min), F.lit(n_max))).alias("n")).join(ns, "n", "left_semi")
-    keyed = keyed.filter(F.col("idx") >= F.col("n"))
-    window = F.filter("lb", lambda s_: s_["lag"] <= F.col("n"))
-    keyed = keyed.withColumn("w", window).filter(F.size("w") == F.col("n"))
-    rets = F.transform("w", lambda s_: s_["ret"])
-    present = F.filter(rets, lambda x: x.isNotNull())
-    total = F.aggregate(present, F.lit(0.0), lambda a, x: a + x)
-    bit = F.aggregate(
-        F.filter("w", lambda s_: s_["ret"].isNotNull()),
-        F.lit(0).cast("long"),
-        lambda a, s_: a + F.pow(F.lit(2.0), s_["lag"] - 1).cast("long"),
-    )
-    return keyed.select(
-        "n", "buy_date", "permno",
-        F.col("n").cast("long").alias("rows"),
-        F.size(present).cast("long").alias("priced"),
-        F.aggregate(present, F.lit(1.0), lambda a, x: a * (x + 1)).alias("momentum"),
-        F.when(F.size(present) > 0, total / F.size(present)).alias("mean_ret"),
-        bit.alias("mask"),
-        rets.alias("rets"),
-        "sic2", "ratio_date",
-    )
+    calendar = backtest.bounded_broadcast(panel.calendar, panel.months)
+    held = histories(panel.prices, panel.ratios, calendar, n_max).filter("ratio_rows = 1").withColumn("idx", F.col("idx") + 1)
+    held = held.join(backtest.bounded_broadcast(panel.calendar.withColumnRenamed("date", "buy_date"), panel.months), "idx")
+    keyed = held.withColumn("n", F.explode(F.sequence(F.lit(n_min), F.lit(n_max)))).join(ns, "n", "left_semi")
+    recent = F.filter("lookback", lambda row: row["idx"] >= F.col("idx") - F.col("n"))
+    keyed = keyed.withColumn("lookback", recent).filter(F.size("lookback") == F.col("n"))
+    return keyed.select("n", "buy_date", "permno", *lookback_measures(F.col("lookback.ret")), "sic2", "ratio_date")
 
 
 def sector_sweep_returns(panel: Panel, trials: DataFrame) -> DataFrame:
