@@ -22,7 +22,7 @@ from pitfolio.operators import calendar as cal
 from pitfolio.operators import pit
 from pitfolio.operators.portfolio import equal_weights, market_returns as market_mean
 from pitfolio.operators import selection
-from pitfolio.plans import backtest, reports
+from pitfolio.plans import backtest, reports, rules
 from pitfolio.plans.panel import Panel, StoredPanel, load_panel
 from pitfolio.sources.store import read_store, table_path, write_store
 
@@ -389,6 +389,13 @@ def apply_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return w
 
 
+def user_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest two rules written in pandas for one date at a time: the whole market, and calm assets first."""
+    panel = load_panel(spark, data_dir, backfill=True)
+    market = rules.rule_backtest(panel, "entire_market", rules.entire_market)
+    return market.unionByName(rules.rule_backtest(panel, "low_volatility", rules.low_volatility, n_prices=12))
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a rule (sector momentum) at every rebalance date and compound its returns."""
     panel = load_panel(spark, data_dir)
