@@ -8,8 +8,8 @@ Spark jobs:
   partial aggregate over any number of assets), then a small ``mapInPandas``
   step eigen-decomposes each key's ``d x d`` covariance, where ``d`` is the
   number of features.  Only those per-key moment rows reach Python.
-* :func:`reduce_and_cluster` clusters slices of bounded size in parallel and
-  then the slices' weighted centres.
+* :func:`reduce_and_cluster` runs the same k-means for every key: in one task where
+  the key's points fit it, and in rounds over all tasks where they don't.
 """
 
 from __future__ import annotations
@@ -130,8 +130,10 @@ def variance_kept(m: Column) -> Column:
     return F.aggregate(F.slice("eigenvalues", 1, m), F.lit(0.0), lambda a, b: a + b) / total
 
 
-#: Points of one key, on average, that one task clusters.
+#: Points of one key that one task clusters by itself.
 SLICE_POINTS = 20_000
+#: Steps per unit of the first component into which the points of a larger key are dealt to be ordered.
+CELLS = 1024
 
 
 def lloyd(x: np.ndarray, weight: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,9 +161,9 @@ def lloyd(x: np.ndarray, weight: np.ndarray, ids: np.ndarray, k: int) -> tuple[n
         label, total = nearest, now
 
 
-def _cluster_slice(keys: list[str]):
-    """Reduce and cluster one slice of a key's points under every setting of that key."""
-    columns = [*keys, "v", "k", "last_slice", "slice", "part", "centre", "points", "first_id", "members"]
+def _cluster_key(keys: list[str]):
+    """Reduce and cluster one key's points under every setting of that key."""
+    columns = [*keys, "v", "k", "cluster", "members"]
 
     def solve(points: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
         if points.empty or runs.empty:
@@ -169,46 +171,48 @@ def _cluster_slice(keys: list[str]):
         ids, fit = points["permno"].to_numpy(), runs.iloc[0]
         scores = (np.vstack(points["features"]) - fit["mean"]) @ np.vstack(fit["components"]).T
         share = np.cumsum(fit["eigenvalues"]) / np.sum(fit["eigenvalues"])
-        place, end, solved, found = [fit[key] for key in keys], [fit["slices"] - 1, fit["slice"]], {}, []
+        place, solved, found = [fit[key] for key in keys], {}, []
         for v, k in zip(runs["v"], runs["k"]):
             kept = min(int((share <= v).sum()) + 1, len(share))
             if (kept, k) not in solved:
-                label, centres = lloyd(scores[:, :kept], np.ones(len(ids)), ids, int(k))
-                parts = [(ids[label == i], list(centre)) for i, centre in enumerate(centres)]
-                solved[kept, k] = sorted(parts, key=lambda p: p[0].min())
-            for part, (members, centre) in enumerate(solved[kept, k]):
-                found.append([*place, v, k, *end, part, centre, len(members), members.min(), members])
+                label, _ = lloyd(scores[:, :kept], np.ones(len(ids)), ids, int(k))
+                solved[kept, k] = sorted((ids[label == i] for i in range(label.max() + 1)), key=min)
+            found += [[*place, v, k, cluster, members] for cluster, members in enumerate(solved[kept, k])]
         return pd.DataFrame(found, columns=columns)
 
     return solve
 
 
-def _merge_parts(keys: list[str]):
-    """Cluster the centres that the slices of one key and setting found."""
+def ordered_places(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``place``, from 0, in the order of the first component ``x1`` (rounded to 10 places) and then ``permno``.
 
-    def solve(parts: pd.DataFrame) -> pd.DataFrame:
-        first = parts["first_id"].to_numpy()
-        label, _ = lloyd(np.vstack(parts["centre"]), parts["points"].to_numpy(float), first, int(parts["k"].iloc[0]))
-        least = np.full(label.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, label, first)
-        return parts[[*keys, "v", "k", "slice", "part"]].assign(cluster=least.argsort().argsort()[label])
-
-    return solve
+    Points are dealt into narrow cells, numbered there and shifted by the counts of the cells before.
+    """
+    dealt = points.withColumn("x1", F.round("x1", 10)).withColumn("cell", F.floor(F.col("x1") * CELLS)).checkpoint()
+    before = Window.partitionBy(*keys).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = dealt.groupBy(*keys, "cell").agg(F.count(F.lit(1)).alias("held"))
+    cells = cells.select(*keys, "cell", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("ahead"))
+    inside = F.row_number().over(Window.partitionBy(*keys, "cell").orderBy("x1", "permno")) - 1
+    return dealt.withColumn("inside", inside).join(cells, [*keys, "cell"]).withColumn("place", F.col("inside") + F.col("ahead"))
 
 
-def settle(labels: DataFrame, points: DataFrame, fit: DataFrame, dims: int, keys: list[str]) -> DataFrame:
-    """Lloyd's rounds over all points of keys that no single task holds, from the clusters in ``labels``.
+def settle(points: DataFrame, runs: DataFrame, dims: int, keys: list[str]) -> DataFrame:
+    """:func:`lloyd` for keys whose points no single task holds: ``keys..., v, k, permno, cluster``.
 
-    A round is a join of the points with their setting's centres and a grouped
-    mean.  As in :func:`lloyd`, a setting is settled when no point changes its cluster or
+    ``runs`` has the settings of these keys with their components.  The start is the same, equal-count slices along
+    the first component; a round is a join of the points with their setting's centres and a grouped
+    mean; and a setting is settled when no point changes its cluster or
     the total distance no longer falls.
     """
     setting = [*keys, "v", "k"]
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
     score = lambda component: total(F.zip_with(F.zip_with("features", "mean", lambda x, m: x - m), component, lambda x, c: x * c))
+    first = runs.groupBy(*keys).agg(F.first("mean").alias("mean"), F.first("components").alias("components"))
+    placed = ordered_places(points.join(first, keys).select(*keys, "permno", "features", score(F.get("components", F.lit(0))).alias("x1")), keys)
     scores = F.transform(F.slice("components", 1, components_kept("v")), score)
-    moving = labels.join(points, [*keys, "permno"]).join(fit.select(*keys, "mean", "eigenvalues", "components"), keys)
-    moving = moving.select(*setting, "permno", "cluster", scores.alias("x"), F.lit(float("inf")).alias("before")).checkpoint()
+    start = F.floor(F.col("place") * F.least("k", "assets") / F.col("assets")).cast("int")
+    moving = placed.select(*keys, "permno", "features", "place").join(runs, keys)
+    moving = moving.select(*setting, "permno", start.alias("cluster"), scores.alias("x"), F.lit(float("inf")).alias("before")).checkpoint()
     centre = F.array_compact(F.array(*[F.avg(F.get("x", F.lit(i))) for i in range(dims)])).alias("centre")
     distance = lambda c: total(F.zip_with("x", c["centre"], lambda a, b: (a - b) * (a - b)))
     nearest = F.array_min(F.transform("centres", lambda c: F.struct(distance(c).alias("distance"), c["cluster"].alias("cluster"))))
@@ -239,44 +243,33 @@ def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequ
     variance to exceed and the most clusters.  A key's components are fitted once
     for all its settings, and its points are never copied per setting.
 
-    Points of a key are dealt into slices of about :data:`SLICE_POINTS`; each slice is
-    clustered in one task.  A key of one slice is done then.  For the others the slices'
-    centres, weighted by their points, are clustered into a start for rounds
-    over all points (:func:`settle`), so every key gets k-means over all its points.  Clusters are
+    Every key gets the same k-means over all its points, from a start that depends on the points alone; keys above
+    :data:`SLICE_POINTS` run it in rounds over all tasks (:func:`settle`).  Clusters are
     numbered 0, 1, ... by their smallest ``permno``.  Keys with fewer than two
     points or no variance get no clusters.
     """
     keys = list(keys)
     points = points.select(*keys, "permno", "features").checkpoint()
-    fit = pca_fit(points, dims, keys).filter(F.col("eigenvalues").isNotNull())
-    fit = fit.withColumn("slices", F.ceil(F.col("assets") / SLICE_POINTS)).checkpoint()
-    dealt = points.join(fit.select(*keys, "slices"), keys).withColumn("slice", F.pmod(F.xxhash64("permno"), "slices"))
-    each = runs.select(*keys, F.col("v").cast("double"), F.col("k").cast("int")).join(fit, keys)
-    each = each.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    fit = pca_fit(points, dims, keys).filter(F.col("eigenvalues").isNotNull()).checkpoint()
     # Aliases, since both sides may come from one table.
-    own = [F.col(c).alias(c) for c in (*keys, "slice")]
-    each = each.select(*own, "slices", "v", "k", "mean", "eigenvalues", "components")
+    own = [F.col(c).alias(c) for c in keys]
+    each = runs.select(*keys, F.col("v").cast("double"), F.col("k").cast("int")).join(fit, keys)
+    each = each.select(*own, "v", "k", "assets", "mean", "eigenvalues", "components")
+    large = F.col("assets") > SLICE_POINTS
 
     named = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema.fields if f.name in keys)
-    place = f"{named}, v double, k int, last_slice long, slice long, part int"
-    parts = (
-        dealt.drop("slices")
-        .groupBy(*keys, "slice")
-        .cogroup(each.groupBy(*keys, "slice"))
-        .applyInPandas(_cluster_slice(keys), f"{place}, centre array<double>, points long, first_id long, members array<long>")
-        .checkpoint()
+    whole = (
+        points.join(fit.filter(~large).select(*keys), keys, "left_semi")
+        .groupBy(*keys)
+        .cogroup(each.filter(~large).groupBy(*keys))
+        .applyInPandas(_cluster_key(keys), f"{named}, v double, k int, cluster int, members array<long>")
+        .select(*keys, "v", "k", F.explode("members").alias("permno"), "cluster")
     )
-    # The parts of a single slice are the clusters already, numbered by their least id.
-    merged = parts.filter("last_slice > 0").drop("members").groupBy(*keys, "v", "k")
-    merged = merged.applyInPandas(_merge_parts(keys), f"{named}, v double, k int, slice long, part int, cluster int")
-    whole = parts.filter("last_slice = 0").withColumn("cluster", F.col("part"))
-    columns = [*keys, "v", "k", F.explode("members").alias("permno"), "cluster"]
-    if fit.filter("slices > 1").isEmpty():
-        return whole.select(*columns)
-    start = parts.filter("last_slice > 0").join(merged, [*keys, "v", "k", "slice", "part"]).select(*columns)
-    found = settle(start, points, fit, dims, keys)
+    if fit.filter(large).isEmpty():
+        return whole
+    found = settle(points, each.filter(large).checkpoint(), dims, keys)
     first = found.groupBy(*keys, "v", "k", "cluster").agg(F.min("permno").alias("first"))
     number = F.row_number().over(Window.partitionBy(*keys, "v", "k").orderBy("first")) - 1
     named = first.withColumn("number", number).drop("first")
     found = found.join(named, [*keys, "v", "k", "cluster"]).select(*keys, "v", "k", "permno", F.col("number").alias("cluster"))
-    return whole.select(*columns).unionByName(found)
+    return whole.unionByName(found.select(*whole.columns))

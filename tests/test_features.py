@@ -66,6 +66,14 @@ def test_points_of_many_slices_settle_at_their_nearest_centres(spark, monkeypatc
     assert len(centres) == 6 and (((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == label).all()
 
 
+def test_labels_do_not_depend_on_how_many_points_a_task_takes(spark, monkeypatch):
+    rng = np.random.default_rng(13)
+    groups = {datetime.date(2022, m, 28): rng.normal(size=(n, 3)) * [3, 2, 1] for m, n in ((1, 90), (2, 250))}
+    together = _clusters(spark, groups, 0.99, 7)
+    monkeypatch.setattr(fe, "SLICE_POINTS", 100)
+    assert _clusters(spark, groups, 0.99, 7) == together
+
+
 def test_few_points_get_a_cluster_each_and_equal_points_none(spark):
     day, other = datetime.date(2020, 1, 31), datetime.date(2020, 2, 29)
     got = _clusters(spark, {day: np.array([[0.0], [5.0]]), other: np.array([[2.0], [2.0]])}, 0.9, 15)
