@@ -150,10 +150,8 @@ def late_row_report(raw_prices: DataFrame, late_days: int = 31) -> DataFrame:
     dated = raw_prices.select("permno", month_end("date").alias("date"), "loaded_at").filter(
         F.col("date").isNotNull()
     )
-    lag_seconds = F.unix_timestamp(F.col("loaded_at").cast("timestamp")) - F.unix_timestamp(
-        F.col("date").cast("timestamp")
-    )
-    dated = dated.withColumn("lag_days", F.floor(lag_seconds / 86400).cast("int"))
+    # Whole days between two calendar dates, whatever the session's time zone does to its clock.
+    dated = dated.withColumn("lag_days", F.datediff(F.col("loaded_at").cast("date"), "date"))
     per_key = dated.groupBy("date", "permno").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum((F.col("lag_days") > late_days).cast("long")).alias("late_rows"),
@@ -271,7 +269,7 @@ def clean_ratios(
 
 
 def ratio_quarantine(raw_ratios: DataFrame, kept: list[str]) -> DataFrame:
-    """Raw ratio rows refused by cleaning: invalid publication date, or a conflicting key."""
+    """Raw ratio rows refused by cleaning: invalid publication date, or a conflicting key (all its rows, incomplete ones too)."""
     bad = raw_ratios.filter(~valid_date_text("public_date")).select(
         F.lit("raw_ratios").alias("source"),
         F.lit("bad_date").alias("reason"),
@@ -279,12 +277,8 @@ def ratio_quarantine(raw_ratios: DataFrame, kept: list[str]) -> DataFrame:
         F.col("public_date").alias("date_text"),
     )
     conflicts = conflicting_ratio_keys(complete_ratio_rows(raw_ratios, kept), kept)
-    dated = raw_ratios.select("permno", F.col("public_date").alias("date_text"), *[nan_to_null(c).alias(c) for c in kept])
-    dated = dated.withColumn("date", month_end("date_text"))
-    cond = F.lit(True)
-    for c in kept:
-        cond = cond & F.col(c).isNotNull()
-    conflicted = dated.filter(F.col("date").isNotNull() & cond).join(conflicts, ["permno", "date"], "left_semi")
+    dated = raw_ratios.select("permno", F.col("public_date").alias("date_text"), month_end("public_date").alias("date"))
+    conflicted = dated.join(conflicts, ["permno", "date"], "left_semi")
     return bad.unionByName(
         conflicted.select(
             F.lit("raw_ratios").alias("source"),

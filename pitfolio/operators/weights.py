@@ -110,7 +110,7 @@ def weight_validation(target: DataFrame, prices: DataFrame) -> DataFrame:
         (F.col("null_weights") == 0)
         & (F.col("repeated_rows") == 0)
         & (F.col("unknown_ids") == 0)
-        & (F.round(F.abs(F.col("weight_sum") - 1), 9) <= 1e-6)
+        & F.round("weight_sum", 9).between(0.999999, 1.000001)
     )
     out = out.withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
     return out.select(

@@ -297,7 +297,7 @@ flags AS (SELECT i.strategy, i.buy_date, count(*) FILTER (WHERE k.permno IS NULL
           GROUP BY ALL)
 SELECT strategy, buy_date, rows, rows - distinct_rows AS repeated_rows, null_weights, weight_sum, negative,
        unknown_ids, unpriced_next,
-       (null_weights = 0 AND rows - distinct_rows = 0 AND unknown_ids = 0 AND round(abs(weight_sum - 1), 9) <= 1e-6) AS valid
+       (null_weights = 0 AND rows - distinct_rows = 0 AND unknown_ids = 0 AND round(weight_sum, 9) BETWEEN 0.999999 AND 1.000001) AS valid
 FROM raw JOIN dist USING (strategy, buy_date) JOIN flags USING (strategy, buy_date)"""
 _DECILES = """
 deciles AS (

@@ -100,7 +100,7 @@ def holdout_validation(
     sweep: Callable[[Panel, DataFrame], DataFrame] = sector_parameter_sweep,
     run: Callable[[Panel, Row], DataFrame] = lambda panel, best: backtest.sector_momentum_returns(panel, best.n, 1, best.f),
 ) -> DataFrame:
-    """Tune on data before ``cutoff``, then report the winner on the train, test and full periods.
+    """Tune on data before ``cutoff``, then report the winner on the train, test and full periods (a row each, even without months).
 
     ``sweep(panel, trials)`` scores the trials and ``run(panel, best)`` backtests the best, by
     default with sector momentum.  The winning parameters are one collected row; everything else stays in Spark.
@@ -116,9 +116,9 @@ def holdout_validation(
         for rets, p in ((runs["train"], train), (late.unionByName(runs["full"]), panel))
     ]
     settings = [F.lit(best[c]).cast(trials.schema[c].dataType).alias(c) for c in ("trial_id", "n", "f", "v", "k")]
-    return parts[0].unionByName(parts[1]).select(
-        "period", *settings, "months", "mean", "std", "sharpe", "skew", "kurtosis", "beta"
-    )
+    periods = panel.spark.range(1).select(F.explode(F.array(*map(F.lit, ("train", "test", "full")))).alias("period"))
+    found = periods.join(parts[0].unionByName(parts[1]), "period", "left").fillna(0, ["months"])
+    return found.select("period", *settings, "months", "mean", "std", "sharpe", "skew", "kurtosis", "beta")
 
 
 def cluster_sweep(panel: Panel, trials: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
