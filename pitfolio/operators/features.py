@@ -4,8 +4,8 @@ Every rebalance date (and, in a sweep, every lookback) gets its own fit, so
 fits are keyed by ``keys..., buy_date`` and all of them run in the same
 Spark jobs:
 
-* :func:`pca_fit` aggregates first and second moments per key (an ordinary
-  partial aggregate over any number of assets), then a small ``mapInPandas``
+* :func:`pca_fit` takes each key's means off its vectors and adds up their products (ordinary
+  partial aggregates over any number of assets), then a small ``mapInPandas``
   step eigen-decomposes each key's ``d x d`` covariance, where ``d`` is the
   number of features.  Only those per-key moment rows reach Python.
 * :func:`reduce_and_cluster` runs the same k-means for every key: in one task where
@@ -53,11 +53,12 @@ def _eigen_batches(dims: int, key_cols: list[str]):
                 iu = np.triu_indices(dims)
                 sxx[iu] = np.asarray(rec.sxx, dtype=float)
                 sxx = sxx + np.triu(sxx, 1).T
-                mean = s / n
+                # The sums are of centred values, so this takes off no more than the means' own rounding.
+                rest = s / n
                 vals = None
                 vecs = None
                 if n >= 2 and rec.varied:
-                    cov = (sxx - n * np.outer(mean, mean)) / (n - 1)
+                    cov = (sxx - n * np.outer(rest, rest)) / (n - 1)
                     w, v = np.linalg.eigh(cov)
                     order = np.argsort(w)[::-1]
                     w = np.clip(w[order], 0.0, None)
@@ -69,7 +70,7 @@ def _eigen_batches(dims: int, key_cols: list[str]):
                         vals = w.tolist()
                         vecs = [v[:, j].tolist() for j in range(dims)]
                 row = {c: getattr(rec, c) for c in key_cols}
-                row.update(assets=n, mean=mean.tolist(), eigenvalues=vals, components=vecs)
+                row.update(assets=n, mean=(np.asarray(rec.mean) + rest).tolist(), eigenvalues=vals, components=vecs)
                 out.append(row)
             yield pd.DataFrame(out, columns=[*key_cols, "assets", "mean", "eigenvalues", "components"])
 
@@ -86,15 +87,19 @@ def pca_fit(points: DataFrame, dims: int, keys: Sequence[str] = ("buy_date",)) -
     """
     keys = list(keys)
     x = F.col("features")
-    sums = [F.sum(x[i]).alias(f"s{i}") for i in range(dims)]
-    cross = [F.sum(x[i] * x[j]).alias(f"c{i}_{j}") for i in range(dims) for j in range(i, dims)]
     # Equal vectors have no variance; their centred products would leave rounding noise.
     spread = [F.max(x[i]) > F.min(x[i]) for i in range(dims)]
     varied = F.coalesce(reduce(or_, spread), F.lit(False)).alias("varied")
-    agg = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("assets"), *sums, *cross, varied)
-    packed = agg.select(
+    means = points.groupBy(*keys).agg(F.array(*[F.avg(x[i]) for i in range(dims)]).alias("mean"), varied)
+    means = means.select(*[F.col(c).alias(c) for c in means.columns])
+    centred = points.join(means, keys).select(*keys, "mean", "varied", *[(x[i] - F.col("mean")[i]).alias(f"x{i}") for i in range(dims)])
+    sums = [F.sum(f"x{i}").alias(f"s{i}") for i in range(dims)]
+    cross = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"c{i}_{j}") for i in range(dims) for j in range(i, dims)]
+    shared = [F.first(c).alias(c) for c in ("mean", "varied")]
+    packed = centred.groupBy(*keys).agg(F.count(F.lit(1)).alias("assets"), *shared, *sums, *cross).select(
         *keys,
         "assets",
+        "mean",
         "varied",
         F.array(*[F.col(f"s{i}") for i in range(dims)]).alias("sx"),
         F.array(*[F.col(f"c{i}_{j}") for i in range(dims) for j in range(i, dims)]).alias("sxx"),
@@ -132,33 +137,43 @@ def variance_kept(m: Column) -> Column:
 
 #: Points of one key that one task clusters by itself.
 SLICE_POINTS = 20_000
-#: Steps per unit of the first component into which the points of a larger key are dealt to be ordered.
-CELLS = 1024
+#: Most rounds of moving the centres.
+ROUNDS = 300
+#: Distances are compared at this many decimals, so rounding noise decides no tie.
+DECIMALS = 10
 
 
-def lloyd(x: np.ndarray, weight: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Labels and centres of weighted points after Lloyd's iterations have settled.
+def distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Euclidean distance of every point (row) from every centre (column)."""
+    squares = sum((x[:, [i]] - centres[:, i]) ** 2 for i in range(x.shape[1]))
+    return np.round(np.sqrt(squares), DECIMALS)
 
-    Starts from equal-count slices of the points ordered by their first
-    coordinate (rounded to 10 places, then by id), so the result does not depend
-    on row order.  Every round lowers the total distance; the first that
-    does not ends the search.
+
+def spread_out(x: np.ndarray, k: int) -> np.ndarray:
+    """First centres of up to ``k`` clusters among centred points, which stand in the order of their ids.
+
+    The first is the point farthest from the mean, each next one the point farthest from its nearest
+    centre, until every point lies on one.  Those of fewer clusters are the first of these.
     """
-    n = len(x)
-    label = np.empty(n, dtype=np.int64)
-    label[np.lexsort((ids, np.round(x[:, 0], 10)))] = np.arange(n) * min(k, n) // n
-    total = np.inf
-    while True:
-        label = np.unique(label, return_inverse=True)[1]
-        mass = np.bincount(label, weight)
-        centres = np.column_stack([np.bincount(label, weight * column) for column in x.T]) / mass[:, None]
-        # Squared distances less the points' own squared lengths, which no choice of centre changes.
-        distance = (centres**2).sum(axis=1) - 2 * x @ centres.T
-        nearest = distance.argmin(axis=1)
-        now = float(weight @ distance[np.arange(n), nearest])
-        if now >= total or (nearest == label).all():
-            return label, centres
-        label, total = nearest, now
+    nearest, chosen = distances(x, np.zeros((1, x.shape[1])))[:, 0], []
+    while len(chosen) < k and (not chosen or nearest.max() > 0):
+        chosen.append(nearest.argmax())
+        apart = distances(x, x[chosen[-1:]])[:, 0]
+        nearest = np.minimum(nearest, apart) if len(chosen) > 1 else apart
+    return x[chosen]
+
+
+def lloyd(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and centres once no point changes its centre; a centre without points stays where it is."""
+    centres, label = centres.copy(), None
+    for _ in range(ROUNDS):
+        nearest = distances(x, centres).argmin(axis=1)
+        if label is not None and (nearest == label).all():
+            break
+        label, held = nearest, np.bincount(nearest, minlength=len(centres))
+        sums = np.column_stack([np.bincount(label, column, len(centres)) for column in x.T])
+        centres[held > 0] = sums[held > 0] / held[held > 0, None]
+    return label, centres
 
 
 def _cluster_key(keys: list[str]):
@@ -168,71 +183,74 @@ def _cluster_key(keys: list[str]):
     def solve(points: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
         if points.empty or runs.empty:
             return pd.DataFrame(columns=columns)
-        ids, fit = points["permno"].to_numpy(), runs.iloc[0]
-        scores = (np.vstack(points["features"]) - fit["mean"]) @ np.vstack(fit["components"]).T
-        share = np.cumsum(fit["eigenvalues"]) / np.sum(fit["eigenvalues"])
-        place, solved, found = [fit[key] for key in keys], {}, []
+        points, fit = points.sort_values("permno"), runs.iloc[0]
+        ids, scores, share = points["permno"].to_numpy(), np.zeros((len(points), 1)), np.ones(1)
+        if fit["eigenvalues"] is not None:
+            scores = (np.vstack(points["features"]) - fit["mean"]) @ np.vstack(fit["components"]).T
+            share = np.cumsum(fit["eigenvalues"]) / np.sum(fit["eigenvalues"])
+        place, starts, solved, found = [fit[key] for key in keys], {}, {}, []
         for v, k in zip(runs["v"], runs["k"]):
             kept = min(int((share <= v).sum()) + 1, len(share))
+            if kept not in starts:
+                starts[kept] = spread_out(scores[:, :kept], int(runs["k"].max()))
             if (kept, k) not in solved:
-                label, _ = lloyd(scores[:, :kept], np.ones(len(ids)), ids, int(k))
-                solved[kept, k] = sorted((ids[label == i] for i in range(label.max() + 1)), key=min)
+                label, _ = lloyd(scores[:, :kept], starts[kept][: int(k)])
+                solved[kept, k] = sorted((ids[label == i] for i in np.unique(label)), key=min)
             found += [[*place, v, k, cluster, members] for cluster, members in enumerate(solved[kept, k])]
         return pd.DataFrame(found, columns=columns)
 
     return solve
 
 
-def ordered_places(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``place``, from 0, in the order of the first component ``x1`` (rounded to 10 places) and then ``permno``.
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    Points are dealt into narrow cells, numbered there and shifted by the counts of the cells before.
-    """
-    dealt = points.withColumn("x1", F.round("x1", 10)).withColumn("cell", F.floor(F.col("x1") * CELLS)).checkpoint()
-    before = Window.partitionBy(*keys).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = dealt.groupBy(*keys, "cell").agg(F.count(F.lit(1)).alias("held"))
-    cells = cells.select(*keys, "cell", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("ahead"))
-    inside = F.row_number().over(Window.partitionBy(*keys, "cell").orderBy("x1", "permno")) - 1
-    return dealt.withColumn("inside", inside).join(cells, [*keys, "cell"]).withColumn("place", F.col("inside") + F.col("ahead"))
+
+def _nearest(centres: str) -> Column:
+    """``distance`` and ``cluster`` of the centre nearest to ``x``; the earlier one of equals."""
+    apart = lambda c: F.round(F.sqrt(_total(F.zip_with("x", c, lambda a, b: (a - b) * (a - b)))), DECIMALS)
+    return F.array_min(F.transform(centres, lambda c, i: F.struct(apart(c).alias("distance"), i.alias("cluster"))))
 
 
 def settle(points: DataFrame, runs: DataFrame, dims: int, keys: list[str]) -> DataFrame:
-    """:func:`lloyd` for keys whose points no single task holds: ``keys..., v, k, permno, cluster``.
+    """:func:`spread_out` and :func:`lloyd` for keys whose points no single task holds: ``keys..., v, k, permno, cluster``.
 
-    ``runs`` has the settings of these keys with their components.  The start is the same, equal-count slices along
-    the first component; a round is a join of the points with their setting's centres and a grouped
-    mean; and a setting is settled when no point changes its cluster or
-    the total distance no longer falls.
+    ``runs`` has the settings of these keys with their components.  The points' scores are stored once.  Each round
+    joins them with their setting's centres, at most ``k``, and only the centres are written.
     """
     setting = [*keys, "v", "k"]
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    score = lambda component: total(F.zip_with(F.zip_with("features", "mean", lambda x, m: x - m), component, lambda x, c: x * c))
-    first = runs.groupBy(*keys).agg(F.first("mean").alias("mean"), F.first("components").alias("components"))
-    placed = ordered_places(points.join(first, keys).select(*keys, "permno", "features", score(F.get("components", F.lit(0))).alias("x1")), keys)
-    scores = F.transform(F.slice("components", 1, components_kept("v")), score)
-    start = F.floor(F.col("place") * F.least("k", "assets") / F.col("assets")).cast("int")
-    moving = placed.select(*keys, "permno", "features", "place").join(runs, keys)
-    moving = moving.select(*setting, "permno", start.alias("cluster"), scores.alias("x"), F.lit(float("inf")).alias("before")).checkpoint()
-    centre = F.array_compact(F.array(*[F.avg(F.get("x", F.lit(i))) for i in range(dims)])).alias("centre")
-    distance = lambda c: total(F.zip_with("x", c["centre"], lambda a, b: (a - b) * (a - b)))
-    nearest = F.array_min(F.transform("centres", lambda c: F.struct(distance(c).alias("distance"), c["cluster"].alias("cluster"))))
-    settled = []
-    while True:
-        centres = moving.groupBy(*setting, "cluster").agg(centre).groupBy(*setting)
-        centres = centres.agg(F.collect_list(F.struct("cluster", "centre")).alias("centres"))
-        turn = moving.join(centres, setting).withColumn("nearest", nearest).drop("centres").checkpoint()
-        state = turn.groupBy(*setting).agg(
-            F.sum("nearest.distance").alias("now"),
-            (~F.max(F.col("nearest.cluster") != F.col("cluster")) | (F.sum("nearest.distance") >= F.max("before"))).alias("done"),
-        )
-        state = state.checkpoint()
-        settled.append(turn.join(state.filter("done"), setting).select(*setting, "permno", "cluster"))
-        going = state.filter("not done")
+    score = lambda component: _total(F.zip_with(F.zip_with("features", "mean", lambda x, m: x - m), component, lambda x, c: x * c))
+    kept = F.coalesce(F.slice("components", 1, components_kept("v")), F.array().cast("array<array<double>>"))
+    scored = points.join(runs, keys).select(*setting, "permno", F.transform(kept, score).alias("x")).checkpoint()
+
+    # The mean of the points is 0; it is no centre, and makes way for the first one.
+    centres = runs.select(*setting, F.array().cast("array<array<double>>").alias("centres"), F.lit(True).alias("going")).checkpoint()
+    alone = F.round(F.sqrt(_total(F.transform("x", lambda a: a * a))), DECIMALS)
+    while not centres.filter("going").isEmpty():
+        away = F.when(F.size("centres") == 0, alone).otherwise(_nearest("centres")["distance"])
+        seen = scored.join(centres.filter("going"), setting).select(*setting, F.struct(away.alias("away"), (-F.col("permno")).alias("id"), "x").alias("point"))
+        farthest = seen.groupBy(*setting).agg(F.max("point").alias("point"))
+        more = F.col("point").isNotNull() & ((F.size("centres") == 0) | (F.col("point.away") > 0))
+        grown = F.when(more, F.concat("centres", F.array("point.x"))).otherwise(F.col("centres"))
+        centres = centres.join(farthest, setting, "left").select(*setting, grown.alias("centres"), (more & (F.size(grown) < F.col("k"))).alias("going"))
+        centres = centres.checkpoint()
+
+    moving, settled = centres.select(*setting, "centres", F.lit(None).cast("array<array<double>>").alias("before")), []
+    middle = F.array_compact(F.array(*[F.avg(F.get("x", F.lit(i))) for i in range(dims)])).alias("middle")
+    for turn in range(ROUNDS):
+        own, earlier = _nearest("centres")["cluster"], _nearest("before")["cluster"]
+        seen = scored.join(moving, setting).select(*setting, "x", own.alias("cluster"), (~own.eqNullSafe(earlier)).alias("changed"))
+        means = seen.groupBy(*setting, "cluster").agg(middle, F.max("changed").alias("changed")).groupBy(*setting)
+        means = means.agg(F.map_from_entries(F.collect_list(F.struct("cluster", "middle"))).alias("means"), F.max("changed").alias("changed"))
+        moved = moving.join(means, setting).withColumn("changed", F.col("changed") & F.lit(turn < ROUNDS - 1)).checkpoint()
+        settled.append(moved.filter("not changed").select(*setting, "centres"))
+        going = moved.filter("changed")
         if going.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        moving = turn.join(going, setting).select(
-            *setting, "permno", F.col("nearest.cluster").alias("cluster"), "x", F.col("now").alias("before")
-        )
+            break
+        after = F.transform("centres", lambda c, i: F.coalesce(F.try_element_at("means", i), c))
+        moving = going.select(*setting, after.alias("centres"), F.col("centres").alias("before"))
+    found = scored.join(reduce(DataFrame.unionByName, settled), setting)
+    return found.select(*setting, "permno", _nearest("centres")["cluster"].alias("cluster"))
 
 
 def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequence[str] = ("buy_date",)) -> DataFrame:
@@ -245,12 +263,11 @@ def reduce_and_cluster(points: DataFrame, runs: DataFrame, dims: int, keys: Sequ
 
     Every key gets the same k-means over all its points, from a start that depends on the points alone; keys above
     :data:`SLICE_POINTS` run it in rounds over all tasks (:func:`settle`).  Clusters are
-    numbered 0, 1, ... by their smallest ``permno``.  Keys with fewer than two
-    points or no variance get no clusters.
+    numbered 0, 1, ... by their smallest ``permno``.  The points of a key without variance, or a single one, are one cluster.
     """
     keys = list(keys)
     points = points.select(*keys, "permno", "features").checkpoint()
-    fit = pca_fit(points, dims, keys).filter(F.col("eigenvalues").isNotNull()).checkpoint()
+    fit = pca_fit(points, dims, keys).checkpoint()
     # Aliases, since both sides may come from one table.
     own = [F.col(c).alias(c) for c in keys]
     each = runs.select(*keys, F.col("v").cast("double"), F.col("k").cast("int")).join(fit, keys)

@@ -1,6 +1,7 @@
 """PCA against NumPy, and k-means on planted clusters."""
 
 import datetime
+import math
 
 import numpy as np
 import pytest
@@ -74,10 +75,44 @@ def test_labels_do_not_depend_on_how_many_points_a_task_takes(spark, monkeypatch
     assert _clusters(spark, groups, 0.99, 7) == together
 
 
-def test_few_points_get_a_cluster_each_and_equal_points_none(spark):
-    day, other = datetime.date(2020, 1, 31), datetime.date(2020, 2, 29)
-    got = _clusters(spark, {day: np.array([[0.0], [5.0]]), other: np.array([[2.0], [2.0]])}, 0.9, 15)
-    assert got == {(day, 1000): 0, (day, 1001): 1}
+@pytest.mark.parametrize("slice_points", [fe.SLICE_POINTS, 0])
+def test_few_points_get_a_cluster_each_and_equal_or_single_points_one(spark, monkeypatch, slice_points):
+    monkeypatch.setattr(fe, "SLICE_POINTS", slice_points)
+    days = [datetime.date(2020, m, 28) for m in (1, 2, 3)]
+    got = _clusters(spark, {days[0]: np.array([[0.0], [5.0]]), days[1]: np.array([[2.0], [2.0]]), days[2]: np.array([[7.0]])}, 0.9, 15)
+    assert got == {(days[0], 1000): 0, (days[0], 1001): 1, (days[1], 1000): 0, (days[1], 1001): 0, (days[2], 1000): 0}
+
+
+def _plain_clusters(x, k):
+    """Farthest-point start and moving centres, a point at a time."""
+    far = lambda a, b: round(math.dist(a, b), 10)
+    mean = x.mean(axis=0)
+    centres = [max(x, key=lambda p: far(p, mean))]
+    while len(centres) < k and max(min(far(p, c) for c in centres) for p in x) > 0:
+        centres.append(max(x, key=lambda p: min(far(p, c) for c in centres)))
+    label = None
+    while True:
+        now = [min(range(len(centres)), key=lambda c: far(p, centres[c])) for p in x]
+        if now == label:
+            order = list(dict.fromkeys(label))
+            return [order.index(c) for c in label]
+        label = now
+        centres = [np.mean([p for p, own in zip(x, label) if own == c], axis=0) if c in label else old for c, old in enumerate(centres)]
+
+
+@pytest.mark.parametrize("slice_points", [fe.SLICE_POINTS, 0])
+def test_clusters_equal_a_plain_version(spark, monkeypatch, slice_points):
+    monkeypatch.setattr(fe, "SLICE_POINTS", slice_points)
+    rng, day = np.random.default_rng(21), datetime.date(2020, 1, 31)
+    # Repeated points and points on a grid, so that distances tie.
+    x = np.vstack([rng.normal(size=(40, 2)) * [4, 1], [[3, 3], [3, 3], [-3, 3], [3, -3], [-3, -3]]])
+    assert _clusters(spark, {day: x}, 1.0, 6) == {(day, 1000 + i): c for i, c in enumerate(_plain_clusters(x, 6))}
+
+
+def test_pca_of_values_that_lie_close_together(spark):
+    x = 1 + np.random.default_rng(2).normal(scale=1e-7, size=(300, 3))
+    fit = fe.pca_fit(_points(spark, {datetime.date(2020, 1, 31): x}), 3).first()
+    assert fit.eigenvalues == pytest.approx(np.linalg.eigvalsh(np.cov((x - 1).T))[::-1].tolist(), rel=1e-6, abs=0)
 
 
 def test_every_setting_of_a_key_equals_its_single_run(spark):
@@ -94,5 +129,5 @@ def test_every_setting_of_a_key_equals_its_single_run(spark):
 
 def test_settled_labels_are_nearest_centres():
     x = np.random.default_rng(1).normal(size=(500, 3))
-    label, centres = fe.lloyd(x, np.ones(500), np.arange(500), 8)
+    label, centres = fe.lloyd(x, fe.spread_out(x - x.mean(axis=0), 8) + x.mean(axis=0))
     assert (((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == label).all()
