@@ -26,20 +26,20 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 
-def normalize_features(ratios: DataFrame, features: Sequence[str], sector: str = "sic2") -> DataFrame:
+def normalize_features(ratios: DataFrame, features: Sequence[str], sector: str = "sic2", keys: Sequence[str] = ()) -> DataFrame:
     """Scale each row's ratio vector (features, then the sector code) to unit length.
 
     Rows with a null sector are left out; an all-zero vector stays zero.
-    Returns ``permno, date, features, norm``.
+    Returns ``keys..., permno, date, features, norm``.
     """
     vec = F.array(*[F.col(c).cast("double") for c in features], F.col(sector).cast("double"))
-    rows = ratios.filter(F.col(sector).isNotNull()).select("permno", "date", vec.alias("v"))
+    rows = ratios.filter(F.col(sector).isNotNull()).select(*keys, "permno", "date", vec.alias("v"))
     norm = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda acc, x: acc + x * x))
     rows = rows.withColumn("norm", norm)
     scaled = F.when(F.col("norm") > 0, F.transform("v", lambda x: x / F.col("norm"))).otherwise(
         F.transform("v", lambda x: F.lit(0.0))
     )
-    return rows.select("permno", "date", scaled.alias("features"), "norm")
+    return rows.select(*keys, "permno", "date", scaled.alias("features"), "norm")
 
 
 def _eigen_batches(dims: int, key_cols: list[str]):

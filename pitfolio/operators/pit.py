@@ -54,11 +54,11 @@ def histories(prices: DataFrame, ratios: DataFrame, calendar: DataFrame, n_price
     ``calendar`` has ``date`` and ``idx``.  One shuffle by asset brings its rows together, each of them
     once; a frame over the calendar positions then holds the last ``n_prices`` months, however long the lookback is.
 
-    Returns ``permno``, ``idx``, ``lookback`` (price rows of these months, latest first, as ``idx`` and
+    ``ret`` may have any type.  Returns ``permno``, ``idx``, ``lookback`` (price rows of these months, latest first, as ``idx`` and
     ``ret``), ``ratio_rows`` (of the last ``n_ratios`` months), and ``ratio_date`` and ``sic2`` of the month's own ratio row.
     """
     price = prices.select("permno", "date", "ret", F.lit(None).cast("int").alias("sic2"), F.lit(True).alias("is_price"))
-    ratio = ratios.select("permno", "date", F.lit(None).cast("double").alias("ret"), F.col("sic2").cast("int").alias("sic2"), F.lit(False).alias("is_price"))
+    ratio = ratios.select("permno", "date", F.lit(None).cast(prices.schema["ret"].dataType).alias("ret"), F.col("sic2").cast("int").alias("sic2"), F.lit(False).alias("is_price"))
     rows = price.unionByName(ratio).join(calendar, "date")
     last = lambda months: Window.partitionBy("permno").orderBy("idx").rangeBetween(1 - months, 0)
     seen = F.collect_list(F.when(F.col("is_price"), F.struct((-F.col("idx")).alias("back"), "ret"))).over(last(n_prices))

@@ -184,9 +184,14 @@ def cluster_momentum(
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster momentum for one setting, with clusters from per-date k-means: ``(buys, weights)``."""
     buys = schedule(panel, n_prices, 1, frequency)
+    return buys, cluster_weights(panel, buys, n_prices, variance, k)[1]
+
+
+def cluster_weights(panel: Panel, buys: DataFrame, n_prices: int, variance: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """Clustered assets of the given buy dates, and the weights of their momentum leaders: ``(assets, weights)``."""
     elig = eligible(panel, buys, n_prices, 1)
     elig = elig.join(kmeans_clusters(panel, variance, k)(elig), ["buy_date", "permno"])
-    return buys, momentum_weights(elig, "cluster")[1]
+    return elig, momentum_weights(elig, "cluster")[1]
 
 
 def cluster_momentum_returns(

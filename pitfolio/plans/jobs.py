@@ -624,6 +624,8 @@ def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K = 3, 1, 0.9, 15
 # Lookback, variance share and clusters of the tuned strategy.
 TUNED_CLUSTER = 9, 0.11384586984345649, 25
+# Months between its rebalances.
+TUNED_FREQUENCY = 7
 
 
 def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -720,6 +722,38 @@ def trading_frequency_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.frequency_costs(load_panel(spark, data_dir, backfill=True), *TUNED_CLUSTER)
 
 
+def as_known_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector momentum on final returns beside the same rule on the rows that were loaded by each buy date."""
+    from pitfolio.plans import studies
+
+    return studies.as_known_backtest(load_panel(spark, data_dir, backfill=True), STUDY_N_PRICES)
+
+
+def luck_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial and tuned cluster momentum against random portfolios of the same sizes on the same dates."""
+    from pitfolio.plans import studies
+
+    panel, (n, variance, k) = load_panel(spark, data_dir, backfill=True), TUNED_CLUSTER
+    runs = {"initial": (CLUSTER_N, CLUSTER_F, CLUSTER_V, CLUSTER_K), "tuned": (n, TUNED_FREQUENCY, variance, k)}
+    return reduce(DataFrame.unionByName, [studies.luck_test(panel, *r).select(F.lit(name).alias("setting"), "*") for name, r in runs.items()])
+
+
+def ratio_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned cluster momentum without each ratio in turn: how its Sharpe ratio changes."""
+    from pitfolio.plans import studies
+
+    n, variance, k = TUNED_CLUSTER
+    return studies.ratio_importance(load_panel(spark, data_dir, backfill=True), n, TUNED_FREQUENCY, variance, k)
+
+
+def rebalance_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What tuned cluster momentum buys and sells at its latest rebalance."""
+    from pitfolio.plans import studies
+
+    n, variance, k = TUNED_CLUSTER
+    return studies.rebalance_orders(load_panel(spark, data_dir, backfill=True), n, TUNED_FREQUENCY, variance, k)
+
+
 def cluster_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trial of lookback, frequency, variance share and cluster count for cluster momentum."""
     from pitfolio.plans import tuning
