@@ -220,6 +220,27 @@ def approx_distinct_assets(prices: DataFrame, sectors: DataFrame, rsd: float = 0
     )
 
 
-def return_matrix(prices: DataFrame) -> DataFrame:
-    """Wide ``date x permno`` table of returns, gaps null (an export format for bounded universes)."""
-    return prices.groupBy("date").pivot("permno").agg(F.first("ret"))
+def return_matrix(prices: DataFrame, assets: Sequence[int] | None = None) -> DataFrame:
+    """Wide ``date x permno`` table of returns, gaps null.
+
+    With ``assets``, exactly these columns in this order; without, Spark looks up all ids first and refuses
+    more than ``spark.sql.pivotMaxValues``.  :func:`return_blocks` has no such limit.
+    """
+    return prices.groupBy("date").pivot("permno", None if assets is None else list(assets)).agg(F.first("ret"))
+
+
+#: Asset ids side by side in one block of the return matrix.
+BLOCK_IDS = 256
+
+
+def return_blocks(prices: DataFrame) -> DataFrame:
+    """The return matrix in blocks: ``date, block, permnos, rets``.
+
+    A block covers :data:`BLOCK_IDS` neighbouring ids.  ``permnos`` lists those that exist, the same in every row of the
+    block, and ``rets`` has their returns in that order, gaps null.  Rows of equal ``permnos`` stack to a dense matrix.
+    """
+    dealt = prices.select("date", "permno", "ret", F.floor(F.col("permno") / BLOCK_IDS).alias("block"))
+    ids = dealt.groupBy(F.col("block").alias("own")).agg(F.array_sort(F.collect_set("permno")).alias("permnos"))
+    rows = dealt.groupBy("date", "block").agg(F.map_from_entries(F.collect_list(F.struct("permno", "ret"))).alias("held"))
+    rets = F.transform("permnos", lambda p: F.try_element_at("held", p))
+    return rows.join(ids, F.col("block") == F.col("own")).select("date", "block", "permnos", rets.alias("rets"))

@@ -33,10 +33,17 @@ STUDY_FREQUENCY = 1
 
 
 def _stored(df: DataFrame, spark: SparkSession, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table and read it back; each data folder has its own copy, replaced by the next run on it."""
+    """Write a table and read it back; the next run on the same data folder writes a new version."""
+    return _stored_together({name: df}, spark, data_dir, name, {name: partition_by or []})[0]
+
+
+def _stored_together(
+    tables: dict[str, DataFrame], spark: SparkSession, data_dir: str, name: str, partition_by: dict[str, list[str]] | None = None
+) -> list[DataFrame]:
+    """Write several tables as one version and read them back."""
     path = table_path(spark, f"{name}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
-    write_store(df, path, partition_by)
-    return read_store(spark, path)
+    write_store(spark, path, tables, partition_by)
+    return read_store(spark, path, *tables)
 
 
 # ---------------------------------------------------------------- ingest and cleaning
@@ -133,9 +140,8 @@ def clean_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cleaning job: store clean prices, clean ratios (by year) and the quarantine; report each table."""
     panel = load_panel(spark, data_dir)
-    prices = _stored(panel.prices_full, spark, data_dir, "clean_prices")
-    ratios = _stored(panel.ratios.withColumn("year", F.year("date")), spark, data_dir, "clean_ratios_by_year", ["year"])
-    quarantine = _stored(_quarantine(panel), spark, data_dir, "quarantine")
+    tables = {"prices": panel.prices_full, "ratios": panel.ratios.withColumn("year", F.year("date")), "quarantine": _quarantine(panel)}
+    prices, ratios, quarantine = _stored_together(tables, spark, data_dir, "clean_panel", {"ratios": ["year"]})
     q = quarantine.groupBy("source").agg(F.count(F.lit(1)).alias("quarantined"))
 
     def summary(df: DataFrame, table: str, source: str, features: int) -> DataFrame:
@@ -225,6 +231,11 @@ def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.return_matrix(load_panel(spark, data_dir).prices)
 
 
+def return_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean returns as a matrix in blocks of neighbouring asset ids, for any number of assets."""
+    return analytics.return_blocks(load_panel(spark, data_dir).prices)
+
+
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: assets with returns, with ratios, and with both."""
     panel = load_panel(spark, data_dir)
@@ -347,8 +358,7 @@ def backtest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_panel_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean once, store the clean tables, and run two backtests that read only those."""
     raw = load_panel(spark, data_dir, backfill=True)
-    prices = _stored(raw.prices, spark, data_dir, "panel/prices")
-    panel = StoredPanel(prices, _stored(raw.ratios, spark, data_dir, "panel/ratios"))
+    panel = StoredPanel(*_stored_together({"prices": raw.prices, "ratios": raw.ratios}, spark, data_dir, "backtest_panel"))
     runs = {
         "equal_weight": backtest.equal_weight_returns(panel),
         "sector_momentum": backtest.sector_momentum_returns(panel, 9, 1, 7),
