@@ -3,16 +3,17 @@
 Raw return files land in a folder over time.  A Structured Streaming query
 reads them and keeps, per ``(permno, date)``, the winning row under the same
 rule as batch cleaning (latest load, then greater return).  That rule is a
-``max`` over a struct, so the streaming state holds one row per asset-month,
-late rows of any lag simply update their month (no watermark drops them),
-and replaying a micro-batch cannot change the result.
-
-Each micro-batch writes the asset-months it changed into a change log
-partitioned by ``date`` and ``batch_id``; rewriting a batch overwrites
-exactly its own partitions, so a restart that replays the last batch leaves
-the same files.  The current table is the winner over the log.  The market
-return of every month a batch touched is recomputed from the log (reading
-only those months' partitions) and logged the same way.
+``max`` over a struct, so the winner of all rows is the winner of each
+batch's winners: the query needs no state, late rows of any lag simply update
+their month (no watermark drops them), and replaying a micro-batch cannot
+change the result.
+
+Each micro-batch writes its winners into a change log partitioned by ``date``
+and ``batch_id``, one file each; rewriting a batch overwrites exactly its own
+partitions, so a restart that replays the last batch leaves the same files.
+The current table is the winner over the log.  The market return of every
+month a batch touched is recomputed from the log (reading only those months'
+partitions) and logged by batch.
 """
 
 from __future__ import annotations
@@ -55,13 +56,9 @@ def _market(prices: DataFrame) -> DataFrame:
     )
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "batch_id")
-        .parquet(path)
-    )
+def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Replace the partitions that ``df`` has; each is written by one task, so it is one file."""
+    df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def _upsert(store_dir: str):
@@ -70,16 +67,16 @@ def _upsert(store_dir: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*CLEAN_PRICE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+        changed = _winners(batch).select(*CLEAN_PRICE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
         changed = changed.persist()
         if changed.isEmpty():
             changed.unpersist()
             return
-        _write_partitions(changed, changes_path)
+        _write_partitions(changed, changes_path, "date", "batch_id")
         touched = changed.select("date").distinct()
         log = spark.read.parquet(changes_path).join(F.broadcast(touched), "date", "left_semi")
         market = _market(_winners(log.drop("batch_id"))).withColumn("batch_id", F.lit(batch_id))
-        _write_partitions(market, market_path)
+        _write_partitions(market, market_path, "batch_id")
         changed.unpersist()
 
     return apply
@@ -101,10 +98,8 @@ def start_price_ingest(
     """
     stream = raw_price_stream(spark, landing_dir, max_files_per_trigger)
     parsed = parse_price_rows(stream).filter(F.col("date").isNotNull())
-    winners = _winners(parsed)
     w = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(_upsert(store_dir))
+        parsed.writeStream.foreachBatch(_upsert(store_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/prices")
     )
     q = (
