@@ -30,7 +30,10 @@ def next_month_end(c: str | Column) -> Column:
 
 
 def unpivot_features(ratios: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Long form ``permno, date, feature, value`` of the named ratio columns."""
+    """Long form ``permno, date, feature, value`` of the named ratio columns; no rows if none are named."""
+    if not features:
+        nothing = ratios.select("permno", "date", F.lit("").alias("feature"), F.lit(None).cast("double").alias("value"))
+        return nothing.filter(F.lit(False))
     return ratios.unpivot(["permno", "date"], list(features), "feature", "value")
 
 

@@ -6,7 +6,8 @@ import os
 import pytest
 from panels import write_raw
 
-from pitfolio.plans.panel import table_file
+from pitfolio.operators import analytics
+from pitfolio.plans.panel import load_panel, table_file
 from pitfolio.streaming.ingest import current_market, start_price_ingest
 
 
@@ -17,6 +18,12 @@ def folder():
     return write_raw([(p, y, m, f"0.{p:02d}", 1) for p, y, m in keys], [(*k, 1.0) for k in keys])
 
 
+def test_no_kept_ratio_gives_no_scores(spark, folder):
+    panel = load_panel(spark, folder)
+    scores = analytics.ratio_zscores(panel.ratios, [])
+    assert scores.columns == ["permno", "date", "feature", "value", "z"] and scores.collect() == []
+
+
 def test_a_batch_writes_one_file_per_month(spark, folder, tmp_path):
     spark.read.parquet(table_file(folder, "raw_prices")).repartition(4).write.parquet(str(tmp_path / "landing"))
     for query in start_price_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "checkpoint")):
