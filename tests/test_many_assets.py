@@ -24,6 +24,12 @@ def test_no_kept_ratio_gives_no_scores(spark, folder):
     assert scores.columns == ["permno", "date", "feature", "value", "z"] and scores.collect() == []
 
 
+def test_no_kept_ratio_gives_no_correlations(spark, folder):
+    panel = load_panel(spark, folder)
+    found = analytics.ratio_return_correlation(panel.prices, panel.ratios, [])
+    assert found.columns == ["date", "feature", "pairs", "ic"] and found.collect() == []
+
+
 def test_a_batch_writes_one_file_per_month(spark, folder, tmp_path):
     spark.read.parquet(table_file(folder, "raw_prices")).repartition(4).write.parquet(str(tmp_path / "landing"))
     for query in start_price_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "checkpoint")):
