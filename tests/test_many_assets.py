@@ -30,6 +30,16 @@ def test_no_kept_ratio_gives_no_correlations(spark, folder):
     assert found.columns == ["date", "feature", "pairs", "ic"] and found.collect() == []
 
 
+def test_return_matrix_has_every_asset_beyond_the_pivot_limit(spark, folder):
+    before = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "3")
+    try:
+        matrix = analytics.return_matrix(load_panel(spark, folder).prices)
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", before)
+    assert matrix.columns == ["date", *map(str, range(1, 13))] and {r["12"] for r in matrix.collect()} == {0.12}
+
+
 def test_a_batch_writes_one_file_per_month(spark, folder, tmp_path):
     spark.read.parquet(table_file(folder, "raw_prices")).repartition(4).write.parquet(str(tmp_path / "landing"))
     for query in start_price_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "checkpoint")):
