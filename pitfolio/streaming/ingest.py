@@ -8,12 +8,13 @@ batch's winners: the query needs no state, late rows of any lag simply update
 their month (no watermark drops them), and replaying a micro-batch cannot
 change the result.
 
-Each micro-batch writes its winners into a change log partitioned by ``date``
-and ``batch_id``, one file each; rewriting a batch overwrites exactly its own
-partitions, so a restart that replays the last batch leaves the same files.
+Each micro-batch writes its winners into a change log partitioned by
+``batch_id``; rewriting a batch overwrites exactly its own partition, so a
+restart that replays the last batch leaves the same files.  A batch has as many
+files as its size needs, however many months it touches.
 The current table is the winner over the log.  The market return of every
-month a batch touched is recomputed from the log (reading only those months'
-partitions) and logged by batch.
+month a batch touched is recomputed from the log (whose rows are sorted by month, so
+that others are skipped) and logged by batch.
 """
 
 from __future__ import annotations
@@ -56,9 +57,14 @@ def _market(prices: DataFrame) -> DataFrame:
     )
 
 
-def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
-    """Replace the partitions that ``df`` has; each is written by one task, so it is one file."""
-    df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+#: Changed rows in one file of the log.
+FILE_ROWS = 1_000_000
+
+
+def _log_batch(df: DataFrame, path: str, batch_id: int, files: int) -> None:
+    """Write the rows of a batch, sorted by month, in place of those it wrote before."""
+    rows = df.coalesce(files).withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("batch_id", "date")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def _upsert(store_dir: str):
@@ -66,17 +72,13 @@ def _upsert(store_dir: str):
     market_path = f"{store_dir}/market_changes"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = _winners(batch).select(*CLEAN_PRICE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        changed = changed.persist()
-        if changed.isEmpty():
-            changed.unpersist()
-            return
-        _write_partitions(changed, changes_path, "date", "batch_id")
-        touched = changed.select("date").distinct()
-        log = spark.read.parquet(changes_path).join(F.broadcast(touched), "date", "left_semi")
-        market = _market(_winners(log.drop("batch_id"))).withColumn("batch_id", F.lit(batch_id))
-        _write_partitions(market, market_path, "batch_id")
+        changed = _winners(batch).select(*CLEAN_PRICE_COLUMNS).persist()
+        # One value per month.
+        touched = {row.date: row["count"] for row in changed.groupBy("date").count().collect()}
+        if touched:
+            _log_batch(changed, changes_path, batch_id, -(-sum(touched.values()) // FILE_ROWS))
+            log = batch.sparkSession.read.parquet(changes_path).filter(F.col("date").isin(list(touched)))
+            _log_batch(_market(_winners(log)), market_path, batch_id, 1)
         changed.unpersist()
 
     return apply
