@@ -5,6 +5,7 @@ import random
 from panels import write_raw
 from pyspark.sql import functions as F
 
+from pitfolio.operators import portfolio
 from pitfolio.plans import backtest, tuning
 from pitfolio.plans.panel import load_panel
 
@@ -34,3 +35,21 @@ def test_sector_leaders_of_all_lookbacks_equal_single_plans(spark):
     found = tuning.leader_weights(assets, runs).checkpoint()
     for n in (2, 4):
         assert _weights(found.filter(F.col("n") == n)) == _weights(backtest.sector_momentum(panel, n)[2])
+
+
+def _no_positions(*args):
+    raise AssertionError("a search makes no row per position")
+
+
+def _earned(rets) -> dict:
+    return {r.date: round(r.ret, 12) for r in rets.collect()}
+
+
+def test_searches_add_up_returns_without_rows_per_position(spark, monkeypatch):
+    panel = _panel(spark)
+    trials = spark.createDataFrame([(1, 2, 3, 0.5, 4), (2, 4, 1, 0.9, 2)], "trial_id int, n int, f int, v double, k int")
+    clusters = {t.trial_id: _earned(backtest.cluster_momentum_returns(panel, t.n, t.f, t.v, t.k)) for t in trials.collect()}
+    monkeypatch.setattr(portfolio, "position_months", _no_positions)
+    by_cluster = tuning.cluster_sweep_returns(panel, trials).checkpoint()
+    for trial in (1, 2):
+        assert _earned(by_cluster.filter(F.col("trial_id") == trial)) == clusters[trial]
