@@ -48,8 +48,11 @@ def _earned(rets) -> dict:
 def test_searches_add_up_returns_without_rows_per_position(spark, monkeypatch):
     panel = _panel(spark)
     trials = spark.createDataFrame([(1, 2, 3, 0.5, 4), (2, 4, 1, 0.9, 2)], "trial_id int, n int, f int, v double, k int")
+    sectors = {t.trial_id: _earned(backtest.sector_momentum_returns(panel, t.n, 1, t.f)) for t in trials.collect()}
     clusters = {t.trial_id: _earned(backtest.cluster_momentum_returns(panel, t.n, t.f, t.v, t.k)) for t in trials.collect()}
     monkeypatch.setattr(portfolio, "position_months", _no_positions)
+    by_sector = tuning.sector_sweep_returns(panel, trials).join(trials, ["n", "f"]).checkpoint()
     by_cluster = tuning.cluster_sweep_returns(panel, trials).checkpoint()
     for trial in (1, 2):
+        assert _earned(by_sector.filter(F.col("trial_id") == trial)) == sectors[trial]
         assert _earned(by_cluster.filter(F.col("trial_id") == trial)) == clusters[trial]
