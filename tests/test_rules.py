@@ -5,6 +5,7 @@ import pytest
 from conftest import data_dir
 from frames import assert_same_rows
 
+from pitfolio.operators.pit import whole_rows
 from pitfolio.plans import backtest, jobs, rules
 from pitfolio.plans.panel import load_panel
 
@@ -31,6 +32,13 @@ def test_rule_sees_whole_rows_of_its_dates_only(panel):
     assert len(found) and (found[[1, 2, 3, 4]] == [3, 1, 1, 1]).all(axis=None) and (found[0] % 3 == 0).all()
 
 
+def test_long_lookbacks_do_not_copy_whole_rows_for_every_date(panel):
+    buys = backtest.schedule(panel, 12)
+    rows = whole_rows(panel.prices, backtest.date_map(panel, buys, 12), backtest.eligible(panel, buys, 12))
+    assert 0 < rows.count() <= 5 * panel.prices.count()
+    assert rows.selectExpr("max(size(buy_dates))").first()[0] == 4
+
+
 @pytest.mark.parametrize(
     ("result", "message"),
     [
