@@ -131,3 +131,11 @@ def test_settled_labels_are_nearest_centres():
     x = np.random.default_rng(1).normal(size=(500, 3))
     label, centres = fe.lloyd(x, fe.spread_out(x - x.mean(axis=0), 8) + x.mean(axis=0))
     assert (((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == label).all()
+
+
+def test_a_date_of_many_assets_is_clustered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(fe, "settle", None)
+    points = spark.range(30_000).selectExpr("date'2020-01-31' AS buy_date", "id AS permno", "array(double(id % 2), 0D) AS features")
+    runs = spark.sql("SELECT date'2020-01-31' AS buy_date, 0.9D AS v, 2 AS k")
+    found = fe.reduce_and_cluster(points, runs, 2).groupBy("cluster").count().collect()
+    assert {r["cluster"]: r["count"] for r in found} == {0: 15_000, 1: 15_000}
